@@ -34,32 +34,17 @@ _US_DATE_RE = rf"^{US_DATE}$"
 TIME_SHAPES = ("yyyy-MM-dd", "yyyy-MM-ddT", "yyyyMMdd", "MM/dd/yyyy")
 
 
-def _iso_text(t: Column, pattern: str, y: int, m: int, d: int, with_clock: bool) -> Column:
-    date = F.concat_ws(
-        "-",
-        F.regexp_extract(t, pattern, y),
-        F.regexp_extract(t, pattern, m),
-        F.regexp_extract(t, pattern, d),
-    )
-    if not with_clock:
-        return date
-    hh = F.regexp_extract(t, pattern, 4)
-    mi = F.regexp_extract(t, pattern, 5)
-    ss = F.regexp_extract(t, pattern, 6)
-    clock = F.when(hh == "", F.lit("00:00:00")).otherwise(
-        F.concat_ws(":", hh, mi, F.when(ss == "", F.lit("00")).otherwise(ss))
-    )
-    return F.concat(date, F.lit(" "), clock)
-
-
 def parse_timestamp(c: ColumnOrName) -> Column:
     """Strictly parse time text (trimmed) to ``timestamp_ntz``; NULL when it
-    does not have an accepted shape or names no real date and time."""
+    does not have an accepted shape or names no real date and time.
+
+    One shape test picks the rewrite; one ``regexp_replace`` turns the date
+    part into ISO order; ``try_cast`` validates the calendar and the clock."""
     t = F.trim(_col(c))
     iso = (
-        F.when(t.rlike(_ISO_TIME_RE), _iso_text(t, _ISO_TIME_RE, 1, 2, 3, True))
-        .when(t.rlike(_COMPACT_TIME_RE), _iso_text(t, _COMPACT_TIME_RE, 1, 2, 3, True))
-        .when(t.rlike(_US_TIME_RE), _iso_text(t, _US_TIME_RE, 3, 1, 2, True))
+        F.when(t.rlike(_ISO_TIME_RE), F.regexp_replace(t, "T", " "))
+        .when(t.rlike(_COMPACT_TIME_RE), F.regexp_replace(t, r"^(\d{4})(\d{2})(\d{2})", "$1-$2-$3"))
+        .when(t.rlike(_US_TIME_RE), F.regexp_replace(t, r"^(\d{2})/(\d{2})/(\d{4})", "$3-$1-$2"))
     )
     return iso.try_cast("timestamp_ntz")
 
@@ -68,9 +53,9 @@ def parse_date(c: ColumnOrName) -> Column:
     """Strictly parse date text (trimmed) to ``date``; NULL otherwise."""
     t = F.trim(_col(c))
     iso = (
-        F.when(t.rlike(_ISO_DATE_RE), _iso_text(t, _ISO_DATE_RE, 1, 2, 3, False))
-        .when(t.rlike(_COMPACT_DATE_RE), _iso_text(t, _COMPACT_DATE_RE, 1, 2, 3, False))
-        .when(t.rlike(_US_DATE_RE), _iso_text(t, _US_DATE_RE, 3, 1, 2, False))
+        F.when(t.rlike(_ISO_DATE_RE), t)
+        .when(t.rlike(_COMPACT_DATE_RE), F.regexp_replace(t, r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3"))
+        .when(t.rlike(_US_DATE_RE), F.regexp_replace(t, r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$1-$2"))
     )
     return iso.try_cast("date")
 

@@ -34,4 +34,11 @@ def dedup_by_key(
     grouped = filtered.groupBy(*[k.alias(f"k{i}") for i, k in enumerate(key_cols)]).agg(
         F.min(F.struct(*fields)).alias("row")
     )
-    return grouped.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(df.columns)])
+    # A plain key column is read from the grouping key, not the struct: a
+    # consumer that needs only the key then prunes the struct away and the
+    # plan becomes a distinct over one column.
+    plain = {k: f"k{i}" for i, k in enumerate(keys) if isinstance(k, str)}
+    return grouped.select(*[
+        F.col(plain[c]).alias(c) if c in plain else F.col(f"row.c{i}").alias(c)
+        for i, c in enumerate(df.columns)
+    ])

@@ -1,13 +1,37 @@
-"""Consecutive surrogate keys without a single-partition window."""
+"""Consecutive surrogate keys 1..n.
+
+Large tables are numbered in hash buckets (no single-partition window over
+data that grows); tables with a proven small bound use one ordered window.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest proven row bound numbered by a single ordered window.
+SMALL_TABLE_ROWS = 1_000_000
+
+
+def _repeat_guard(rn: Column, w: Window, order_by: Sequence[str], what: str | None) -> Column:
+    if what is None:
+        return rn
+    same = F.lit(True)
+    for c in order_by:
+        same = same & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
+    return F.when(same, F.raise_error(F.lit(f"{what}: repeated key"))).otherwise(rn)
+
+
+def _number_small(df: DataFrame, order_by: Sequence[str], name: str, key_type: str,
+                  fail_on_repeat: str | None) -> DataFrame:
+    w = Window.orderBy(*[F.col(c) for c in order_by])
+    rn = _repeat_guard(F.row_number().over(w), w, order_by, fail_on_repeat)
+    return df.select(rn.cast(key_type).alias(name), *df.columns)
+
+
 def default_buckets(df: DataFrame) -> int:
     """Number of key buckets: the session's shuffle parallelism."""
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -20,6 +44,7 @@ def surrogate_keys(
     key_type: str = "int",
     buckets: int | None = None,
     fail_on_repeat: str | None = None,
+    bound_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` holding the keys 1..n, each once.
 
@@ -33,20 +58,21 @@ def surrogate_keys(
     With ``fail_on_repeat`` set, a repeated ``order_by`` value fails the query
     with that text: equal values sit next to each other in one bucket, so
     the check shares the numbering window and costs no extra shuffle.
+
+    ``bound_rows`` is a proven upper bound on the rows (for reference lists,
+    the raw list's row count). Within ``SMALL_TABLE_ROWS`` one ordered window
+    numbers the rows directly: one small partition, one pass.
     """
-    n = buckets or default_buckets(df)
     order = [F.col(c) for c in order_by]
+    if bound_rows is not None and bound_rows <= SMALL_TABLE_ROWS:
+        return _number_small(df, order_by, name, key_type, fail_on_repeat)
+    n = buckets or default_buckets(df)
     w = Window.partitionBy("_bucket").orderBy(*order)
     numbered = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(n))).withColumn(
         "_rn", F.row_number().over(w)
     )
     if fail_on_repeat is not None:
-        same = F.lit(True)
-        for c in order_by:
-            same = same & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
-        numbered = numbered.withColumn(
-            "_rn", F.when(same, F.raise_error(F.lit(f"{fail_on_repeat}: repeated key"))).otherwise(F.col("_rn"))
-        )
+        numbered = numbered.withColumn("_rn", _repeat_guard(F.col("_rn"), w, order_by, fail_on_repeat))
     totals = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = totals.select(
         "_bucket",

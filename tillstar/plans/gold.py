@@ -29,9 +29,12 @@ NO_PROMOTION = {
 }
 
 
-def keyed_dimension(silver: DataFrame, business_key: str, key_name: str, rename: dict[str, str] | None = None) -> DataFrame:
-    """Silver columns plus a surrogate key column in front."""
-    keyed = surrogate_keys(silver, [business_key], key_name, fail_on_repeat=f"{key_name} of {business_key}")
+def keyed_dimension(silver: DataFrame, business_key: str, key_name: str, rename: dict[str, str] | None = None,
+                    bound_rows: int | None = None) -> DataFrame:
+    """Silver columns plus a surrogate key column in front. ``bound_rows`` is
+    a proven bound on the rows (the raw list's size) when there is one."""
+    keyed = surrogate_keys(silver, [business_key], key_name, fail_on_repeat=f"{key_name} of {business_key}",
+                           bound_rows=bound_rows)
     for old, new in (rename or {}).items():
         keyed = keyed.withColumnRenamed(old, new)
     return keyed
@@ -46,34 +49,35 @@ def dim_date(pos: DataFrame, orders: DataFrame) -> DataFrame:
     return dates.select(*calendar_columns("d"))
 
 
-def dim_customer(customers: DataFrame) -> DataFrame:
-    return keyed_dimension(customers, "Customer_ID", "Customer_Key")
+def dim_customer(customers: DataFrame, bound_rows: int | None = None) -> DataFrame:
+    return keyed_dimension(customers, "Customer_ID", "Customer_Key", bound_rows=bound_rows)
 
 
-def dim_product(products: DataFrame) -> DataFrame:
-    return keyed_dimension(products, "Product_ID", "Product_Key")
+def dim_product(products: DataFrame, bound_rows: int | None = None) -> DataFrame:
+    return keyed_dimension(products, "Product_ID", "Product_Key", bound_rows=bound_rows)
 
 
-def dim_store(stores: DataFrame) -> DataFrame:
-    return keyed_dimension(stores, "Store_ID", "Store_Key")
+def dim_store(stores: DataFrame, bound_rows: int | None = None) -> DataFrame:
+    return keyed_dimension(stores, "Store_ID", "Store_Key", bound_rows=bound_rows)
 
 
-def dim_register(registers: DataFrame) -> DataFrame:
-    return keyed_dimension(registers, "Register_ID", "Register_Key")
+def dim_register(registers: DataFrame, bound_rows: int | None = None) -> DataFrame:
+    return keyed_dimension(registers, "Register_ID", "Register_Key", bound_rows=bound_rows)
 
 
-def dim_employee(employees: DataFrame) -> DataFrame:
-    return keyed_dimension(employees, "Employee_ID", "Employee_Key", {"Name": "Employee_Name"})
+def dim_employee(employees: DataFrame, bound_rows: int | None = None) -> DataFrame:
+    return keyed_dimension(employees, "Employee_ID", "Employee_Key", {"Name": "Employee_Name"}, bound_rows)
 
 
-def dim_warehouse(warehouses: DataFrame) -> DataFrame:
-    return keyed_dimension(warehouses, "Warehouse_ID", "Warehouse_Key")
+def dim_warehouse(warehouses: DataFrame, bound_rows: int | None = None) -> DataFrame:
+    return keyed_dimension(warehouses, "Warehouse_ID", "Warehouse_Key", bound_rows=bound_rows)
 
 
-def dim_promotion(promotions: DataFrame) -> DataFrame:
+def dim_promotion(promotions: DataFrame, bound_rows: int | None = None) -> DataFrame:
     """The 'No Promotion' member (id 0) first, then the silver promotions. A
     source promotion with id 0 repeats the business key and fails."""
-    return keyed_dimension(add_default_member(promotions, NO_PROMOTION), "Promotion_ID", "Promotion_Key")
+    return keyed_dimension(add_default_member(promotions, NO_PROMOTION), "Promotion_ID", "Promotion_Key",
+                           bound_rows=None if bound_rows is None else bound_rows + 1)
 
 
 def _key_lookup(dim: DataFrame, business_key: str, key: str, as_name: str) -> DataFrame:
@@ -84,8 +88,9 @@ def collapse_repeats(fact: DataFrame, grain: Sequence[Column], what: str) -> Dat
     """Keep exact repeats once; fail when rows sharing the grain differ.
 
     One grouped aggregate by the grain does both: map-side partial
-    aggregation folds repeats before the shuffle, and a group whose smallest
-    and largest rows differ is a conflict.
+    aggregation folds repeats before the shuffle (a line repeated a million
+    times costs one row per map task), and a group whose smallest and
+    largest rows differ is a conflict.
     """
     cols = fact.columns
     row = F.struct(*[F.col(c) for c in cols])
@@ -107,65 +112,84 @@ STORE_FACT_COLUMNS = (
     "Gross_Sales_Amount", "Discount_Amount", "Net_Sales_Amount",
 )
 
+# Resolved store sales lines: the fact's grain and measures with business ids.
+STORE_LINE_COLUMNS = (
+    "Transaction_Date", "Customer_ID", "Product_ID", "Store_ID", "Register_ID", "Employee_ID",
+    "Promotion_ID", "Transaction_Number", "Transaction_Line_No", "Quantity", "Unit_Price",
+    "Gross_Sales_Amount", "Discount_Amount", "Net_Sales_Amount",
+)
 
-def store_sales_rows(
+
+def resolved_store_lines(
     items: DataFrame,
     pos: DataFrame,
-    customer: DataFrame,
-    product: DataFrame,
-    store: DataFrame,
-    register: DataFrame,
-    employee: DataFrame,
-    promotion: DataFrame,
+    customer_ids: DataFrame,
+    product_ids: DataFrame,
+    store_ids: DataFrame,
+    register_ids: DataFrame,
+    employee_ids: DataFrame,
+    promotion_ids: DataFrame,
 ) -> DataFrame:
-    """Fact rows before grain collapse and numbering.
-
-    Receipt-level dimensions resolve on the receipts (fewer rows than lines),
-    then lines join their receipt on the id ignoring case, then the
-    line-level dimensions resolve. Every join is inner: a NULL or unknown id
-    drops the line. Dimension frames arrive already marked for broadcast
-    where their size is bounded; the rest are left to adaptive execution.
+    """Silver lines whose receipt and every dimension member exist, one row
+    per distinct line (exact repeats collapse; lines sharing a grain but
+    differing fail the query).
+
+    Each ``*_ids`` frame holds one id column named as in the fact's source.
+    Receipt-level members are checked on receipts (fewer rows than lines)
+    with semi joins, then lines join their receipt on the id ignoring case.
+    A NULL or unknown id drops the line, as the star's inner joins do.
+    Frames arrive marked for broadcast where their size is bounded.
     """
     receipts = pos.select(
         id_match_key("Transaction_ID").alias("_rk"), "Transaction_Date",
         "Customer_ID", "Store_ID", "Register_ID", "Employee_ID",
     )
-    receipts = (
-        receipts.join(_key_lookup(customer, "Customer_ID", "Customer_Key", "Customer_ID"), "Customer_ID")
-        .join(_key_lookup(store, "Store_ID", "Store_Key", "Store_ID"), "Store_ID")
-        .join(_key_lookup(register, "Register_ID", "Register_Key", "Register_ID"), "Register_ID")
-        .join(_key_lookup(employee, "Employee_ID", "Employee_Key", "Employee_ID"), "Employee_ID")
-        .select("_rk", "Transaction_Date", "Customer_Key", "Store_Key", "Register_Key", "Employee_Key")
-    )
+    for ids, col in ((customer_ids, "Customer_ID"), (store_ids, "Store_ID"),
+                     (register_ids, "Register_ID"), (employee_ids, "Employee_ID")):
+        receipts = receipts.join(ids, col, "left_semi")
     lines = items.select(
-        id_match_key("Transaction_ID").alias("_rk"), "Transaction_ID", "Line_ID", "Product_ID",
-        "Promotion_ID", "Quantity", "Unit_Price", "Sales_Amount", "Discount_Amount", "Net_Sales_Amount",
-    )
-    joined = (
-        lines.join(receipts, "_rk")
-        .join(_key_lookup(product, "Product_ID", "Product_Key", "Product_ID"), "Product_ID")
-        .join(_key_lookup(promotion, "Promotion_ID", "Promotion_Key", "Promotion_ID"), "Promotion_ID")
-    )
-    return joined.select(
-        date_key("Transaction_Date").alias("Date_Key"),
-        "Customer_Key", "Product_Key", "Store_Key", "Register_Key", "Employee_Key", "Promotion_Key",
-        F.col("Transaction_ID").alias("Transaction_Number"),
-        F.col("Line_ID").alias("Transaction_Line_No"),
-        "Quantity", "Unit_Price",
+        id_match_key("Transaction_ID").alias("_rk"), F.col("Transaction_ID").alias("Transaction_Number"),
+        F.col("Line_ID").alias("Transaction_Line_No"), "Product_ID", "Promotion_ID", "Quantity", "Unit_Price",
         F.col("Sales_Amount").alias("Gross_Sales_Amount"),
         F.coalesce(F.col("Discount_Amount"), F.lit(0).cast("decimal(12,2)")).alias("Discount_Amount"),
         F.coalesce(F.col("Net_Sales_Amount"), F.col("Sales_Amount")).alias("Net_Sales_Amount"),
     )
+    lines = lines.join(product_ids, "Product_ID", "left_semi").join(promotion_ids, "Promotion_ID", "left_semi")
+    joined = lines.join(receipts, "_rk").select(*STORE_LINE_COLUMNS)
+    grain = [F.upper(F.col("Transaction_Number")), F.col("Transaction_Line_No")]
+    return collapse_repeats(joined, grain, "fact_store_sales")
 
 
-def fact_store_sales(rows: DataFrame) -> DataFrame:
-    """Collapse exact repeats, fail on a conflicting grain, number the rows."""
-    grain = [F.upper(F.col("Transaction_Number")), F.col("Transaction_Line_No")]
-    collapsed = collapse_repeats(rows, grain, "fact_store_sales").withColumn(
-        "_tn", F.upper(F.col("Transaction_Number"))
+def fact_store_sales(
+    lines: DataFrame,
+    customer: DataFrame,
+    product: DataFrame,
+    store: DataFrame,
+    register: DataFrame,
+    employee: DataFrame,
+    promotion: DataFrame,
+    cut_lineage=None,
+) -> DataFrame:
+    """Swap business ids for the dimensions' keys and number the rows.
+
+    ``lines`` are resolved store lines, so every id has its member and the
+    inner joins drop nothing. ``cut_lineage`` (for example a reliable
+    checkpoint) materialises the rows once before numbering, which reads
+    them twice (bucket totals, then keys)."""
+    out = lines
+    for dim, col, key in ((customer, "Customer_ID", "Customer_Key"), (product, "Product_ID", "Product_Key"),
+                          (store, "Store_ID", "Store_Key"), (register, "Register_ID", "Register_Key"),
+                          (employee, "Employee_ID", "Employee_Key"), (promotion, "Promotion_ID", "Promotion_Key")):
+        out = out.join(_key_lookup(dim, col, key, col), col)
+    keyed = out.select(
+        date_key("Transaction_Date").alias("Date_Key"),
+        *STORE_FACT_COLUMNS[1:],
+        F.upper(F.col("Transaction_Number")).alias("_tn"),
     )
-    keyed = surrogate_keys(collapsed, ["_tn", "Transaction_Line_No"], "Store_Sales_SK", key_type="bigint")
-    return keyed.select("Store_Sales_SK", *STORE_FACT_COLUMNS)
+    if cut_lineage is not None:
+        keyed = cut_lineage(keyed)
+    numbered = surrogate_keys(keyed, ["_tn", "Transaction_Line_No"], "Store_Sales_SK", key_type="bigint")
+    return numbered.select("Store_Sales_SK", *STORE_FACT_COLUMNS)
 
 
 ONLINE_FACT_COLUMNS = (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstar.plans import gold, silver
 from tillstar.plans.silver import DEFAULT_AS_OF
+from tillstar.session import cut_lineage
 from tillstar.sources.contracts import BRONZE, CORE_SOURCES, GOLD_STORE_STAR, SILVER, STORE_FACT_KEYS
 from tillstar.sources.raw import SourceSet
 from tillstar.sources.warehouse import LoadFailed, LogEntry, Warehouse, new_run_id
@@ -114,7 +115,8 @@ def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, tables=CORE_SOURC
     return _result(wh, entries)
 
 
-def build_store_star(silver_tables: dict[str, DataFrame], bounded: Callable[[DataFrame, str], DataFrame]):
+def build_store_star(silver_tables: dict[str, DataFrame], bounded: Callable[[DataFrame, str], DataFrame],
+                     bounds: dict[str, int]):
     """Gold dimension builders and the fact builder over silver tables.
 
     Returns (dimension builders in publish order, fact builder taking the
@@ -123,21 +125,29 @@ def build_store_star(silver_tables: dict[str, DataFrame], bounded: Callable[[Dat
     dims = {
         "dim_date": lambda: gold.dim_date(s["pos_transactions"], s["online_orders"]),
         "dim_customer": lambda: gold.dim_customer(s["customers"]),
-        "dim_product": lambda: gold.dim_product(s["products"]),
-        "dim_promotion": lambda: gold.dim_promotion(s["promotions"]),
-        "dim_store": lambda: gold.dim_store(s["stores"]),
-        "dim_register": lambda: gold.dim_register(s["registers"]),
-        "dim_employee": lambda: gold.dim_employee(s["employees"]),
+        "dim_product": lambda: gold.dim_product(s["products"], bounds.get("products")),
+        "dim_promotion": lambda: gold.dim_promotion(s["promotions"], bounds.get("promotions")),
+        "dim_store": lambda: gold.dim_store(s["stores"], bounds.get("stores")),
+        "dim_register": lambda: gold.dim_register(s["registers"], bounds.get("registers")),
+        "dim_employee": lambda: gold.dim_employee(s["employees"], bounds.get("employees")),
     }
 
     def fact(d: dict[str, DataFrame]) -> DataFrame:
-        rows = gold.store_sales_rows(
-            s["transaction_items"], s["pos_transactions"], d["dim_customer"],
-            bounded(d["dim_product"], "products"), bounded(d["dim_store"], "stores"),
+        def ids(dim: str, col: str, source: str | None) -> DataFrame:
+            frame = d[dim].select(col)
+            return bounded(frame, source) if source else frame
+
+        lines = gold.resolved_store_lines(
+            s["transaction_items"], s["pos_transactions"], ids("dim_customer", "Customer_ID", None),
+            ids("dim_product", "Product_ID", "products"), ids("dim_store", "Store_ID", "stores"),
+            ids("dim_register", "Register_ID", "registers"), ids("dim_employee", "Employee_ID", "employees"),
+            ids("dim_promotion", "Promotion_ID", "promotions"),
+        )
+        return gold.fact_store_sales(
+            lines, d["dim_customer"], bounded(d["dim_product"], "products"), bounded(d["dim_store"], "stores"),
             bounded(d["dim_register"], "registers"), bounded(d["dim_employee"], "employees"),
-            bounded(d["dim_promotion"], "promotions"),
+            bounded(d["dim_promotion"], "promotions"), cut_lineage=cut_lineage,
         )
-        return gold.fact_store_sales(rows)
 
     return dims, fact
 
@@ -180,7 +190,7 @@ def load_gold(wh: Warehouse, stop_before: str | None = None) -> DataFrame:
     def bounded(df: DataFrame, source: str) -> DataFrame:
         return F.broadcast(df) if bounds[source] + 1 <= 2_000_000 else df
 
-    dims, fact = build_store_star(s, bounded)
+    dims, fact = build_store_star(s, bounded, bounds)
     run_id = new_run_id()
     entries: list[LogEntry] = []
     written: dict[str, DataFrame] = {}

@@ -15,13 +15,26 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.joins import broadcast_if_bounded
 from tillstar.plans import gold, silver
 from tillstar.plans.silver import DEFAULT_AS_OF
+from tillstar.session import cut_lineage
 from tillstar.sources.raw import SourceSet
 
 
+# Reference lists: their raw row count bounds anything cut from them.
+BOUNDED_LISTS = ("brands", "departments", "products", "promotions", "stores", "registers", "employees",
+                 "warehouses", "suppliers", "delivery_providers")
+
+# Dimension -> the reference list it is built from.
+DIMENSION_SOURCES = {
+    "dim_product": "products", "dim_promotion": "promotions", "dim_store": "stores",
+    "dim_register": "registers", "dim_employee": "employees", "dim_warehouse": "warehouses",
+}
+
+
 class RetailModel:
     def __init__(self, sources: SourceSet, as_of: dt.date = DEFAULT_AS_OF):
         self.sources = sources
@@ -138,53 +151,67 @@ class RetailModel:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return gold.dim_product(self.products)
+        return gold.dim_product(self.products, self.sources.row_bound("products"))
 
     @cached_property
     def dim_promotion(self) -> DataFrame:
-        return gold.dim_promotion(self.promotions)
+        return gold.dim_promotion(self.promotions, self.sources.row_bound("promotions"))
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        return gold.dim_store(self.stores)
+        return gold.dim_store(self.stores, self.sources.row_bound("stores"))
 
     @cached_property
     def dim_register(self) -> DataFrame:
-        return gold.dim_register(self.registers)
+        return gold.dim_register(self.registers, self.sources.row_bound("registers"))
 
     @cached_property
     def dim_employee(self) -> DataFrame:
-        return gold.dim_employee(self.employees)
+        return gold.dim_employee(self.employees, self.sources.row_bound("employees"))
 
     @cached_property
     def dim_warehouse(self) -> DataFrame:
-        return gold.dim_warehouse(self.warehouses)
+        return gold.dim_warehouse(self.warehouses, self.sources.row_bound("warehouses"))
 
     def bounded_dim(self, name: str) -> DataFrame:
         """A reference-list dimension marked for broadcast by its source bound."""
-        source = {
-            "dim_product": "products", "dim_promotion": "promotions", "dim_store": "stores",
-            "dim_register": "registers", "dim_employee": "employees", "dim_warehouse": "warehouses",
-        }[name]
-        return self.bounded(getattr(self, name), source)
+        return self.bounded(getattr(self, name), DIMENSION_SOURCES[name])
+
+    def member_ids(self, table: str, col: str) -> DataFrame:
+        """Distinct ids of a cleaned table (the members of its dimension);
+        broadcast when the raw list bounds them. Reads only the id column."""
+        ids = self.silver_table(table).select(col)
+        if table == "promotions":
+            ids = ids.unionByName(self.spark.range(1).select(F.lit(0).cast("bigint").alias(col)))
+        return self.bounded(ids, table) if table in BOUNDED_LISTS else ids
 
     @cached_property
-    def store_sales_rows(self) -> DataFrame:
-        return gold.store_sales_rows(
+    def store_lines(self) -> DataFrame:
+        """Resolved store sales lines: the fact's rows with business ids."""
+        return gold.resolved_store_lines(
             self.transaction_items,
             self.pos_transactions,
+            self.member_ids("customers", "Customer_ID"),
+            self.member_ids("products", "Product_ID"),
+            self.member_ids("stores", "Store_ID"),
+            self.member_ids("registers", "Register_ID"),
+            self.member_ids("employees", "Employee_ID"),
+            self.member_ids("promotions", "Promotion_ID"),
+        )
+
+    @cached_property
+    def fact_store_sales(self) -> DataFrame:
+        return gold.fact_store_sales(
+            self.store_lines,
             self.dim_customer,
             self.bounded_dim("dim_product"),
             self.bounded_dim("dim_store"),
             self.bounded_dim("dim_register"),
             self.bounded_dim("dim_employee"),
             self.bounded_dim("dim_promotion"),
+            cut_lineage=cut_lineage,
         )
 
-    @cached_property
-    def fact_store_sales(self) -> DataFrame:
-        return gold.fact_store_sales(self.store_sales_rows)
-
     @cached_property
     def fact_online_sales(self) -> DataFrame:
         rows = gold.online_sales_rows(

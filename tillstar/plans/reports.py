@@ -1,11 +1,17 @@
 """Analytic reports over the store sales star and the cleaned sales lines.
 
-Plan shape shared by the reports: bounded reference dimensions are joined
-map-side (broadcast) before any shuffle; aggregates run in two levels, first
-per receipt (which folds a receipt's lines map-side and makes the distinct
-receipt count an ordinary count), then per report group. Customers, which
-grow with the data, are joined only after the fact has been aggregated down
-to one row per customer.
+Store reports run over the resolved store lines (``RetailModel.store_lines``):
+exactly the rows of the store sales fact, carrying business ids instead of
+surrogate keys. Joining a fact row to a dimension by key and reading the
+member's attributes gives the same answer as reading the attributes by
+business id, so the reports skip the key swap and go straight to the
+cleaned reference lists.
+
+Plan shape shared by the reports: bounded reference lists are joined
+map-side (broadcast); aggregates run in two levels, first per receipt (which
+folds a receipt's lines map-side and makes the distinct receipt count an
+ordinary count), then per report group. Customers, which grow with the
+data, are joined only after aggregation, and only for the rows reported.
 """
 
 from __future__ import annotations
@@ -18,12 +24,6 @@ from tillstar.plans.model import RetailModel
 from tillstar.plans.star_sql import STAR_CTES
 
 
-def date_of_key(date_key: str | Column) -> Column:
-    """The date a ``yyyyMMdd`` key names."""
-    k = F.col(date_key) if isinstance(date_key, str) else date_key
-    return F.make_date(F.floor(k / 10000).cast("int"), (F.floor(k / 100) % 100).cast("int"), (k % 100).cast("int"))
-
-
 def _receipt(col: str = "Transaction_Number") -> Column:
     return F.upper(F.col(col)).alias("_receipt")
 
@@ -54,58 +54,50 @@ def _resum(net_only: bool = False) -> list[Column]:
 
 def net_store_sales_by_month_department(m: RetailModel) -> DataFrame:
     """Net store sales per month and product department."""
-    fact = m.fact_store_sales
-    prod = m.bounded_dim("dim_product").select("Product_Key", F.col("Department_Name").alias("department_name"))
-    by_product = fact.groupBy(
-        F.floor(F.col("Date_Key") / 10000).cast("int").alias("year"),
-        (F.floor(F.col("Date_Key") / 100) % 100).cast("int").alias("month"),
-        "Product_Key",
+    by_product = m.store_lines.groupBy(
+        F.year("Transaction_Date").cast("int").alias("year"),
+        F.month("Transaction_Date").cast("int").alias("month"),
+        "Product_ID",
     ).agg(*_sums())
-    out = by_product.join(prod, "Product_Key").groupBy("year", "month", "department_name").agg(
+    prod = m.bounded(m.products.select("Product_ID", F.col("Department_Name").alias("department_name")), "products")
+    return by_product.join(prod, "Product_ID").groupBy("year", "month", "department_name").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("quantity").cast("bigint").alias("quantity"),
         money_sum("gross_sales").alias("gross_sales"),
         money_sum("discount").alias("discount"),
         money_sum("net_sales").alias("net_sales"),
     )
-    return out
 
 
 def daily_store_sales(m: RetailModel) -> DataFrame:
     """Receipts, lines, quantity and amounts per day and store."""
-    store = m.bounded_dim("dim_store").select("Store_Key", "Store_ID")
-    per_receipt = m.fact_store_sales.join(store, "Store_Key").groupBy(
-        "Date_Key", "Store_ID", _receipt()
-    ).agg(*_sums())
-    out = per_receipt.groupBy("Date_Key", "Store_ID").agg(*_resum())
+    per_receipt = m.store_lines.groupBy("Transaction_Date", "Store_ID", _receipt()).agg(*_sums())
+    out = per_receipt.groupBy("Transaction_Date", "Store_ID").agg(*_resum())
     return out.select(
-        date_of_key("Date_Key").alias("sale_date"), "Store_ID", "receipts", "lines", "quantity",
+        F.col("Transaction_Date").alias("sale_date"), "Store_ID", "receipts", "lines", "quantity",
         "gross_sales", "discount", "net_sales",
     )
 
 
 def employee_sales(m: RetailModel) -> DataFrame:
     """Receipts and net sales per employee and the store of the receipt."""
-    emp = m.bounded_dim("dim_employee").select("Employee_Key", "Employee_ID", "Employee_Name")
-    store = m.bounded_dim("dim_store").select("Store_Key", F.col("Store_ID").alias("_store_id"))
-    per_receipt = (
-        m.fact_store_sales.join(emp, "Employee_Key").join(store, "Store_Key")
-        .groupBy("Employee_ID", "_store_id", "Employee_Name", _receipt())
-        .agg(*_sums(net_only=True))
+    per_receipt = m.store_lines.groupBy("Employee_ID", "Store_ID", _receipt()).agg(*_sums(net_only=True))
+    out = per_receipt.groupBy("Employee_ID", "Store_ID").agg(*_resum(net_only=True))
+    names = m.bounded(m.employees.select("Employee_ID", F.col("Name").alias("Employee_Name")), "employees")
+    return out.join(names, "Employee_ID").select(
+        "Employee_ID", "Store_ID", "Employee_Name", "receipts", "lines", "net_sales"
     )
-    out = per_receipt.groupBy("Employee_ID", "_store_id", "Employee_Name").agg(*_resum(net_only=True))
-    return out.select(
-        "Employee_ID", F.col("_store_id").alias("Store_ID"), "Employee_Name", "receipts", "lines", "net_sales"
+
+
+def _baskets(m: RetailModel) -> DataFrame:
+    return m.store_lines.groupBy("Store_ID", _receipt()).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("Net_Sales_Amount").alias("net")
     )
 
 
 def basket_stats_by_store(m: RetailModel) -> DataFrame:
     """Baskets (receipts), lines and net value per basket, per store."""
-    store = m.bounded_dim("dim_store").select("Store_Key", "Store_ID")
-    baskets = m.fact_store_sales.join(store, "Store_Key").groupBy("Store_ID", _receipt()).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("Net_Sales_Amount").alias("net")
-    )
-    out = baskets.groupBy("Store_ID").agg(
+    out = _baskets(m).groupBy("Store_ID").agg(
         F.count(F.lit(1)).alias("baskets"),
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("net").alias("_net"),
@@ -121,64 +113,55 @@ def basket_stats_by_store(m: RetailModel) -> DataFrame:
 
 def weekend_sales_by_region(m: RetailModel) -> DataFrame:
     """Receipts and net sales per store region, weekend against weekday."""
-    store = m.bounded_dim("dim_store").select("Store_Key", "Region")
+    regions = m.bounded(m.stores.select("Store_ID", "Region"), "stores")
     per_receipt = (
-        m.fact_store_sales.join(store, "Store_Key")
-        .groupBy("Region", is_weekend(date_of_key("Date_Key")).alias("Is_Weekend"), _receipt())
+        m.store_lines.join(regions, "Store_ID")
+        .groupBy("Region", is_weekend("Transaction_Date").alias("Is_Weekend"), _receipt())
         .agg(*_sums(net_only=True))
     )
-    out = per_receipt.groupBy("Region", "Is_Weekend").agg(
+    return per_receipt.groupBy("Region", "Is_Weekend").agg(
         F.count(F.lit(1)).alias("receipts"), money_sum("net_sales").alias("net_sales")
     )
-    return out
 
 
 def weekly_sales(m: RetailModel) -> DataFrame:
     """Receipts and net sales per Sunday-start calendar week."""
-    per_receipt = m.fact_store_sales.groupBy("Date_Key", _receipt()).agg(*_sums(net_only=True))
-    d = date_of_key("Date_Key")
+    per_receipt = m.store_lines.groupBy("Transaction_Date", _receipt()).agg(*_sums(net_only=True))
+    d = F.col("Transaction_Date")
     out = per_receipt.groupBy(
-        F.year(d).alias("Year_Number"), us_week(d).alias("Week_Number_Of_Year")
+        F.year(d).cast("int").alias("Year_Number"), us_week(d).cast("int").alias("Week_Number_Of_Year")
     ).agg(
         F.min(d).alias("first_day"),
         F.max(d).alias("last_day"),
         F.count_distinct("_receipt").alias("receipts"),
         money_sum("net_sales").alias("net_sales"),
     )
-    return out.select(
-        F.col("Year_Number").cast("int"), F.col("Week_Number_Of_Year").cast("int"), "first_day", "last_day",
-        "receipts", "net_sales",
-    )
+    return out
 
 
 def top_customers_by_net_sales(m: RetailModel, top: int = 100) -> DataFrame:
     """The ``top`` customers by net store sales, ties to the smaller id."""
-    per_receipt = m.fact_store_sales.groupBy("Customer_Key", _receipt()).agg(
-        F.sum("Net_Sales_Amount").alias("net")
-    )
-    per_customer = per_receipt.groupBy("Customer_Key").agg(
+    per_receipt = m.store_lines.groupBy("Customer_ID", _receipt()).agg(F.sum("Net_Sales_Amount").alias("net"))
+    per_customer = per_receipt.groupBy("Customer_ID").agg(
         F.count(F.lit(1)).alias("receipts"), money_sum("net").alias("net_sales")
     )
-    cust = m.dim_customer.select("Customer_Key", "Customer_ID", "Full_Name")
-    ranked = (
-        per_customer.join(cust, "Customer_Key")
-        .orderBy(F.col("net_sales").desc(), F.col("Customer_ID").asc())
-        .limit(top)
-    )
-    # At most `top` rows reach this window.
+    # Top-k: each partition keeps its best `top` rows before the merge.
+    best = per_customer.orderBy(F.col("net_sales").desc(), F.col("Customer_ID").asc()).limit(top)
+    names = m.customers.select("Customer_ID", "Full_Name")
+    # At most `top` rows reach this join and window.
     w = Window.orderBy(F.col("net_sales").desc(), F.col("Customer_ID").asc())
-    return ranked.select(
+    return best.join(F.broadcast(best.select("Customer_ID")).join(names, "Customer_ID"), "Customer_ID").select(
         F.row_number().over(w).cast("int").alias("rank"), "Customer_ID", "Full_Name", "receipts", "net_sales"
     )
 
 
 def top_products_by_department(m: RetailModel, top: int = 5) -> DataFrame:
     """The ``top`` products of each department by net store sales."""
-    per_product = m.fact_store_sales.groupBy("Product_Key").agg(
+    per_product = m.store_lines.groupBy("Product_ID").agg(
         F.sum("Quantity").cast("bigint").alias("quantity"), money_sum("Net_Sales_Amount").alias("net_sales")
     )
-    prod = m.bounded_dim("dim_product").select("Product_Key", "Product_ID", "Product_Name", "Department_Name")
-    joined = per_product.join(prod, "Product_Key")
+    prod = m.bounded(m.products.select("Product_ID", "Product_Name", "Department_Name"), "products")
+    joined = per_product.join(prod, "Product_ID")
     w = Window.partitionBy("Department_Name").orderBy(F.col("net_sales").desc(), F.col("Product_ID").asc())
     ranked = joined.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
     return ranked.select("Department_Name", "rank", "Product_ID", "Product_Name", "quantity", "net_sales")
@@ -381,13 +364,9 @@ def approx_distinct_customers_by_store_month(m: RetailModel, rsd: float = 0.02)
 
 def approx_basket_value_percentiles(m: RetailModel, accuracy: int = 10000) -> DataFrame:
     """Baskets (exact) and approximate median / 90th percentile basket value per store."""
-    store = m.bounded_dim("dim_store").select("Store_Key", "Store_ID")
-    baskets = m.fact_store_sales.join(store, "Store_Key").groupBy("Store_ID", _receipt()).agg(
-        F.sum("Net_Sales_Amount").alias("value")
-    )
-    out = baskets.groupBy("Store_ID").agg(
+    out = _baskets(m).groupBy("Store_ID").agg(
         F.count(F.lit(1)).alias("baskets"),
-        F.percentile_approx(F.col("value").cast("double"), [0.5, 0.9], accuracy).alias("_p"),
+        F.percentile_approx(F.col("net").cast("double"), [0.5, 0.9], accuracy).alias("_p"),
     )
     return out.select("Store_ID", "baskets", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
 

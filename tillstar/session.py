@@ -22,6 +22,7 @@ SESSION_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -51,3 +52,10 @@ def storage_root(spark: SparkSession) -> str:
     root = tempfile.mkdtemp(prefix="tillstar-")
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def cut_lineage(df):
+    """Materialise ``df`` once in the shared checkpoint folder (reliable
+    checkpoint) so later reads do not recompute its lineage."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)

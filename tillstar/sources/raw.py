@@ -6,11 +6,24 @@ from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.checks import conform
 from tillstar.sources.contracts import BRONZE
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session's parallelism.
+
+    Rows are hash-partitioned on all their columns: deterministic on retry
+    (no pre-sort, unlike a round-robin repartition) and even, since only
+    identical rows share a hash."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, *[F.col(c) for c in df.columns])
+    return df
+
+
 class SourceSet:
     """The raw extracts in one folder, one Parquet file (or folder) per table,
     named ``<table>.parquet``.
@@ -19,6 +32,12 @@ class SourceSet:
     declared order, cast with ANSI semantics. Row counts of the reference
     lists are read once (a Parquet count touches only footers) and serve as
     proven upper bounds for broadcast decisions.
+
+    A table whose scan yields fewer splits than the session's parallelism is
+    small by construction (each split is at most
+    ``spark.sql.files.maxPartitionBytes``); it is spread over the cores so the
+    cleaning work does not run in one task. Large tables keep their natural
+    scan splits and never pay that extra exchange.
     """
 
     def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
@@ -49,7 +68,7 @@ class SourceSet:
         if name not in self._cache:
             df = self._overrides.get(name)
             if df is None:
-                df = self.spark.read.parquet(self.path(name))
+                df = spread_small(self.spark.read.parquet(self.path(name)))
             self._cache[name] = conform(df, BRONZE[name])
         return self._cache[name]
 
