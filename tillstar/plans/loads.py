@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstar.plans import gold, silver
 from tillstar.plans.silver import DEFAULT_AS_OF
 from tillstar.session import cut_lineage
-from tillstar.sources.contracts import BRONZE, CORE_SOURCES, GOLD_STORE_STAR, SILVER, STORE_FACT_KEYS
+from tillstar.sources.contracts import BRONZE, CORE_SOURCES, GOLD_STORE_STAR, SILVER, SILVER_ORDER, STORE_FACT_KEYS
 from tillstar.sources.raw import SourceSet
 from tillstar.sources.warehouse import LoadFailed, LogEntry, Warehouse, new_run_id
 
@@ -79,7 +79,7 @@ def bronze_sources(spark, wh: Warehouse, tables=CORE_SOURCES) -> SourceSet:
     return SourceSet(spark, wh.root + "/bronze", {t: wh.read("bronze", f"ret_{t}", runs) for t in tables})
 
 
-def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, tables=CORE_SOURCES,
+def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, tables=SILVER_ORDER,
                 stop_before: str | None = None) -> DataFrame:
     """Rebuild the silver tables from bronze in dependency order. Products
     look up the freshly written brands and departments; sales lines look up
@@ -224,7 +224,7 @@ def stored_layers(wh: Warehouse) -> dict[tuple[str, str], DataFrame]:
     out: dict[tuple[str, str], DataFrame] = {}
     for layer, names in (
         ("bronze", [f"ret_{t}" for t in CORE_SOURCES]),
-        ("silver", list(CORE_SOURCES)),
+        ("silver", list(SILVER_ORDER)),
         ("gold", [t for t, _ in GOLD_STORE_STAR]),
     ):
         runs = wh.current_runs(layer)
@@ -243,3 +243,13 @@ def load_log_report(wh: Warehouse) -> DataFrame:
             "error_message", F.lit(i).alias("_layer"), "log_id"))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.orderBy("_layer", "log_id").drop("_layer", "log_id")
+
+
+def load_source_manifest(manifest: DataFrame, wh: Warehouse) -> DataFrame:
+    """Load the declared row count of each source into bronze
+    (``ret_data_quality_report``) and return the loaded table."""
+    run_id = new_run_id()
+    contract = BRONZE["data_quality_report"]
+    _load_table(wh, "bronze", "bronze.load_bronze", "ret_data_quality_report", run_id,
+                lambda: manifest.select(*[F.col(c.name).cast(c.type) for c in contract.columns]), contract)
+    return wh.read("bronze", "ret_data_quality_report")

@@ -136,8 +136,13 @@ def silver_pos_transactions(raw: DataFrame) -> DataFrame:
     """One receipt per id compared ignoring case and trailing spaces; the time
     filter runs after deduplication, so a kept copy with bad time drops the
     receipt."""
-    d = dedup_by_key(raw, [receipt_key("Transaction_ID")])
-    parsed = d.select(
+    return clean_receipts(dedup_by_key(raw, [receipt_key("Transaction_ID")]))
+
+
+def clean_receipts(kept: DataFrame) -> DataFrame:
+    """Row-level cleaning of receipts already reduced to one per id: trim
+    the id, parse the time, drop rows whose time does not parse."""
+    parsed = kept.select(
         trim_spaces("Transaction_ID").alias("Transaction_ID"),
         "Store_ID", "Register_ID", "Employee_ID", "Customer_ID",
         parse_timestamp("Transaction_Time").alias("Transaction_Time"),

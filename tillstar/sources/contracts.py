@@ -106,6 +106,13 @@ CORE_SOURCES = (
     "promotions", "pos_transactions", "transaction_items", "online_orders", "online_order_items",
 )
 
+# Silver load order: lookups (brands, departments) before products, and
+# promotions before the sales lines that look them up.
+SILVER_ORDER = (
+    "brands", "departments", "customers", "employees", "stores", "registers", "products",
+    "promotions", "pos_transactions", "transaction_items", "online_orders", "online_order_items",
+)
+
 # The remaining supply-chain sources, loaded after the core ones.
 SUPPLY_SOURCES = (
     "warehouses", "payments", "inventory", "suppliers", "product_suppliers", "deliveries",
