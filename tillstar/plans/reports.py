@@ -350,16 +350,22 @@ def expired_promotion_lines(m: RetailModel) -> DataFrame:
     return store.unionByName(online).select("channel", "Promotion_ID", "lines", "discount_given")
 
 
-def approx_distinct_customers_by_store_month(m: RetailModel, rsd: float = 0.02) -> DataFrame:
-    """Receipts (exact) and distinct known customers (HyperLogLog++ estimate)."""
+def approx_distinct_customers_by_store_month(m: RetailModel, lg_k: int = 12) -> DataFrame:
+    """Receipts (exact) and distinct known customers (HLL sketch estimate).
+
+    DataSketches HLL keeps small groups exact (list and set modes) and large
+    ones within about 1.04 / sqrt(2^lg_k) (1.6% at lg_k 12); sketches are a
+    few KB per group and merge, so partial aggregation stays map-side."""
     pos = m.pos_transactions.where(F.col("Customer_ID").isNotNull())
-    return pos.groupBy(
+    out = pos.groupBy(
         "Store_ID", F.year("Transaction_Date").cast("int").alias("year"),
         F.month("Transaction_Date").cast("int").alias("month"),
     ).agg(
         F.count(F.lit(1)).alias("receipts"),
-        F.approx_count_distinct("Customer_ID", rsd).cast("double").alias("distinct_customers"),
+        F.hll_sketch_agg("Customer_ID", lg_k).alias("_sketch"),
     )
+    return out.select("Store_ID", "year", "month", "receipts",
+                      F.hll_sketch_estimate("_sketch").cast("double").alias("distinct_customers"))
 
 
 def approx_basket_value_percentiles(m: RetailModel, accuracy: int = 10000) -> DataFrame:

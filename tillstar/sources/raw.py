@@ -15,12 +15,14 @@ from tillstar.sources.contracts import BRONZE
 def spread_small(df: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the session's parallelism.
 
-    Rows are hash-partitioned on all their columns: deterministic on retry
-    (no pre-sort, unlike a round-robin repartition) and even, since only
-    identical rows share a hash."""
+    Rows are hash-partitioned on their position in the scan: even,
+    deterministic on retry (the same split yields the same positions, so no
+    pre-sort is needed as for a round-robin repartition), and it reads no
+    source column, so column pruning still reaches the scan."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, *[F.col(c) for c in df.columns])
+        pos = df.withColumn("_scan_pos", F.monotonically_increasing_id())
+        return pos.repartition(parallelism, "_scan_pos").drop("_scan_pos")
     return df
 
 
