@@ -178,9 +178,12 @@ class RetailModel:
         return self.bounded(getattr(self, name), DIMENSION_SOURCES[name])
 
     def member_ids(self, table: str, col: str) -> DataFrame:
-        """Distinct ids of a cleaned table (the members of its dimension);
-        broadcast when the raw list bounds them. Reads only the id column."""
-        ids = self.silver_table(table).select(col)
+        """Ids that have a member in the table's dimension, for semi joins.
+
+        Dedup keeps every non-NULL key, so the members are exactly the
+        non-NULL raw ids; a semi join ignores repeats, so no dedup shuffle is
+        needed. Broadcast when the raw list bounds them; reads one column."""
+        ids = self.raw(table).select(col).where(F.col(col).isNotNull())
         if table == "promotions":
             ids = ids.unionByName(self.spark.range(1).select(F.lit(0).cast("bigint").alias(col)))
         return self.bounded(ids, table) if table in BOUNDED_LISTS else ids

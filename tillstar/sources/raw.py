@@ -26,6 +26,13 @@ def spread_small(df: DataFrame) -> DataFrame:
     return df
 
 
+# Tables that grow with the business; reference lists stay small.
+ACTIVITY_TABLES = frozenset({
+    "customers", "pos_transactions", "transaction_items", "online_orders", "online_order_items",
+    "payments", "deliveries", "inventory",
+})
+
+
 class SourceSet:
     """The raw extracts in one folder, one Parquet file (or folder) per table,
     named ``<table>.parquet``.
@@ -35,8 +42,8 @@ class SourceSet:
     lists are read once (a Parquet count touches only footers) and serve as
     proven upper bounds for broadcast decisions.
 
-    A table whose scan yields fewer splits than the session's parallelism is
-    small by construction (each split is at most
+    An activity table whose scan yields fewer splits than the session's
+    parallelism is small by construction (each split is at most
     ``spark.sql.files.maxPartitionBytes``); it is spread over the cores so the
     cleaning work does not run in one task. Large tables keep their natural
     scan splits and never pay that extra exchange.
@@ -70,7 +77,9 @@ class SourceSet:
         if name not in self._cache:
             df = self._overrides.get(name)
             if df is None:
-                df = spread_small(self.spark.read.parquet(self.path(name)))
+                df = self.spark.read.parquet(self.path(name))
+                if name in ACTIVITY_TABLES:
+                    df = spread_small(df)
             self._cache[name] = conform(df, BRONZE[name])
         return self._cache[name]
 
