@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from tillstar.plans import queries, reports
+from tillstar.plans import queries, reports, star_sql
 from tillstar.sources.contracts import CORE_SOURCES
 
 ORACLES = {
@@ -26,6 +26,25 @@ ORACLES = {
     "register_activity": reports.REGISTER_ACTIVITY_SQL,
     "online_lines_with_orders": reports.ONLINE_LINES_WITH_ORDERS_SQL,
     "expired_promotion_lines": reports.EXPIRED_PROMOTION_LINES_SQL,
+    "loyalty_tier_sales": reports.LOYALTY_TIER_SALES_SQL,
+    "silver_brands": star_sql.SILVER_BRANDS_SQL,
+    "silver_departments": star_sql.SILVER_DEPARTMENTS_SQL,
+    "silver_customers": star_sql.SILVER_CUSTOMERS_SQL,
+    "silver_employees": star_sql.SILVER_EMPLOYEES_SQL,
+    "silver_stores": star_sql.SILVER_STORES_SQL,
+    "silver_registers": star_sql.SILVER_REGISTERS_SQL,
+    "silver_products": star_sql.SILVER_PRODUCTS_SQL,
+    "silver_promotions": star_sql.SILVER_PROMOTIONS_SQL,
+    "silver_pos_transactions": star_sql.SILVER_POS_TRANSACTIONS_SQL,
+    "silver_transaction_items": star_sql.SILVER_TRANSACTION_ITEMS_SQL,
+    "silver_online_orders": star_sql.SILVER_ONLINE_ORDERS_SQL,
+    "silver_online_order_items": star_sql.SILVER_ONLINE_ORDER_ITEMS_SQL,
+    "dim_product": star_sql.DIM_PRODUCT_SQL,
+    "dim_store": star_sql.DIM_STORE_SQL,
+    "dim_register": star_sql.DIM_REGISTER_SQL,
+    "dim_employee": star_sql.DIM_EMPLOYEE_SQL,
+    "dim_promotion": star_sql.DIM_PROMOTION_SQL,
+    "dim_date": star_sql.DIM_DATE_SQL,
 }
 
 

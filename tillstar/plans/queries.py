@@ -97,6 +97,7 @@ expired_promotion_lines = _report(reports.expired_promotion_lines)
 approx_distinct_customers_by_store_month = _report(reports.approx_distinct_customers_by_store_month)
 approx_basket_value_percentiles = _report(reports.approx_basket_value_percentiles)
 dropped_line_reasons = _report(rejects.dropped_line_reasons)
+loyalty_tier_sales = _report(reports.loyalty_tier_sales)
 
 
 def _layers(spark: SparkSession, sf_dir: str):

@@ -167,6 +167,26 @@ def top_products_by_department(m: RetailModel, top: int = 5) -> DataFrame:
     return ranked.select("Department_Name", "rank", "Product_ID", "Product_Name", "quantity", "net_sales")
 
 
+def loyalty_tier_sales(m: RetailModel) -> DataFrame:
+    """Customers, receipts and net store sales per loyalty tier and month.
+
+    Lines fold to one row per (customer, month, receipt) before the
+    customer join, so the join meets one row per receipt, and customers
+    (which grow with the business) are joined by a shuffle, not broadcast."""
+    per_receipt = m.store_lines.groupBy(
+        "Customer_ID", F.year("Transaction_Date").cast("int").alias("year"),
+        F.month("Transaction_Date").cast("int").alias("month"), _receipt(),
+    ).agg(F.sum("Net_Sales_Amount").alias("net"))
+    per_customer = per_receipt.groupBy("Customer_ID", "year", "month").agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("net").alias("net"))
+    tiers = m.customers.select("Customer_ID", "Loyalty_Level")
+    return per_customer.join(tiers, "Customer_ID").groupBy("year", "month", "Loyalty_Level").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("receipts").cast("bigint").alias("receipts"),
+        money_sum("net").alias("net_sales"),
+    )
+
+
 # ---- reports over cleaned lines with their headers ----------------------
 
 def store_lines_with_receipts(m: RetailModel) -> DataFrame:
@@ -501,3 +521,9 @@ SELECT b.channel, b.Promotion_ID, count(*) AS lines, {_MONEY.format(c='b.Discoun
 FROM both_lines b JOIN s_promotions p ON b.Promotion_ID = p.Promotion_ID
 WHERE b.Promotion_ID <> 0 AND (p.Start_Date IS NULL OR p.End_Date IS NULL OR b.d < p.Start_Date OR b.d > p.End_Date)
 GROUP BY 1, 2"""
+
+LOYALTY_TIER_SALES_SQL = STAR_CTES + f"""
+SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month, c.Loyalty_Level,
+       count(DISTINCT f.Customer_ID) AS customers, count(DISTINCT upper(f.Transaction_Number)) AS receipts,
+       {_MONEY.format(c='f.Net_Sales_Amount')} AS net_sales
+FROM fact f JOIN s_customers c ON f.Customer_ID = c.Customer_ID GROUP BY 1, 2, 3"""

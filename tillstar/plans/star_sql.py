@@ -183,3 +183,36 @@ fact AS (
   JOIN dim_customer c ON f.Customer_Key = c.Customer_Key
   JOIN dim_employee e ON f.Employee_Key = e.Employee_Key)
 """
+
+
+def _select(cte: str) -> str:
+    return STAR_CTES + f"SELECT * FROM {cte}"
+
+
+# The cleaned tables and the reference-list dimensions, as oracles.
+SILVER_BRANDS_SQL = _select("s_brands")
+SILVER_DEPARTMENTS_SQL = _select("s_departments")
+SILVER_CUSTOMERS_SQL = _select("s_customers")
+SILVER_EMPLOYEES_SQL = _select("s_employees")
+SILVER_STORES_SQL = _select("s_stores")
+SILVER_REGISTERS_SQL = _select("s_registers")
+SILVER_PRODUCTS_SQL = _select("s_products")
+SILVER_PROMOTIONS_SQL = _select("s_promotions")
+SILVER_POS_TRANSACTIONS_SQL = _select("s_pos_transactions")
+SILVER_TRANSACTION_ITEMS_SQL = _select("s_transaction_items")
+SILVER_ONLINE_ORDERS_SQL = _select("s_online_orders")
+SILVER_ONLINE_ORDER_ITEMS_SQL = _select("s_online_order_items")
+DIM_PRODUCT_SQL = _select("dim_product")
+DIM_STORE_SQL = _select("dim_store")
+DIM_REGISTER_SQL = _select("dim_register")
+DIM_EMPLOYEE_SQL = STAR_CTES + "SELECT Employee_Key, Employee_ID, Name AS Employee_Name, Gender, Position, Store_ID, Hire_Date, Tenure_Years FROM dim_employee"
+DIM_PROMOTION_SQL = _select("dim_promotion")
+DIM_DATE_SQL = STAR_CTES + """
+, d AS (SELECT Transaction_Date AS x FROM s_pos_transactions UNION SELECT Order_Date FROM s_online_orders)
+SELECT CAST(year(x) * 10000 + month(x) * 100 + day(x) AS INTEGER) AS Date_Key, x AS Full_Date,
+       CAST(dayofweek(x) + 1 AS TINYINT) AS Day_Number_Of_Week, dayname(x) AS Day_Name,
+       CAST(day(x) AS TINYINT) AS Day_Number_Of_Month, CAST(dayofyear(x) AS SMALLINT) AS Day_Number_Of_Year,
+       CAST((dayofyear(x) + dayofweek(date_trunc('year', x)) - 1) // 7 + 1 AS TINYINT) AS Week_Number_Of_Year,
+       CAST(month(x) AS TINYINT) AS Month_Number, monthname(x) AS Month_Name, CAST(quarter(x) AS TINYINT) AS Quarter_Number,
+       CAST(year(x) AS SMALLINT) AS Year_Number, dayofweek(x) IN (0, 6) AS Is_Weekend
+FROM d WHERE x IS NOT NULL"""
