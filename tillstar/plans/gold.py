@@ -129,10 +129,12 @@ def resolved_store_lines(
     register_ids: DataFrame,
     employee_ids: DataFrame,
     promotion_ids: DataFrame,
+    checked: bool = True,
 ) -> DataFrame:
     """Silver lines whose receipt and every dimension member exist, one row
     per distinct line (exact repeats collapse; lines sharing a grain but
-    differing fail the query).
+    differing fail the query, unless ``checked`` is off: audits then see
+    the conflicting rows and count them).
 
     Each ``*_ids`` frame holds one id column named as in the fact's source.
     Receipt-level members are checked on receipts (fewer rows than lines)
@@ -156,6 +158,8 @@ def resolved_store_lines(
     )
     lines = lines.join(product_ids, "Product_ID", "left_semi").join(promotion_ids, "Promotion_ID", "left_semi")
     joined = lines.join(receipts, "_rk").select(*STORE_LINE_COLUMNS)
+    if not checked:
+        return joined.distinct()
     grain = [F.upper(F.col("Transaction_Number")), F.col("Transaction_Line_No")]
     return collapse_repeats(joined, grain, "fact_store_sales")
 

@@ -188,9 +188,7 @@ class RetailModel:
             ids = ids.unionByName(self.spark.range(1).select(F.lit(0).cast("bigint").alias(col)))
         return self.bounded(ids, table) if table in BOUNDED_LISTS else ids
 
-    @cached_property
-    def store_lines(self) -> DataFrame:
-        """Resolved store sales lines: the fact's rows with business ids."""
+    def _store_lines(self, checked: bool) -> DataFrame:
         return gold.resolved_store_lines(
             self.transaction_items,
             self.pos_transactions,
@@ -200,12 +198,12 @@ class RetailModel:
             self.member_ids("registers", "Register_ID"),
             self.member_ids("employees", "Employee_ID"),
             self.member_ids("promotions", "Promotion_ID"),
+            checked=checked,
         )
 
-    @cached_property
-    def fact_store_sales(self) -> DataFrame:
+    def _fact_store_sales(self, lines: DataFrame) -> DataFrame:
         return gold.fact_store_sales(
-            self.store_lines,
+            lines,
             self.dim_customer,
             self.bounded_dim("dim_product"),
             self.bounded_dim("dim_store"),
@@ -215,6 +213,21 @@ class RetailModel:
             cut_lineage=cut_lineage,
         )
 
+    @cached_property
+    def store_lines(self) -> DataFrame:
+        """Resolved store sales lines: the fact's rows with business ids."""
+        return self._store_lines(checked=True)
+
+    @cached_property
+    def fact_store_sales(self) -> DataFrame:
+        return self._fact_store_sales(self.store_lines)
+
+    @cached_property
+    def fact_store_sales_unchecked(self) -> DataFrame:
+        """The fact as audits see it: exact repeats collapse, but lines that
+        share a grain and differ stay, so grain checks can count them."""
+        return self._fact_store_sales(self._store_lines(checked=False))
+
     @cached_property
     def fact_online_sales(self) -> DataFrame:
         rows = gold.online_sales_rows(

@@ -2,9 +2,9 @@
 
 Every job takes its tables as DataFrames, so it runs the same over the
 lazily built model (``model_layers``) or over the tables a load stored
-(``Warehouse.layers``). Checks that the reference model reads from catalog
-statistics are computed here from the data: counts, NULLs, key uniqueness,
-orphans and repeats. Each job is a handful of grouped aggregates and
+(``stored_layers`` of a warehouse). Checks that a database would answer from
+its catalog are computed here from the data: counts, NULLs, key
+uniqueness, orphans and repeats. Each job is a handful of grouped aggregates and
 semi/anti joins; no rows pass through Python.
 """
 
@@ -32,14 +32,17 @@ def bronze_name(source: str) -> str:
 
 
 def model_layers(m, sources: Sequence[str] = CORE_SOURCES, gold: Sequence[str] | None = None) -> dict:
-    """(layer, table) -> DataFrame for a :class:`RetailModel`, built lazily."""
+    """(layer, table) -> DataFrame for a :class:`RetailModel`, built lazily.
+
+    The fact is the audit view: a conflicting grain that would stop a gold
+    load is kept, so the checks can report it instead of failing."""
     out: dict[tuple[str, str], DataFrame] = {}
     for s in sources:
         out[("bronze", bronze_name(s))] = m.raw(s)
     for s in sources:
         out[("silver", s)] = m.silver_table(s)
     for g in gold if gold is not None else [t for t, _ in GOLD_STORE_STAR]:
-        out[("gold", g)] = m.gold_table(g)
+        out[("gold", g)] = m.fact_store_sales_unchecked if g == "fact_store_sales" else m.gold_table(g)
     return out
 
 
