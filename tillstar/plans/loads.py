@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from tillstar.sources.warehouse import LoadFailed, LogEntry, Warehouse, new_run_
 
 RESULT_SCHEMA = "table_name string, rows_inserted bigint, status string"
 
+# Independent tables of one layer written at the same time.
+LOAD_PARALLELISM = 4
+
 
 class Interrupted(RuntimeError):
     """Raised by ``stop_before`` to model a run that stops partway."""
@@ -34,25 +39,58 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _load_table(wh: Warehouse, layer: str, procedure: str, table: str, run_id: str,
-                build: Callable[[], DataFrame], contract=None, publish: bool = True) -> LogEntry:
+@dataclass
+class _Attempt:
+    table: str
+    start: dt.datetime
+    end: dt.datetime
+    rows: int | None = None
+    error: str | None = None
+
+
+def _write(wh: Warehouse, layer: str, table: str, run_id: str, build: Callable[[], DataFrame],
+           contract=None) -> _Attempt:
+    """Write one table version (unpublished) and check its contract on the
+    same pass. Never raises: the outcome is returned for publishing."""
     start = _now()
-    full = f"{layer}.{table}"
     try:
         rows, breaches = wh.write_version(build(), layer, table, run_id, contract)
     except Exception as exc:
-        entry = LogEntry(procedure, full, start, _now(), None, "FAILED", str(exc).strip()[:4000])
-        wh.append_log(layer, run_id, [entry])
-        raise LoadFailed(f"{full}: {entry.error}") from exc
+        return _Attempt(table, start, _now(), error=str(exc).strip()[:4000])
     if breaches:
         detail = ", ".join(f"{k}: {v} rows" for k, v in sorted(breaches.items()))
-        entry = LogEntry(procedure, full, start, _now(), None, "FAILED", f"contract broken ({detail})")
-        wh.append_log(layer, run_id, [entry])
-        raise LoadFailed(f"{full}: {entry.error}")
-    entry = LogEntry(procedure, full, start, _now(), rows, "SUCCESS")
-    if publish:
-        wh.append_log(layer, run_id, [entry])
-    return entry
+        return _Attempt(table, start, _now(), error=f"contract broken ({detail})")
+    return _Attempt(table, start, _now(), rows=rows)
+
+
+def _write_all(wh: Warehouse, layer: str, run_id: str, jobs: list[tuple[str, Callable[[], DataFrame], object]],
+               parallel: int) -> dict[str, _Attempt]:
+    """Write independent tables at the same time; Spark schedules their jobs
+    side by side, so small tables do not wait for large ones."""
+    if parallel <= 1 or len(jobs) <= 1:
+        return {t: _write(wh, layer, t, run_id, b, c) for t, b, c in jobs}
+    with ThreadPoolExecutor(max_workers=min(parallel, len(jobs))) as pool:
+        futures = {t: pool.submit(_write, wh, layer, t, run_id, b, c) for t, b, c in jobs}
+        return {t: f.result() for t, f in futures.items()}
+
+
+def _publish(wh: Warehouse, layer: str, procedure: str, run_id: str, order: list[str],
+             attempts: dict[str, _Attempt]) -> list[LogEntry]:
+    """Log the tables in load order up to the first failure, in one append.
+
+    Versions written after a failed table stay unpublished, so readers see
+    exactly what a load that stopped at the failure would leave."""
+    entries: list[LogEntry] = []
+    for table in order:
+        a = attempts[table]
+        full = f"{layer}.{table}"
+        if a.error is not None:
+            entries.append(LogEntry(procedure, full, a.start, a.end, None, "FAILED", a.error))
+            wh.append_log(layer, run_id, entries)
+            raise LoadFailed(f"{full}: {a.error}")
+        entries.append(LogEntry(procedure, full, a.start, a.end, a.rows, "SUCCESS"))
+    wh.append_log(layer, run_id, entries)
+    return entries
 
 
 def _result(wh: Warehouse, entries: list[LogEntry]) -> DataFrame:
@@ -60,16 +98,18 @@ def _result(wh: Warehouse, entries: list[LogEntry]) -> DataFrame:
 
 
 def load_bronze(sources: SourceSet, wh: Warehouse, tables=CORE_SOURCES,
-                stop_before: str | None = None) -> DataFrame:
+                stop_before: str | None = None, parallel: int = LOAD_PARALLELISM) -> DataFrame:
     """Copy each source into bronze (``ret_<source>``) under its declared
     schema; values pass unchanged, lengths and types are enforced."""
     run_id = new_run_id()
-    entries = []
-    for name in tables:
-        if stop_before == name:
-            raise Interrupted(f"bronze stopped before {name}")
-        entries.append(_load_table(wh, "bronze", "bronze.load_bronze", f"ret_{name}", run_id,
-                                   lambda n=name: sources.raw(n), BRONZE[name]))
+    order = list(tables)
+    if stop_before in order:
+        order = order[:order.index(stop_before)]
+    jobs = [(f"ret_{name}", (lambda n=name: sources.raw(n)), BRONZE[name]) for name in order]
+    attempts = _write_all(wh, "bronze", run_id, jobs, parallel)
+    entries = _publish(wh, "bronze", "bronze.load_bronze", run_id, [j[0] for j in jobs], attempts)
+    if stop_before is not None and stop_before in tables:
+        raise Interrupted(f"bronze stopped before {stop_before}")
     return _result(wh, entries)
 
 
@@ -80,7 +120,7 @@ def bronze_sources(spark, wh: Warehouse, tables=CORE_SOURCES) -> SourceSet:
 
 
 def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, tables=SILVER_ORDER,
-                stop_before: str | None = None) -> DataFrame:
+                stop_before: str | None = None, parallel: int = LOAD_PARALLELISM) -> DataFrame:
     """Rebuild the silver tables from bronze in dependency order. Products
     look up the freshly written brands and departments; sales lines look up
     the freshly written promotions."""
@@ -106,12 +146,24 @@ def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, tables=SILVER_ORD
         "online_orders": lambda: silver.silver_online_orders(src.raw("online_orders")),
         "online_order_items": lambda: silver.silver_online_order_items(src.raw("online_order_items"), fresh("promotions")),
     }
-    entries = []
-    for name in tables:
-        if stop_before == name:
-            raise Interrupted(f"silver stopped before {name}")
-        entries.append(_load_table(wh, "silver", "silver.load_silver", name, run_id, builders[name], SILVER[name]))
-        written[name] = wh.read_version("silver", name, run_id)
+    order = list(tables)
+    if stop_before in order:
+        order = order[:order.index(stop_before)]
+    # Wave one has no silver inputs; wave two looks up tables of wave one.
+    later = {"products", "transaction_items", "online_order_items"}
+    attempts = _write_all(wh, "silver", run_id,
+                          [(t, builders[t], SILVER[t]) for t in order if t not in later], parallel)
+    for t, a in attempts.items():
+        if a.error is None:
+            written[t] = wh.read_version("silver", t, run_id)
+    ready = [t for t in order if t in later and all(
+        d in written for d in {"products": ("brands", "departments")}.get(t, ("promotions",)))]
+    attempts.update(_write_all(wh, "silver", run_id, [(t, builders[t], SILVER[t]) for t in ready], parallel))
+    for t in order:
+        attempts.setdefault(t, _Attempt(t, _now(), _now(), error="not loaded: a table it reads failed"))
+    entries = _publish(wh, "silver", "silver.load_silver", run_id, order, attempts)
+    if stop_before is not None and stop_before in tables:
+        raise Interrupted(f"silver stopped before {stop_before}")
     return _result(wh, entries)
 
 
@@ -180,7 +232,7 @@ def validate_star(tables: dict[str, DataFrame]) -> list[str]:
     return [f"{r['check']}: {r['n']}" for r in result.where(F.col("n") > 0).collect()]
 
 
-def load_gold(wh: Warehouse, stop_before: str | None = None) -> DataFrame:
+def load_gold(wh: Warehouse, stop_before: str | None = None, parallel: int = LOAD_PARALLELISM) -> DataFrame:
     """Build the store star, validate it on what was written, publish all at once."""
     spark = wh.spark
     runs = wh.current_runs("silver")
@@ -192,19 +244,28 @@ def load_gold(wh: Warehouse, stop_before: str | None = None) -> DataFrame:
 
     dims, fact = build_store_star(s, bounded, bounds)
     run_id = new_run_id()
-    entries: list[LogEntry] = []
-    written: dict[str, DataFrame] = {}
-    for name, build in list(dims.items()) + [("fact_store_sales", lambda: fact(written))]:
-        if stop_before == name:
-            raise Interrupted(f"gold stopped before {name}")
-        entries.append(_load_table(wh, "gold", "gold.load_gold", name, run_id, build, publish=False))
-        written[name] = wh.read_version("gold", name, run_id)
-    problems = validate_star(written)
+    order = [t for t, _ in GOLD_STORE_STAR]
+    if stop_before in order:
+        for t in order[:order.index(stop_before)]:
+            if t in dims:
+                wh.write_version(dims[t](), "gold", t, run_id)
+        raise Interrupted(f"gold stopped before {stop_before}")
+    attempts = _write_all(wh, "gold", run_id, [(t, b, None) for t, b in dims.items()], parallel)
+    failed = [a for a in attempts.values() if a.error is not None]
+    written = {t: wh.read_version("gold", t, run_id) for t, a in attempts.items() if a.error is None}
+    if not failed:
+        attempts["fact_store_sales"] = _write(wh, "gold", "fact_store_sales", run_id, lambda: fact(written))
+        if attempts["fact_store_sales"].error is None:
+            written["fact_store_sales"] = wh.read_version("gold", "fact_store_sales", run_id)
+    failed = [a for a in attempts.values() if a.error is not None]
+    problems = [f"gold.{a.table}: {a.error}" for a in failed] or validate_star(written)
     if problems:
         now = _now()
         wh.append_log("gold", run_id, [LogEntry("gold.load_gold", "gold.*", now, now, None, "FAILED",
                                                 "; ".join(problems))])
         raise LoadFailed("gold not published: " + "; ".join(problems))
+    entries = [LogEntry("gold.load_gold", f"gold.{t}", attempts[t].start, attempts[t].end, attempts[t].rows, "SUCCESS")
+               for t in order]
     wh.append_log("gold", run_id, entries)
     return spark.createDataFrame([(e.table_name, e.rows, e.status) for e in entries], RESULT_SCHEMA)
 
@@ -250,6 +311,10 @@ def load_source_manifest(manifest: DataFrame, wh: Warehouse) -> DataFrame:
     (``ret_data_quality_report``) and return the loaded table."""
     run_id = new_run_id()
     contract = BRONZE["data_quality_report"]
-    _load_table(wh, "bronze", "bronze.load_bronze", "ret_data_quality_report", run_id,
-                lambda: manifest.select(*[F.col(c.name).cast(c.type) for c in contract.columns]), contract)
+
+    def build() -> DataFrame:
+        return manifest.select(*[F.col(c.name).cast(c.type) for c in contract.columns])
+
+    attempts = {"ret_data_quality_report": _write(wh, "bronze", "ret_data_quality_report", run_id, build, contract)}
+    _publish(wh, "bronze", "bronze.load_bronze", run_id, ["ret_data_quality_report"], attempts)
     return wh.read("bronze", "ret_data_quality_report")

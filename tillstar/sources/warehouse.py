@@ -8,7 +8,8 @@ previous table readable and a rerun replaces rather than appends. Gold
 publishes its eight tables by appending their eight SUCCESS rows in one
 write, which makes the whole star switch at once. Everything goes through
 Spark's own readers and writers, so the root may be any filesystem the
-cluster shares.
+cluster shares. One writer per warehouse is assumed: it numbers log rows
+from the last id it has seen.
 """
 
 from __future__ import annotations
@@ -58,6 +59,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last_log_id: dict[str, int] = {}
 
     def version_path(self, layer: str, table: str, run_id: str) -> str:
         return f"{self.root}/{layer}/{table}/run={run_id}"
@@ -77,7 +79,10 @@ class Warehouse:
         log's current last id."""
         if not entries:
             return
-        last = self.read_log(layer).agg(F.max("log_id")).first()[0] or 0
+        if layer not in self._last_log_id:
+            self._last_log_id[layer] = self.read_log(layer).agg(F.max("log_id")).first()[0] or 0
+        last = self._last_log_id[layer]
+        self._last_log_id[layer] = last + len(entries)
         rows = [
             (last + i + 1, run_id, e.procedure_name, e.table_name, e.start, e.end, e.seconds,
              e.rows, e.status, e.error)
