@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from tillstar.plans import queries, reports, star_sql
+from tillstar.plans import quality, queries, reports, star_sql
 from tillstar.sources.contracts import CORE_SOURCES
 
 ORACLES = {
@@ -45,6 +45,14 @@ ORACLES = {
     "dim_employee": star_sql.DIM_EMPLOYEE_SQL,
     "dim_promotion": star_sql.DIM_PROMOTION_SQL,
     "dim_date": star_sql.DIM_DATE_SQL,
+    "transaction_id_variants": quality.TRANSACTION_ID_VARIANTS_SQL,
+    "bronze_silver_counts": quality.BRONZE_SILVER_COUNTS_SQL,
+    "fact_reconciliation": quality.FACT_RECONCILIATION_SQL,
+    "grain_duplicates": quality.GRAIN_DUPLICATES_SQL,
+    "unknown_references": quality.UNKNOWN_REFERENCES_SQL,
+    "conflicting_repeats": quality.CONFLICTING_REPEATS_SQL,
+    "unparseable_times": quality.UNPARSEABLE_TIMES_SQL,
+    "dropped_line_reasons": quality.DROPPED_LINE_REASONS_SQL,
 }
 
 

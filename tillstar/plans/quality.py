@@ -20,6 +20,7 @@ from tillstar.functions.dates import parse_date, parse_timestamp
 from tillstar.operators.aggregates import conditional_count
 from tillstar.operators.checks import contract_violations as _table_violations
 from tillstar.operators.sets import union_all
+from tillstar.plans.star_sql import STAR_CTES, parse_date_sql, parse_time_sql
 from tillstar.sources.contracts import BRONZE, CORE_SOURCES, GOLD_STORE_STAR, SILVER, STORE_FACT_KEYS
 
 Layers = Mapping[tuple[str, str], DataFrame]
@@ -425,3 +426,117 @@ def unknown_references(silver_tables: Mapping[str, DataFrame], bounded: Mapping[
             F.count(F.when(F.col("_ref").isNotNull() & F.col("_present").isNull(), 1)).alias("orphans"),
         ).select(F.lit(f"{child}.{ref} -> {parent}").alias("relationship_name"), "child_rows", "null_refs", "orphans"))
     return union_all(parts)
+
+
+# ---- the same checks in plain SQL over the raw tables (test oracles) ----
+
+TRANSACTION_ID_VARIANTS_SQL = """
+SELECT upper(trim(Transaction_ID, ' ')) AS canonical_id, count(DISTINCT Transaction_ID) AS spellings,
+       count(*) AS raw_rows, count(DISTINCT upper(rtrim(Transaction_ID, ' '))) AS silver_ids
+FROM pos_transactions WHERE Transaction_ID IS NOT NULL GROUP BY 1 HAVING count(DISTINCT Transaction_ID) > 1"""
+
+BRONZE_SILVER_COUNTS_SQL = STAR_CTES + ", c AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS bronze_rows, "
+    f"(SELECT count(*) FROM s_{t}) AS silver_rows" for t in CORE_SOURCES) + """)
+SELECT table_name, bronze_rows, silver_rows, silver_rows - bronze_rows AS difference,
+       CASE WHEN silver_rows = bronze_rows THEN 'OK  – counts match'
+            WHEN silver_rows < bronze_rows THEN 'NOTE – rows removed (dedup/filter)'
+            ELSE 'CHECK – silver has MORE rows than bronze' END AS assessment
+FROM c"""
+
+FACT_RECONCILIATION_SQL = STAR_CTES + """
+SELECT 'fact_store_sales' AS fact_name,
+       (SELECT count(*) FROM s_transaction_items l JOIN s_pos_transactions r
+          ON upper(l.Transaction_ID) = upper(r.Transaction_ID)) AS silver_source_rows,
+       (SELECT count(*) FROM fact_store_sales) AS gold_fact_rows"""
+
+GRAIN_DUPLICATES_SQL = STAR_CTES + """
+SELECT 'fact_store_sales' AS table_name, (SELECT count(*) FROM (SELECT 1 FROM fact_store_sales
+         GROUP BY upper(Transaction_Number), Transaction_Line_No HAVING count(*) > 1)) AS duplicate_count
+UNION ALL
+SELECT 'silver.transaction_items', (SELECT count(*) FROM (SELECT 1 FROM s_transaction_items l
+         JOIN s_pos_transactions r ON upper(l.Transaction_ID) = upper(r.Transaction_ID)
+         GROUP BY upper(l.Transaction_ID), l.Line_ID HAVING count(*) > 1))"""
+
+_UNKNOWN_REFERENCE_RELATIONSHIPS = (
+    ("products", "Brand_ID", "brands", "Brand_ID"),
+    ("products", "Department_ID", "departments", "Department_ID"),
+    ("registers", "Store_ID", "stores", "Store_ID"),
+    ("employees", "Store_ID", "stores", "Store_ID"),
+    ("pos_transactions", "Store_ID", "stores", "Store_ID"),
+    ("pos_transactions", "Register_ID", "registers", "Register_ID"),
+    ("pos_transactions", "Employee_ID", "employees", "Employee_ID"),
+    ("pos_transactions", "Customer_ID", "customers", "Customer_ID"),
+    ("transaction_items", "Product_ID", "products", "Product_ID"),
+    ("transaction_items", "Promotion_ID", "promotions", "Promotion_ID"),
+    ("online_orders", "Customer_ID", "customers", "Customer_ID"),
+    ("online_order_items", "Order_ID", "online_orders", "Order_ID"),
+    ("online_order_items", "Product_ID", "products", "Product_ID"),
+    ("online_order_items", "Promotion_ID", "promotions", "Promotion_ID"),
+)
+
+UNKNOWN_REFERENCES_SQL = STAR_CTES + " " + " UNION ALL ".join(
+    f"SELECT '{c}.{ref} -> {p}' AS relationship_name, count(*) AS child_rows, "
+    f"count(*) FILTER (WHERE x.{ref} IS NULL) AS null_refs, "
+    f"count(*) FILTER (WHERE x.{ref} IS NOT NULL AND x.{ref} NOT IN (SELECT {pk} FROM s_{p} WHERE {pk} IS NOT NULL)"
+    + (" AND x.{0} <> 0".format(ref) if p == "promotions" else "") + ") AS orphans "
+    f"FROM s_{c} x"
+    for c, ref, p, pk in _UNKNOWN_REFERENCE_RELATIONSHIPS)
+
+CONFLICTING_REPEATS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS ids, count(*) FILTER (WHERE n > 1) AS repeated_ids,
+       count(*) FILTER (WHERE v > 1) AS conflicting_ids, CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS surplus_rows
+FROM (SELECT k, sum(c) AS n, count(*) AS v FROM (
+        SELECT {'upper(rtrim(' + key + ", ' '))" if t == 'pos_transactions' else key} AS k,
+               {', '.join(c for c in BRONZE[t].column_names if c != key)}, count(*) AS c
+        FROM {t} WHERE {key} IS NOT NULL GROUP BY ALL) GROUP BY k)"""
+    for t, key in REPEAT_KEYS)
+
+
+def _shape_sql(expr: str, timed: bool) -> str:
+    t = f"trim({expr}, ' ')"
+    if timed:
+        return (f"CASE WHEN regexp_full_match({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T.*') THEN 'T' "
+                f"WHEN regexp_full_match({t}, '^\\d{{4}}-.*') THEN 'iso' "
+                f"WHEN regexp_full_match({t}, '^\\d{{8}}.*') THEN 'compact' ELSE 'us' END")
+    return (f"CASE WHEN regexp_full_match({t}, '^\\d{{4}}-.*') THEN 'iso' "
+            f"WHEN regexp_full_match({t}, '^\\d{{8}}$') THEN 'compact' ELSE 'us' END")
+
+
+UNPARSEABLE_TIMES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE {c} IS NULL) AS null_text,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND ({parse_time_sql(c) if timed else parse_date_sql(c)}) IS NULL) AS unparseable,
+       count(DISTINCT CASE WHEN ({parse_time_sql(c) if timed else parse_date_sql(c)}) IS NOT NULL
+                           THEN {_shape_sql(c, timed)} END) AS shapes
+FROM {t}"""
+    for t, c, timed in TEXT_TIME_COLUMNS)
+
+DROPPED_LINE_REASONS_SQL = STAR_CTES + """
+, raw AS (SELECT Line_ID, trim(Transaction_ID, ' ') AS Transaction_ID, Product_ID,
+                 coalesce(Promotion_ID, 0) AS Promotion_ID, Quantity, Unit_Price FROM transaction_items),
+rec AS (SELECT upper(Transaction_ID) AS rk,
+               min({'c': Customer_ID, 's': Store_ID, 'g': Register_ID, 'e': Employee_ID}) AS r
+        FROM s_pos_transactions GROUP BY 1),
+j AS (SELECT raw.*, rec.rk IS NOT NULL AS has_r, rec.r.c AS c, rec.r.s AS s, rec.r.g AS g, rec.r.e AS e
+      FROM raw LEFT JOIN rec ON upper(raw.Transaction_ID) = rec.rk),
+cls AS (SELECT *, CASE
+          WHEN Line_ID IS NULL THEN 'null_line_id'
+          WHEN Quantity IS NULL OR Quantity <= 0 THEN 'bad_quantity'
+          WHEN Unit_Price IS NULL OR Unit_Price <= 0 THEN 'bad_price'
+          WHEN NOT has_r THEN 'no_receipt'
+          WHEN c IS NULL THEN 'walk_in'
+          WHEN c NOT IN (SELECT Customer_ID FROM s_customers) THEN 'unknown_customer'
+          WHEN Product_ID IS NULL OR Product_ID NOT IN (SELECT Product_ID FROM s_products) THEN 'unknown_product'
+          WHEN s IS NULL OR s NOT IN (SELECT Store_ID FROM s_stores) THEN 'unknown_store'
+          WHEN g IS NULL OR g NOT IN (SELECT Register_ID FROM s_registers) THEN 'unknown_register'
+          WHEN e IS NULL OR e NOT IN (SELECT Employee_ID FROM s_employees) THEN 'unknown_employee'
+          WHEN Promotion_ID NOT IN (SELECT Promotion_ID FROM dim_promotion) THEN 'unknown_promotion'
+          ELSE 'kept' END AS reason FROM j),
+kept AS (SELECT Line_ID, Transaction_ID, Product_ID, Promotion_ID, Quantity, Unit_Price, count(*) AS n
+         FROM cls WHERE reason = 'kept' GROUP BY ALL)
+SELECT reason, count(*) AS lines, CAST(sum(Quantity * Unit_Price) AS DECIMAL(22,2)) AS gross_sales
+FROM cls WHERE reason <> 'kept' GROUP BY 1
+UNION ALL SELECT 'kept', count(*), CAST(sum(Quantity * Unit_Price) AS DECIMAL(22,2)) FROM kept
+UNION ALL SELECT 'repeat', CAST(sum(n - 1) AS BIGINT), CAST(sum((n - 1) * Quantity * Unit_Price) AS DECIMAL(22,2))
+          FROM kept HAVING sum(n - 1) > 0"""
