@@ -12,9 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count we broadcast on a proven bound. Reference lists (stores,
-# products, promotions, ...) stay far below it at any scale.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest row count we broadcast on a proven bound: at the widest reference
+# row (about 200 bytes) that is about 100 MB per executor. Reference lists
+# (stores, products, promotions, ...) stay far below it at any scale.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def broadcast_if_bounded(df: DataFrame, upper_bound_rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import broadcast_if_bounded
 from tillstar.plans import gold, silver
 from tillstar.plans.silver import DEFAULT_AS_OF
 from tillstar.session import cut_lineage
@@ -130,7 +131,7 @@ def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, tables=SILVER_ORD
     written: dict[str, DataFrame] = {}
 
     def fresh(name: str) -> DataFrame:
-        return F.broadcast(written[name]) if src.row_bound(name) <= 2_000_000 else written[name]
+        return broadcast_if_bounded(written[name], src.row_bound(name))
 
     builders: dict[str, Callable[[], DataFrame]] = {
         "brands": lambda: silver.silver_brands(src.raw("brands")),
@@ -240,7 +241,7 @@ def load_gold(wh: Warehouse, stop_before: str | None = None, parallel: int = LOA
     bounds = {t: s[t].count() for t in ("products", "stores", "registers", "employees", "promotions")}
 
     def bounded(df: DataFrame, source: str) -> DataFrame:
-        return F.broadcast(df) if bounds[source] + 1 <= 2_000_000 else df
+        return broadcast_if_bounded(df, bounds[source] + 1)
 
     dims, fact = build_store_star(s, bounded, bounds)
     run_id = new_run_id()

@@ -19,6 +19,7 @@ from tillstar.functions import id_match_key, receipt_key, render_value, time_sha
 from tillstar.functions.dates import parse_date, parse_timestamp
 from tillstar.operators.aggregates import conditional_count
 from tillstar.operators.checks import contract_violations as _table_violations
+from tillstar.operators.joins import broadcast_if_bounded
 from tillstar.operators.sets import union_all
 from tillstar.plans.star_sql import STAR_CTES, parse_date_sql, parse_time_sql
 from tillstar.sources.contracts import BRONZE, CORE_SOURCES, GOLD_STORE_STAR, SILVER, STORE_FACT_KEYS
@@ -416,8 +417,7 @@ def unknown_references(silver_tables: Mapping[str, DataFrame], bounded: Mapping[
         if parent == "promotions":
             ids = ids.unionByName(ids.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("_pk")))
         ids = ids.distinct().withColumn("_present", F.lit(True))
-        if parent in bounded:
-            ids = F.broadcast(ids)
+        ids = broadcast_if_bounded(ids, bounded.get(parent))
         c = silver_tables[child].select(F.col(ref).alias("_ref"))
         j = c.join(ids, c["_ref"] == ids["_pk"], "left")
         parts.append(j.agg(
