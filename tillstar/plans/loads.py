@@ -19,10 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import broadcast_if_bounded
+from tillstar.operators.ordering import sort_rows
 from tillstar.plans import gold, silver
 from tillstar.plans.silver import DEFAULT_AS_OF
 from tillstar.session import cut_lineage
-from tillstar.sources.contracts import BRONZE, CORE_SOURCES, GOLD_STORE_STAR, SILVER, SILVER_ORDER, STORE_FACT_KEYS
+from tillstar.sources.contracts import (
+    BRONZE,
+    CORE_SOURCES,
+    GOLD_STORE_STAR,
+    SILVER,
+    SILVER_ORDER,
+    STORE_FACT_KEYS,
+    SUPPLY_SOURCES,
+)
 from tillstar.sources.raw import SourceSet
 from tillstar.sources.warehouse import LoadFailed, LogEntry, Warehouse, new_run_id
 
@@ -98,11 +107,15 @@ def _result(wh: Warehouse, entries: list[LogEntry]) -> DataFrame:
     return wh.spark.createDataFrame([(e.table_name, e.rows, e.status) for e in entries], RESULT_SCHEMA)
 
 
-def load_bronze(sources: SourceSet, wh: Warehouse, tables=CORE_SOURCES,
+def load_bronze(sources: SourceSet, wh: Warehouse, tables=None,
                 stop_before: str | None = None, parallel: int = LOAD_PARALLELISM) -> DataFrame:
     """Copy each source into bronze (``ret_<source>``) under its declared
-    schema; values pass unchanged, lengths and types are enforced."""
+    schema; values pass unchanged, lengths and types are enforced. By
+    default the twelve sales sources, then whichever supply-chain sources
+    (warehouses, payments, stock, suppliers, deliveries, carriers) exist."""
     run_id = new_run_id()
+    if tables is None:
+        tables = list(CORE_SOURCES) + [t for t in SUPPLY_SOURCES if sources.exists(t)]
     order = list(tables)
     if stop_before in order:
         order = order[:order.index(stop_before)]
@@ -117,16 +130,21 @@ def load_bronze(sources: SourceSet, wh: Warehouse, tables=CORE_SOURCES,
 def bronze_sources(spark, wh: Warehouse, tables=CORE_SOURCES) -> SourceSet:
     """The published bronze tables as a source set for silver."""
     runs = wh.current_runs("bronze")
-    return SourceSet(spark, wh.root + "/bronze", {t: wh.read("bronze", f"ret_{t}", runs) for t in tables})
+    return SourceSet(spark, wh.root + "/bronze",
+                     {t: wh.read("bronze", f"ret_{t}", runs) for t in tables if f"bronze.ret_{t}" in runs})
 
 
-def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, tables=SILVER_ORDER,
+def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, tables=None,
                 stop_before: str | None = None, parallel: int = LOAD_PARALLELISM) -> DataFrame:
     """Rebuild the silver tables from bronze in dependency order. Products
     look up the freshly written brands and departments; sales lines look up
-    the freshly written promotions."""
+    the freshly written promotions; deliveries look up the freshly written
+    web orders. Supply-chain tables load when their bronze tables exist."""
     spark = wh.spark
-    src = bronze_sources(spark, wh, tables)
+    if tables is None:
+        runs = wh.current_runs("bronze")
+        tables = list(SILVER_ORDER) + [t for t in SUPPLY_SOURCES if f"bronze.ret_{t}" in runs]
+    src = bronze_sources(spark, wh, list(CORE_SOURCES) + list(SUPPLY_SOURCES))
     run_id = new_run_id()
     written: dict[str, DataFrame] = {}
 
@@ -146,19 +164,26 @@ def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, tables=SILVER_ORD
         "transaction_items": lambda: silver.silver_transaction_items(src.raw("transaction_items"), fresh("promotions")),
         "online_orders": lambda: silver.silver_online_orders(src.raw("online_orders")),
         "online_order_items": lambda: silver.silver_online_order_items(src.raw("online_order_items"), fresh("promotions")),
+        "warehouses": lambda: silver.silver_warehouses(src.raw("warehouses")),
+        "payments": lambda: silver.silver_payments(src.raw("payments")),
+        "inventory": lambda: silver.silver_inventory(src.raw("inventory")),
+        "suppliers": lambda: silver.silver_suppliers(src.raw("suppliers")),
+        "product_suppliers": lambda: silver.silver_product_suppliers(src.raw("product_suppliers")),
+        "deliveries": lambda: silver.silver_deliveries(src.raw("deliveries"), written["online_orders"]),
+        "delivery_providers": lambda: silver.silver_delivery_providers(src.raw("delivery_providers")),
     }
     order = list(tables)
     if stop_before in order:
         order = order[:order.index(stop_before)]
     # Wave one has no silver inputs; wave two looks up tables of wave one.
-    later = {"products", "transaction_items", "online_order_items"}
+    later = {"products", "transaction_items", "online_order_items", "deliveries"}
+    needs = {"products": ("brands", "departments"), "deliveries": ("online_orders",)}
     attempts = _write_all(wh, "silver", run_id,
                           [(t, builders[t], SILVER[t]) for t in order if t not in later], parallel)
     for t, a in attempts.items():
         if a.error is None:
             written[t] = wh.read_version("silver", t, run_id)
-    ready = [t for t in order if t in later and all(
-        d in written for d in {"products": ("brands", "departments")}.get(t, ("promotions",)))]
+    ready = [t for t in order if t in later and all(d in written for d in needs.get(t, ("promotions",)))]
     attempts.update(_write_all(wh, "silver", run_id, [(t, builders[t], SILVER[t]) for t in ready], parallel))
     for t in order:
         attempts.setdefault(t, _Attempt(t, _now(), _now(), error="not loaded: a table it reads failed"))
@@ -304,7 +329,7 @@ def load_log_report(wh: Warehouse) -> DataFrame:
             F.lit(f"{layer}.load_log").alias("log_table"), "table_name", "rows_inserted", "status",
             "error_message", F.lit(i).alias("_layer"), "log_id"))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.orderBy("_layer", "log_id").drop("_layer", "log_id")
+    return sort_rows(out, ["_layer", "log_id"]).drop("_layer", "log_id")
 
 
 def load_source_manifest(manifest: DataFrame, wh: Warehouse) -> DataFrame:

@@ -20,6 +20,7 @@ from tillstar.functions.dates import parse_date, parse_timestamp
 from tillstar.operators.aggregates import conditional_count
 from tillstar.operators.checks import contract_violations as _table_violations
 from tillstar.operators.joins import broadcast_if_bounded
+from tillstar.operators.ordering import sample_rows
 from tillstar.operators.sets import union_all
 from tillstar.plans.star_sql import STAR_CTES, parse_date_sql, parse_time_sql
 from tillstar.sources.contracts import BRONZE, CORE_SOURCES, GOLD_STORE_STAR, SILVER, STORE_FACT_KEYS
@@ -269,7 +270,7 @@ def table_samples(layers: Layers, rows: int = 10, layer: str = "silver") -> Data
             continue
         text = F.concat_ws(" | ", *[render_value(F.col(f.name), f.dataType.simpleString().split("(")[0])
                                     for f in df.schema.fields])
-        parts.append(df.limit(rows).select(F.lit(name).alias("table_name"), text.alias("row_text")))
+        parts.append(sample_rows(df, rows).select(F.lit(name).alias("table_name"), text.alias("row_text")))
     return union_all(parts)
 
 
