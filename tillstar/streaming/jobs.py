@@ -10,8 +10,9 @@ can be stopped at any point and restarted any number of times:
   blanks, however late a copy arrives. The ids already seen live in the
   streaming state store (RocksDB-backed when configured), not in memory.
 * ``daily_store_sales_stream`` lands both raw streams in bronze and keeps the
-  daily store sales table current; each micro-batch replaces only the days
-  its rows touch.
+  daily store sales table current; each micro-batch recomputes only the
+  receipts in the hash buckets it touches and the days those receipts fall
+  on.
 * ``merge_store_sales_batch`` merges one batch of receipts and lines into
   the store sales fact, keyed by the fact's grain.
 
@@ -25,8 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions import parse_timestamp, receipt_key
-from tillstar.plans import reports
+from tillstar.functions import receipt_key
 from tillstar.plans.model import RetailModel
 from tillstar.plans.silver import clean_receipts
 from tillstar.sources.contracts import BRONZE
@@ -74,47 +74,106 @@ def dedup_receipts(spark: SparkSession, source_dir: str, silver_dir: str, checkp
 
 
 def _landing(spark: SparkSession, bronze_root: str, table: str) -> DataFrame:
-    """Everything landed so far for ``table``, under its declared schema
-    (empty before anything has landed)."""
+    """Everything landed so far for ``table``: its declared columns plus the
+    ``_bucket`` partition column (empty before anything has landed)."""
     try:
-        return spark.read.parquet(f"{bronze_root}/{table}").select(*BRONZE[table].column_names)
+        return spark.read.parquet(f"{bronze_root}/{table}").select(*BRONZE[table].column_names, "_bucket")
     except AnalysisException:
-        return spark.createDataFrame([], BRONZE[table].schema())
+        return spark.createDataFrame([], BRONZE[table].schema()).withColumn("_bucket", F.lit(0).cast("int"))
+
+
+def receipt_bucket(id_col: str, buckets: int) -> F.Column:
+    """Hash bucket of a receipt id as lines and receipts both match it
+    (upper-cased, trimmed), so a receipt, all its copies and all its lines
+    share one bucket."""
+    return F.pmod(F.xxhash64(F.upper(F.trim(F.col(id_col)))), F.lit(buckets)).cast("int")
+
+
+PER_RECEIPT_SCHEMA = (
+    "sale_date date, Store_ID bigint, _receipt string, lines bigint, quantity bigint, "
+    "gross_sales decimal(22,2), discount decimal(22,2), net_sales decimal(22,2), _bucket int"
+)
+
+
+def _state(spark: SparkSession, path: str) -> DataFrame:
+    """The per-receipt state (empty before the first write)."""
+    try:
+        return spark.read.schema(PER_RECEIPT_SCHEMA).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], PER_RECEIPT_SCHEMA)
 
 
 def daily_store_sales_stream(spark: SparkSession, receipts_dir: str, lines_dir: str, reference_dir: str,
-                             work_dir: str, max_files: int | None = None) -> None:
+                             work_dir: str, max_files: int | None = None, buckets: int | None = None) -> None:
     """Keep ``<work_dir>/daily_store_sales`` (partitioned by sale_date) equal
     to the daily store sales of everything that has arrived.
 
-    Raw receipts and lines land in bronze, one folder per micro-batch.
-    Then, per micro-batch of receipts or lines, the days touched are those
-    of the receipts in the batch and of the receipts the new lines belong to
-    (arrived earlier or later); only those days are recomputed from bronze
-    and replaced (dynamic partition overwrite, so a replay is idempotent).
+    State, all under ``work_dir``:
+
+    * ``bronze/<table>``: landed rows, partitioned by batch and by the hash
+      bucket of the receipt id;
+    * ``per_receipt``: one row per receipt in the store sales fact (day,
+      store, lines and amounts), partitioned by the same bucket.
+
+    A micro-batch of receipts or lines touches some buckets. Only those
+    buckets are re-read from bronze (partition pruning) and their receipts
+    recomputed with the batch rules: receipt dedup over all copies, the line
+    join, dimension checks, repeat collapse. Every copy and every line of a
+    receipt lives in its bucket, so this is exact. Their per-receipt rows
+    are replaced, then the days those receipts had before or have now are
+    rebuilt from ``per_receipt``. All writes replace whole partitions, so a
+    micro-batch replayed after a crash rewrites the same data. ``buckets``
+    defaults to the session's shuffle parallelism; more buckets make a small
+    micro-batch touch a smaller share of the state.
     Reference lists are read from ``reference_dir``."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bronze = f"{work_dir}/bronze"
+    state = f"{work_dir}/per_receipt"
     out = f"{work_dir}/daily_store_sales"
 
     def refresh(batch: DataFrame, batch_id: int, table: str) -> None:
-        # One folder per micro-batch, overwritten: a replayed batch lands once.
-        batch.write.mode("overwrite").parquet(f"{bronze}/{table}/batch_id={batch_id}")
+        landed = batch.withColumn("_bucket", receipt_bucket("Transaction_ID", buckets))
+        landed.write.mode("overwrite").partitionBy("_bucket").parquet(f"{bronze}/{table}/batch_id={batch_id}")
+        # At most `buckets` values reach the driver.
+        touched = [r[0] for r in landed.select("_bucket").distinct().collect()]
+        if not touched:
+            return
         sources = SourceSet(spark, reference_dir)
         for t in ("pos_transactions", "transaction_items"):
-            sources = sources.with_table(t, _landing(spark, bronze, t))
+            rows = _landing(spark, bronze, t).where(F.col("_bucket").isin(touched)).drop("_bucket")
+            sources = sources.with_table(t, rows)
         m = RetailModel(sources)
-        keys = batch.select(F.upper(F.trim("Transaction_ID")).alias("_rk")).where(F.col("_rk").isNotNull())
-        # Every copy of a touched receipt names a day that may change.
-        raw = m.raw("pos_transactions").select(
-            F.upper(F.trim("Transaction_ID")).alias("_rk"), parse_timestamp("Transaction_Time").alias("_t"))
-        days = (raw.join(keys.distinct(), "_rk", "left_semi").where(F.col("_t").isNotNull())
-                .select(F.col("_t").cast("date").alias("sale_date")).distinct())
-        daily = reports.daily_store_sales(m).join(days, "sale_date", "left_semi")
+        receipts = m.store_lines.groupBy(
+            F.col("Transaction_Date").alias("sale_date"), "Store_ID", F.upper("Transaction_Number").alias("_receipt"),
+        ).agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("Quantity").cast("bigint").alias("quantity"),
+            F.sum("Gross_Sales_Amount").cast("decimal(22,2)").alias("gross_sales"),
+            F.sum("Discount_Amount").cast("decimal(22,2)").alias("discount"),
+            F.sum("Net_Sales_Amount").cast("decimal(22,2)").alias("net_sales"),
+        ).withColumn("_bucket", receipt_bucket("_receipt", buckets))
+        # Days of a calendar: a small set reaches the driver.
+        days = {r[0] for r in _state(spark, state).where(F.col("_bucket").isin(touched))
+                .select("sale_date").distinct().collect()}
+        (receipts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(state))
+        days |= {r[0] for r in _state(spark, state).where(F.col("_bucket").isin(touched))
+                 .select("sale_date").distinct().collect()}
+        if not days:
+            return
+        per_receipt = _state(spark, state).where(F.col("sale_date").isin(list(days)))
+        daily = per_receipt.groupBy("sale_date", "Store_ID").agg(
+            F.count(F.lit(1)).alias("receipts"),
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.sum("quantity").cast("bigint").alias("quantity"),
+            F.sum("gross_sales").cast("decimal(22,2)").alias("gross_sales"),
+            F.sum("discount").cast("decimal(22,2)").alias("discount"),
+            F.sum("net_sales").cast("decimal(22,2)").alias("net_sales"),
+        )
         (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("sale_date").parquet(out))
 
     # A micro-batch commits only after refresh returns; a replay after a crash
-    # rewrites the same landing folder and the same days.
+    # rewrites the same landing folder, buckets and days.
     for table, src in (("pos_transactions", receipts_dir), ("transaction_items", lines_dir)):
         q = (
             _stream(spark, src, table, max_files)
