@@ -100,3 +100,14 @@ def test_window_free_keys_match_row_number_oracle(spark):
     oracle = df.withColumn("sk", F.row_number().over(Window.orderBy("k")))
     # Different but valid numberings: both are 1..n bijections of the keys.
     assert sorted(r.sk for r in keyed.collect()) == sorted(r.sk for r in oracle.collect())
+
+
+def test_sort_and_sample_rows(spark):
+    from tillstar.operators.ordering import sample_rows, sort_rows
+
+    df = spark.range(0, 50).select((49 - F.col("id")).alias("k"))
+    assert [r.k for r in sort_rows(df, ["k"]).limit(3).collect()] == [0, 1, 2]
+    picked = sample_rows(df, 5, label="t", order_by=["k"])
+    assert picked.columns == ["table_name", "k"]
+    assert [tuple(r) for r in picked.collect()] == [("t", i) for i in range(5)]
+    assert sample_rows(df, 100).count() == 50

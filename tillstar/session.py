@@ -2,7 +2,7 @@
 
 ``build_session`` gives a session tuned for the jobs in this package:
 adaptive execution (runtime join choice, partition coalescing, skew-join
-splitting) on, ANSI semantics on, the web UI off. ``storage_root`` names the
+splitting) on, ANSI semantics on, the web UI off, streaming state in RocksDB. ``storage_root`` names the
 shared folder where jobs write layer tables and cut lineage: the cluster's
 ``spark.checkpoint.dir``. A local session without one gets a fresh
 temporary folder; a cluster session without one is an error, because a
@@ -24,6 +24,10 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming dedup keeps every receipt id it has seen: keep that state in
+    # RocksDB on local disk (checkpointed to shared storage), not on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
