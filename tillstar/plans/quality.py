@@ -10,7 +10,7 @@ semi/anti joins; no rows pass through Python.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,19 +34,47 @@ def bronze_name(source: str) -> str:
     return f"{BRONZE_PREFIX}{source}"
 
 
-def model_layers(m, sources: Sequence[str] = CORE_SOURCES, gold: Sequence[str] | None = None) -> dict:
+class LazyLayers(Mapping):
+    """(layer, table) -> DataFrame, each built on first access, so a job that
+    reads only bronze and silver never plans (or checkpoints) the fact."""
+
+    def __init__(self, builders: dict[tuple[str, str], Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[tuple[str, str], DataFrame] = {}
+
+    def __getitem__(self, key: tuple[str, str]) -> DataFrame:
+        if key not in self._built:
+            self._built[key] = self._builders[key]()
+        return self._built[key]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def in_layers(layers: Layers, *names: str) -> dict[tuple[str, str], DataFrame]:
+    """The tables of the named layers, touching no other table."""
+    return {k: layers[k] for k in layers if k[0] in names}
+
+
+def model_layers(m, sources: Sequence[str] = CORE_SOURCES, gold: Sequence[str] | None = None) -> LazyLayers:
     """(layer, table) -> DataFrame for a :class:`RetailModel`, built lazily.
 
     The fact is the audit view: a conflicting grain that would stop a gold
     load is kept, so the checks can report it instead of failing."""
-    out: dict[tuple[str, str], DataFrame] = {}
+    out: dict[tuple[str, str], Callable[[], DataFrame]] = {}
     for s in sources:
-        out[("bronze", bronze_name(s))] = m.raw(s)
+        out[("bronze", bronze_name(s))] = lambda s=s: m.raw(s)
     for s in sources:
-        out[("silver", s)] = m.silver_table(s)
+        out[("silver", s)] = lambda s=s: m.silver_table(s)
     for g in gold if gold is not None else [t for t, _ in GOLD_STORE_STAR]:
-        out[("gold", g)] = m.fact_store_sales_unchecked if g == "fact_store_sales" else m.gold_table(g)
-    return out
+        if g == "fact_store_sales":
+            out[("gold", g)] = lambda: m.fact_store_sales_unchecked
+        else:
+            out[("gold", g)] = lambda g=g: m.gold_table(g)
+    return LazyLayers(out)
 
 
 def table_type(name: str) -> str:
@@ -120,7 +148,7 @@ def empty_tables(layers: Layers, layer: str = "gold") -> DataFrame:
     parts = [
         df.agg(F.count(F.lit(1)).alias("total_rows")).select(
             F.lit(name).alias("table_name"), F.lit(table_type(name)).alias("table_type"), "total_rows")
-        for (lay, name), df in layers.items() if lay == layer
+        for (lay, name), df in in_layers(layers, layer).items()
     ]
     return union_all(parts).withColumn(
         "status", F.when(F.col("total_rows") == 0, F.lit("WARNING – table is empty")).otherwise(F.lit("OK"))
@@ -249,9 +277,7 @@ def fact_key_nulls(layers: Layers, fact: str = "fact_store_sales") -> DataFrame:
 def null_profile(layers: Layers, layer_names: Sequence[str] = ("bronze", "silver")) -> DataFrame:
     """NULL count of every column (NULL, not 0, on an empty table)."""
     parts = []
-    for (layer, name), df in layers.items():
-        if layer not in layer_names:
-            continue
+    for (layer, name), df in in_layers(layers, *layer_names).items():
         cols = df.columns
         wide = df.agg(*[conditional_count(F.col(f"`{c}`").isNull()).alias(f"c{i}") for i, c in enumerate(cols)])
         parts.append(wide.select(
@@ -265,9 +291,7 @@ def null_profile(layers: Layers, layer_names: Sequence[str] = ("bronze", "silver
 def table_samples(layers: Layers, rows: int = 10, layer: str = "silver") -> DataFrame:
     """Up to ``rows`` rows of each table as one line of text each."""
     parts = []
-    for (lay, name), df in layers.items():
-        if lay != layer:
-            continue
+    for (lay, name), df in in_layers(layers, layer).items():
         text = F.concat_ws(" | ", *[render_value(F.col(f.name), f.dataType.simpleString().split("(")[0])
                                     for f in df.schema.fields])
         parts.append(sample_rows(df, rows).select(F.lit(name).alias("table_name"), text.alias("row_text")))
@@ -297,7 +321,7 @@ def layer_summary(layers: Layers, log_rows: Mapping[str, int] | None = None) ->
 
 def gold_validation(layers: Layers) -> DataFrame:
     """Post-load checks of the store star as (check_name, subject, value)."""
-    counts = row_counts({k: v for k, v in layers.items() if k[0] == "gold"}).select(
+    counts = row_counts(in_layers(layers, "gold")).select(
         F.lit("row_count").alias("check_name"), F.col("table_name").alias("subject"), F.col("row_count").alias("value"))
     rec = fact_reconciliation(layers).select(
         F.lit("reconciliation").alias("check_name"), F.col("fact_name").alias("subject"),

@@ -201,7 +201,7 @@ def bronze_silver_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     layer totals, row counts, NULL profiles, empty tables and the
     bronze-to-silver comparison."""
     _, layers = _layers(spark, sf_dir)
-    bs = {k: v for k, v in layers.items() if k[0] in ("bronze", "silver")}
+    bs = quality.in_layers(layers, "bronze", "silver")
     summary = quality.layer_summary(bs).select(
         F.lit("layer_summary").alias("section"), F.col("layer").alias("table_name"),
         F.col("table_type").alias("item"), F.col("total_rows").cast("string").alias("value"))
