@@ -111,3 +111,21 @@ def test_sort_and_sample_rows(spark):
     assert picked.columns == ["table_name", "k"]
     assert [tuple(r) for r in picked.collect()] == [("t", i) for i in range(5)]
     assert sample_rows(df, 100).count() == 50
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    # One key takes every third row; dedup must still keep one whole row and
+    # fold the copies map-side (partial aggregation before the shuffle).
+    df = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("k"),
+        (F.col("id") % 7).alias("v"),
+    )
+    out = dedup_by_key(df, ["k"])
+    assert out.count() == df.select("k").distinct().count()
+    assert [tuple(r) for r in out.where("k = 1").collect()] == [(1, 0)]
+    text = _plan(out)
+    assert "partial_min" in text
+    lines = spark.range(0, 9000).select(F.lit("T1").alias("tn"), F.lit(1).alias("ln"), F.lit(5).alias("q"))
+    lines = lines.unionByName(spark.createDataFrame([("T2", 1, 3)], lines.schema))
+    collapsed = gold.collapse_repeats(lines, [F.upper("tn"), F.col("ln")], "x")
+    assert same(collapsed, [("T1", 1, 5), ("T2", 1, 3)])
