@@ -53,6 +53,9 @@ ORACLES = {
     "conflicting_repeats": quality.CONFLICTING_REPEATS_SQL,
     "unparseable_times": quality.UNPARSEABLE_TIMES_SQL,
     "dropped_line_reasons": quality.DROPPED_LINE_REASONS_SQL,
+    "row_counts": quality.ROW_COUNTS_SQL,
+    "silver_gold_trace": quality.SILVER_GOLD_TRACE_SQL,
+    "empty_tables": quality.EMPTY_TABLES_SQL,
 }
 
 

@@ -565,3 +565,30 @@ FROM cls WHERE reason <> 'kept' GROUP BY 1
 UNION ALL SELECT 'kept', count(*), CAST(sum(Quantity * Unit_Price) AS DECIMAL(22,2)) FROM kept
 UNION ALL SELECT 'repeat', CAST(sum(n - 1) AS BIGINT), CAST(sum((n - 1) * Quantity * Unit_Price) AS DECIMAL(22,2))
           FROM kept HAVING sum(n - 1) > 0"""
+
+_GOLD_COUNT_SQL = {
+    "dim_date": "(SELECT count(*) FROM _dates WHERE x IS NOT NULL)",
+    **{t: f"(SELECT count(*) FROM {t})" for t, _ in GOLD_STORE_STAR if t != "dim_date"},
+}
+_DATES_CTE = ", _dates AS (SELECT Transaction_Date AS x FROM s_pos_transactions UNION SELECT Order_Date FROM s_online_orders)"
+
+ROW_COUNTS_SQL = STAR_CTES + _DATES_CTE + " " + " UNION ALL ".join(
+    [f"SELECT 'bronze' AS layer, 'ret_{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count" for t in CORE_SOURCES]
+    + [f"SELECT 'silver', '{t}', (SELECT count(*) FROM s_{t})" for t in CORE_SOURCES]
+    + [f"SELECT 'gold', '{t}', {q}" for t, q in _GOLD_COUNT_SQL.items()])
+
+SILVER_GOLD_TRACE_SQL = STAR_CTES + _DATES_CTE + ", c AS (" + " UNION ALL ".join(
+    f"SELECT '{sv}' AS silver_table, '{g}' AS gold_table, (SELECT count(*) FROM s_{sv}) AS silver_rows, "
+    f"{_GOLD_COUNT_SQL[g]} AS gold_rows" for sv, g in SILVER_GOLD_PAIRS) + """)
+SELECT silver_table, gold_table, silver_rows, gold_rows,
+       CASE WHEN gold_rows = silver_rows THEN 'OK  – counts match'
+            WHEN gold_rows < silver_rows THEN 'NOTE – rows reduced (aggregation/filter expected)'
+            ELSE 'CHECK – gold has more rows than silver' END AS assessment
+FROM c"""
+
+EMPTY_TABLES_SQL = STAR_CTES + _DATES_CTE + ", c AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{table_type(t)}' AS table_type, {q} AS total_rows"
+    for t, q in _GOLD_COUNT_SQL.items()) + """)
+SELECT table_name, table_type, total_rows,
+       CASE WHEN total_rows = 0 THEN 'WARNING – table is empty' ELSE 'OK' END AS status
+FROM c"""
