@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.llm.exact_dedup import exact_duplicates
+from tillstar.llm.simhash_dedup import simhash_groups
+from tillstar.llm.token_files import read_token_files, write_token_files
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -14,3 +19,16 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which document stays for each distinct text; the newest (largest id) wins."""
     return exact_duplicates(_table(spark, sf_dir, "documents"), keep="largest")
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document lies in the packed token files, with a checksum of
+    its ids. The word tokenizer is read from the folder in ``TOKENIZER_DIR``."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = write_token_files(_table(spark, sf_dir, "documents"), tokenizer, end_id=2, by_word=True)
+    return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate groups: three-word shingles, at most two differing bits."""
+    return simhash_groups(_table(spark, sf_dir, "documents"), shingle=3, max_bits=2)
