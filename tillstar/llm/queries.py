@@ -7,7 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.decontaminate import benchmark_matches
 from tillstar.llm.exact_dedup import exact_duplicates
+from tillstar.llm.labels import held_out
+from tillstar.llm.line_dedup import drop_repeated_lines
+from tillstar.llm.packing import pack_documents
+from tillstar.llm.quality_rules import score_quality
+from tillstar.llm.repeated_bytes import remove_repeated_bytes
 from tillstar.llm.simhash_dedup import simhash_groups
 from tillstar.llm.token_files import read_token_files, write_token_files
 
@@ -32,3 +38,32 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups: three-word shingles, at most two differing bits."""
     return simhash_groups(_table(spark, sf_dir, "documents"), shingle=3, max_bits=2)
+
+
+def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document; good from 0.3 on."""
+    scored = score_quality(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Training sequences of up to 8,192 characters with the texts in them."""
+    return pack_documents(_table(spark, sf_dir, "documents"), capacity=8192)
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without repeated strings of 400 bytes."""
+    left = remove_repeated_bytes(_table(spark, sf_dir, "documents"), threshold=400)
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents without runs of lines, of 50 words or more, seen earlier."""
+    return drop_repeated_lines(_table(spark, sf_dir, "documents"), min_words=50, removed="removed_chars")
+
+
+def contaminated(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and its place."""
+    return benchmark_matches(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark")).drop("doc_key")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import connected_components
+from tillstar.llm.storage import drop_listed, stored
 from tillstar.session import cut_lineage
 
 SEED = 42
@@ -166,3 +167,14 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = named.join(names, "root").select("fp", "component_id")
     return marked.join(groups, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """``docs`` with only the document of smallest id of each near-duplicate group.
+
+    Rows without an id stay. Rows that repeat an id count as one document.
+    """
+    groups = simhash_groups(docs, id_col, text_col, shingle, max_bits)
+    copies = stored(groups.where("doc_id <> component_id").select(F.xxhash64("doc_id").alias("doc")))
+    return drop_listed(docs, F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col)).otherwise(0), copies)
