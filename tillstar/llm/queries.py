@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tillstar.llm.decontaminate import benchmark_matches
 from tillstar.llm.exact_dedup import exact_duplicates
 from tillstar.llm.labels import held_out
+from tillstar.llm.language import fit_languages, identify_languages
 from tillstar.llm.line_dedup import drop_repeated_lines
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.quality_rules import score_quality
 from tillstar.llm.repeated_bytes import remove_repeated_bytes
 from tillstar.llm.simhash_dedup import simhash_groups
 from tillstar.llm.token_files import read_token_files, write_token_files
+from tillstar.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -67,3 +69,18 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def contaminated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and its place."""
     return benchmark_matches(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark")).drop("doc_key")
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document; toxic from 0.5 on."""
+    scored = score_toxicity(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them."""
+    docs = _table(spark, sf_dir, "documents")
+    found = identify_languages(docs, fit_languages(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), F.col("language").alias("lang_pred"),
+                        F.col("certainty").alias("score"), "accepted")
