@@ -19,6 +19,8 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,10 @@ BLOCK_IDS = 1 << 14
 _TAIL = struct.Struct("<8sQQQQ")
 _MAGIC = b"TOKNBITS"
 _NO_ID = np.iinfo(np.int64).min
-#: Words whose ids a task remembers before it starts afresh.
-_KNOWN_WORDS = 200_000
+#: Words whose ids a worker remembers before it starts afresh.
+_KNOWN_WORDS = 600_000
+#: Texts whose new words are encoded together.
+_TEXTS = 500
 _BATCH_IDS = 1 << 21
 
 
@@ -121,7 +125,9 @@ class WordEncoder:
     """Encodes texts word by word and remembers the words it has seen.
 
     Gives the same ids as encoding whole texts for tokenizers that drop white
-    space and never merge across it. It breaks at blanks and line feeds only.
+    space, ignore case and never merge letters with other characters. It
+    breaks at blanks and line feeds only. A closing full stop or comma does not
+    make a new word to encode.
     """
 
     def __init__(self, tokenizer):
@@ -132,26 +138,56 @@ class WordEncoder:
         self.known: dict[str, int] = {}
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
+        self._learn([".", ","])
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            fresh = [w for w in dict.fromkeys(words) if w not in self.known]
-            if fresh:
-                if len(self.known) > _KNOWN_WORDS:
-                    self._forget()
-                    fresh = list(dict.fromkeys(words))
-                self._learn(fresh)
-            rows = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-            starts, sizes = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
-            ends = np.cumsum(sizes)
-            yield self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])]
+        for start in range(0, len(texts), _TEXTS):
+            # str.lower() treats a closing capital sigma in a way of its own
+            split = [(text if "Σ" in text else text.lower()).replace("\n", " ").split(" ")
+                     for text in texts[start:start + _TEXTS]]
+            if len(self.known) > _KNOWN_WORDS:
+                self._forget()
+            fresh = set().union(*split).difference(self.known)
+            marked = [w for w in fresh if w[-1:] in (".", ",") and w[:-1].isalpha()]
+            stems = {w[:-1] for w in marked}
+            self._learn(list(fresh.difference(marked).union(stems).difference(self.known)))
+            self._join(marked)
+            for words in split:
+                yield self._gather(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))[0]
+
+    def _gather(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of known words one after the other, and how many each has."""
+        starts, sizes = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())], sizes
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self._add(words, np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64))
+
+    def _join(self, marked: list[str]) -> None:
+        """Learn words that are a known word and a mark."""
+        rows = np.array([(self.known[w[:-1]], self.known[w[-1]]) for w in marked], np.int64).reshape(-1, 2)
+        ids, sizes = self._gather(rows.ravel())
+        self._add(marked, ids, sizes.reshape(-1, 2).sum(axis=1))
+
+    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])])
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+
+@cache
+def _word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One for each Python worker, so that its next task knows the words too."""
+    return WordEncoder(_tokenizer(tokenizer_file))
+
+
+def _tokenizer(tokenizer_file: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
 
 
 def _encode_whole(tokenizer, texts: list[str]) -> Iterator[np.ndarray]:
@@ -179,11 +215,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     order = ("doc_id", F.xxhash64("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        encode = WordEncoder(tokenizer).encode if by_word else lambda texts: _encode_whole(tokenizer, texts)
+        encoder = _word_encoder(tokenizer_file) if by_word else None
+        tokenizer = encoder.tokenizer if by_word else _tokenizer(tokenizer_file)
+        encode = encoder.encode if by_word else lambda texts: _encode_whole(tokenizer, texts)
         bits = max(tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
         part = TaskContext.get().partitionId()
         where, root = fs.FileSystem.from_uri(folder)
