@@ -54,6 +54,7 @@ def test_strict_time_parsing(spark):
         ("N/A", None),
         ("", None),
         ("20240305T10:11:12", None),
+        ("2024-03-05 10:11:12\n", None),
         ("2024-03-05 24:00:00", None),
         ("2024-3-5", None),
         (None, None),
@@ -65,7 +66,8 @@ def test_strict_time_parsing(spark):
 
 def test_strict_date_parsing(spark):
     cases = [("2024-03-05", dt.date(2024, 3, 5)), ("20240305", dt.date(2024, 3, 5)), ("03/05/2024", dt.date(2024, 3, 5)),
-             ("2024-02-30", None), ("2024-03-05 10:00", None), ("", None), ("2024-03", None)]
+             ("2024-02-30", None), ("2024-03-05 10:00", None), ("", None), ("2024-03", None),
+             ("2024-03-05\n", None), ("03/05/2024\n", None)]
     df = spark.createDataFrame([(c,) for c, _ in cases], "t string")
     assert [r[0] for r in df.select(parse_date("t")).collect()] == [e for _, e in cases]
 

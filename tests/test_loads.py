@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import bronze_frame
 from tillstar.plans import quality
 from tillstar.plans.loads import Interrupted, load_all, load_bronze, load_gold, load_log_report, load_silver, stored_layers
-from tillstar.sources.contracts import CORE_SOURCES, SILVER_ORDER
+from tillstar.sources.contracts import CORE_SOURCES, SILVER_ORDER, SUPPLY_SOURCES
 from tillstar.sources.raw import SourceSet
 from tillstar.sources.warehouse import LoadFailed, Warehouse
 
@@ -20,10 +20,11 @@ def counts(wh: Warehouse) -> dict:
 def test_clean_run_then_rerun_is_idempotent(spark, small_dir, scratch):
     wh = Warehouse(spark, scratch)
     src = SourceSet(spark, small_dir)
+    extra = [t for t in SUPPLY_SOURCES if src.exists(t)]
     result = load_bronze(src, wh).collect()
-    assert [r.table_name for r in result] == [f"bronze.ret_{t}" for t in CORE_SOURCES]
+    assert [r.table_name for r in result] == [f"bronze.ret_{t}" for t in [*CORE_SOURCES, *extra]]
     assert all(r.status == "SUCCESS" for r in result)
-    assert [r.table_name for r in load_silver(wh).collect()] == [f"silver.{t}" for t in SILVER_ORDER]
+    assert [r.table_name for r in load_silver(wh).collect()] == [f"silver.{t}" for t in [*SILVER_ORDER, *extra]]
     load_gold(wh)
     first = counts(wh)
     assert first[("bronze", "ret_pos_transactions")] == src.raw("pos_transactions").count()

@@ -6,14 +6,13 @@ import contextlib
 import io
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import bronze_frame, rows, same
 from tillstar.operators.aggregates import conditional_count, duplicate_keys, string_agg_by, sum_by
 from tillstar.operators.dedup import dedup_by_key
-from tillstar.operators.joins import broadcast_if_bounded, orphans
-from tillstar.operators.keys import surrogate_keys
+from tillstar.operators.joins import orphans
+from tillstar.operators.keys import list_keys, surrogate_keys
 from tillstar.operators.sets import add_default_member, union_distinct
 from tillstar.plans import gold, silver
 
@@ -26,21 +25,25 @@ def test_dedup_keeps_one_whole_row_regardless_of_order(spark):
     assert first == again == [(1, None), (2, "z")]
 
 
-def test_surrogate_keys_are_consecutive_and_follow_key_order(spark):
+def test_keys_follow_key_order_whatever_the_partitions(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k"), F.lit("x").alias("v"))
-    for bound in (None, 5000):
-        keyed = surrogate_keys(df, ["k"], "sk", buckets=16, bound_rows=bound)
-        got = keyed.select("sk", "k").collect()
-        assert sorted(r.sk for r in got) == list(range(1, 5001))
-        again = {r.k: r.sk for r in surrogate_keys(df.repartition(7), ["k"], "sk", buckets=16, bound_rows=bound).collect()}
-        assert {r.k: r.sk for r in got} == again
+    want = {k: i + 1 for i, k in enumerate(sorted(r.k for r in df.collect()))}
+    assert {r.k: r.sk for r in list_keys(df, ["k"], "sk").collect()} == want
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (4, 8):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            keyed = surrogate_keys(df.repartition(partitions + 3), ["k"], "sk")
+            assert {r.k: r.sk for r in keyed.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_surrogate_keys_fail_on_repeated_key(spark):
     df = spark.createDataFrame([(1,), (2,), (2,)], "k bigint")
-    for bound in (None, 3):
+    for number in (list_keys, surrogate_keys):
         with pytest.raises(Exception, match="repeated key"):
-            surrogate_keys(df, ["k"], "sk", buckets=4, fail_on_repeat="test", bound_rows=bound).collect()
+            number(df, ["k"], "sk", fail_on_repeat="test").collect()
 
 
 def test_collapse_repeats_keeps_exact_copies_once_and_fails_on_conflict(spark):
@@ -54,11 +57,11 @@ def test_collapse_repeats_keeps_exact_copies_once_and_fails_on_conflict(spark):
 
 def test_promotion_dimension_default_member_and_id_zero(spark):
     promos = silver.silver_promotions(bronze_frame(spark, "promotions", [(3, "A", None, None, None)]))
-    dim = gold.dim_promotion(promos, 1)
+    dim = gold.dim_promotion(promos)
     assert same(dim.select("Promotion_Key", "Promotion_ID", "Promo_Type"), [(1, 0, "No Promotion"), (2, 3, "A")])
     clash = silver.silver_promotions(bronze_frame(spark, "promotions", [(0, "Real zero", None, None, None)]))
     with pytest.raises(Exception, match="repeated key"):
-        gold.dim_promotion(clash, 1).collect()
+        gold.dim_promotion(clash).collect()
 
 
 def test_conditional_count_is_null_on_empty_input(spark):
@@ -84,22 +87,9 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_add_default_member_and_bounded_broadcast(spark):
+def test_add_default_member(spark):
     dim = spark.createDataFrame([(5, "x")], "id bigint, name string")
     assert same(add_default_member(dim, {"id": 0, "name": "none"}), [(0, "none"), (5, "x")])
-    big = spark.range(0, 100).withColumnRenamed("id", "id")
-    with_hint = big.join(broadcast_if_bounded(dim, 10), "id")
-    assert "BroadcastHashJoin" in _plan(with_hint)
-    assert broadcast_if_bounded(dim, None) is dim
-    assert broadcast_if_bounded(dim, 10**12) is dim
-
-
-def test_window_free_keys_match_row_number_oracle(spark):
-    df = spark.range(0, 997).select(((F.col("id") * 31) % 997).alias("k"))
-    keyed = surrogate_keys(df, ["k"], "sk", buckets=8)
-    oracle = df.withColumn("sk", F.row_number().over(Window.orderBy("k")))
-    # Different but valid numberings: both are 1..n bijections of the keys.
-    assert sorted(r.sk for r in keyed.collect()) == sorted(r.sk for r in oracle.collect())
 
 
 def test_sort_and_sample_rows(spark):

@@ -6,7 +6,15 @@ from decimal import Decimal
 
 from tests.helpers import bronze_frame, rows
 from tillstar.plans.silver import silver_pos_transactions
-from tillstar.streaming import dedup_receipts, ingest_lines, merge_store_sales_batch, read_fact
+from tillstar.streaming import (
+    daily_store_sales_stream,
+    dedup_receipts,
+    ingest_lines,
+    merge_store_sales_batch,
+    read_daily_store_sales,
+    read_dimension,
+    read_fact,
+)
 
 
 def test_line_ingest_exactly_once_across_restarts(spark, scratch):
@@ -52,3 +60,46 @@ def test_fact_merge_is_idempotent_and_waits_for_receipts(spark, small_dir, scrat
     assert merged.count() == full.count()
     assert merged.select(cols).exceptAll(full.select(cols)).count() == 0
     assert merged.select("Store_Sales_SK").distinct().count() == merged.count()
+
+
+def _small_chain(spark, folder: str, customers: list[int]) -> None:
+    """One store, till, employee and product, and the given customers."""
+    tables = {
+        "customers": [(c, "Ann", "Lee", "F", "Ulm", "Gold", "a@b.c") for c in customers],
+        "products": [(7, "S7", "Tea", 1, 1, "1 kg")], "brands": [(1, "Own")], "departments": [(1, "Food")],
+        "stores": [(1, "Main", "Ulm", "BW", "South", "2020-01-01")], "registers": [(1, 1, 1)],
+        "employees": [(1, "Bo Ek", "M", "Clerk", 1, "2020-01-01")], "promotions": [],
+    }
+    for table, data in tables.items():
+        bronze_frame(spark, table, data).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
+
+
+def test_resent_receipt_with_another_date_counts_once(spark, scratch):
+    _small_chain(spark, scratch + "/lists", [1])
+    bronze_frame(spark, "transaction_items", [
+        (1, "TX1", 7, None, 2, Decimal("3.00")), (2, "TX2", 7, None, 1, Decimal("5.00"))]).write.parquet(scratch + "/lines")
+    for batch in ([("TX1", 1, 1, 1, 1, "2024-01-02 10:00:00"), ("TX2", 1, 1, 1, 1, "2024-01-03 10:00:00")],
+                  [("tx1", 1, 1, 1, 1, "2024-01-01 10:00:00")]):
+        bronze_frame(spark, "pos_transactions", batch).write.mode("append").parquet(scratch + "/receipts")
+        daily_store_sales_stream(spark, scratch + "/receipts", scratch + "/lines", scratch + "/lists", scratch + "/work")
+        daily_store_sales_stream(spark, scratch + "/receipts", scratch + "/lines", scratch + "/lists", scratch + "/work")
+    got = sorted((r.receipts, r.lines, r.net_sales) for r in read_daily_store_sales(spark, scratch + "/work").collect())
+    assert got == [(1, 1, Decimal("5.00")), (1, 1, Decimal("6.00"))]
+
+
+def test_dimension_keys_survive_new_members(spark, scratch):
+    def merge(batch: int, customer: int) -> None:
+        merge_store_sales_batch(
+            spark, batch, bronze_frame(spark, "pos_transactions", [(f"TX{batch}", 1, 1, 1, customer, "2024-01-02 10:00:00")]),
+            bronze_frame(spark, "transaction_items", [(batch, f"TX{batch}", 7, None, 1, Decimal("3.00"))]),
+            scratch + "/lists", scratch + "/work")
+
+    _small_chain(spark, scratch + "/lists", [50, 60])
+    merge(0, 60)
+    _small_chain(spark, scratch + "/lists", [10, 50, 55, 60])
+    merge(1, 10)
+    merge(0, 60)
+    keys = {r.Customer_ID: r.Customer_Key for r in read_dimension(spark, scratch + "/work", "dim_customer").collect()}
+    assert keys == {50: 1, 60: 2, 10: 3, 55: 4}
+    assert sorted((r.Transaction_Number, r.Customer_Key) for r in read_fact(spark, scratch + "/work").collect()) == [
+        ("TX0", 2), ("TX1", 3)]

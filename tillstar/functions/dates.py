@@ -23,12 +23,12 @@ COMPACT_DATE = r"(\d{4})(\d{2})(\d{2})"
 US_DATE = r"(\d{2})/(\d{2})/(\d{4})"
 CLOCK = r"(\d{2}):(\d{2})(?::(\d{2}))?"
 
-_ISO_TIME_RE = rf"^{ISO_DATE}(?:[ T]{CLOCK})?$"
-_COMPACT_TIME_RE = rf"^{COMPACT_DATE}(?: {CLOCK})?$"
-_US_TIME_RE = rf"^{US_DATE}(?: {CLOCK})?$"
-_ISO_DATE_RE = rf"^{ISO_DATE}$"
-_COMPACT_DATE_RE = rf"^{COMPACT_DATE}$"
-_US_DATE_RE = rf"^{US_DATE}$"
+_ISO_TIME_RE = rf"^{ISO_DATE}(?:[ T]{CLOCK})?\z"
+_COMPACT_TIME_RE = rf"^{COMPACT_DATE}(?: {CLOCK})?\z"
+_US_TIME_RE = rf"^{US_DATE}(?: {CLOCK})?\z"
+_ISO_DATE_RE = rf"^{ISO_DATE}\z"
+_COMPACT_DATE_RE = rf"^{COMPACT_DATE}\z"
+_US_DATE_RE = rf"^{US_DATE}\z"
 
 # Names of the accepted shapes, used by the text profile.
 TIME_SHAPES = ("yyyy-MM-dd", "yyyy-MM-ddT", "yyyyMMdd", "MM/dd/yyyy")

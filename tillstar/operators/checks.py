@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.aggregates import conditional_count
-from tillstar.operators.sets import union_all
 from tillstar.sources.contracts import TableContract
 
 
@@ -62,16 +61,24 @@ def contract_violations(df: DataFrame, contract: TableContract, table_name: str)
     )
 
 
-def all_contract_violations(tables: dict[str, tuple[DataFrame, TableContract]]) -> DataFrame:
-    return union_all([contract_violations(df, c, name) for name, (df, c) in tables.items()])
-
-
 def conform(df: DataFrame, contract: TableContract) -> DataFrame:
     """Select the contract's columns in order, cast to their declared types
     (ANSI casts: a value the type cannot hold fails the query)."""
     return df.select(*[F.col(c.name).cast(c.type).alias(c.name) for c in contract.columns])
 
 
+def require_contract(df: DataFrame, contract: TableContract, table_name: str) -> DataFrame:
+    """``df`` as it is, failing the query on a row that breaks the contract.
+
+    The check is a filter, so it also holds for columns that the query does
+    not read."""
+    good = F.lit(True)
+    for (column, rule), broken in contract_rules(df, contract).items():
+        message = F.lit(f"{table_name}.{column} breaks its contract ({rule})")
+        good = F.when(broken, F.raise_error(message).cast("boolean")).otherwise(good)
+    return df.where(good)
+
+
 def enforce_contract(df: DataFrame, contract: TableContract, table_name: str) -> DataFrame:
     """Conform ``df`` to the contract and fail the query on a NULL in a
     required column or text over its limit. Each guard wraps its own column,

@@ -1,8 +1,7 @@
 """Join building blocks.
 
-Broadcast is used only behind a proven row bound (``broadcast_if_bounded``);
-otherwise the planner and adaptive execution pick the strategy from runtime
-sizes, and skewed keys are split by adaptive skew-join handling.
+The planner and adaptive execution choose each join's strategy from the sizes
+of its sides in bytes, and adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -12,20 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count we broadcast on a proven bound: at the widest reference
-# row (about 200 bytes) that is about 100 MB per executor. Reference lists
-# (stores, products, promotions, ...) stay far below it at any scale.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def broadcast_if_bounded(df: DataFrame, upper_bound_rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when ``upper_bound_rows`` (a proven upper bound
-    on its rows, such as the row count of the source it was cut from) is within
-    ``limit``; otherwise return it unchanged for a shuffled join."""
-    if upper_bound_rows is not None and upper_bound_rows <= limit:
-        return F.broadcast(df)
-    return df
-
 
 def lookup_with_default(
     df: DataFrame,
@@ -36,7 +21,7 @@ def lookup_with_default(
     """Left join to a lookup; a miss gets the default of each looked-up column.
 
     ``lookup`` must carry the join key(s) and the columns named in
-    ``defaults``; the caller decides whether it may be broadcast.
+    ``defaults``.
     """
     joined = df.join(lookup, on, "left")
     for col_name, default in defaults.items():
@@ -45,34 +30,8 @@ def lookup_with_default(
     return joined
 
 
-def attach_parent(child: DataFrame, parent: DataFrame, on: str | Column | Sequence[str]) -> DataFrame:
-    """Left join of two large tables; orphans keep NULL parent columns."""
-    return child.join(parent, on, "left")
-
-
-def header_line_join(lines: DataFrame, headers: DataFrame, on: str | Column | Sequence[str]) -> DataFrame:
-    """Inner join of lines to their headers; lines without a header vanish."""
-    return lines.join(headers, on, "inner")
-
-
 def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose key is NULL or matches no parent key."""
     pk = parent_key or child_key
     keys = parent.select(F.col(pk).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     return child.join(keys, child[child_key] == keys["_parent_key"], "left_anti")
-
-
-def resolve_dimension_keys(
-    df: DataFrame,
-    dims: Sequence[tuple[DataFrame, str, str, str]],
-) -> DataFrame:
-    """Swap business ids for surrogate keys with inner joins.
-
-    ``dims`` holds (dimension, business id column, key column, id column of
-    ``df``). One NULL or unknown id drops the row, as in a star load.
-    """
-    out = df
-    for dim, dim_id, key, fact_id in dims:
-        lookup = dim.select(F.col(dim_id).alias(f"_{key}_id"), F.col(key))
-        out = out.join(lookup, out[fact_id] == lookup[f"_{key}_id"], "inner").drop(f"_{key}_id")
-    return out

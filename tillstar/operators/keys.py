@@ -1,88 +1,63 @@
 """Consecutive surrogate keys 1..n.
 
-Large tables are numbered in hash buckets (no single-partition window over
-data that grows); tables with a proven small bound use one ordered window.
+Keys follow the order of the business key, so the same data gets the same keys
+whatever the table's size, its partitions or the session's settings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.session import cut_lineage
 
-# Largest proven row bound numbered by a single ordered window.
-SMALL_TABLE_ROWS = 1_000_000
+_POSITION_BITS = 33
 
 
-def _repeat_guard(rn: Column, w: Window, order_by: Sequence[str], what: str | None) -> Column:
-    if what is None:
-        return rn
-    same = F.lit(True)
-    for c in order_by:
-        same = same & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
-    return F.when(same, F.raise_error(F.lit(f"{what}: repeated key"))).otherwise(rn)
-
-
-def _number_small(df: DataFrame, order_by: Sequence[str], name: str, key_type: str,
-                  fail_on_repeat: str | None) -> DataFrame:
-    w = Window.orderBy(*[F.col(c) for c in order_by])
-    rn = _repeat_guard(F.row_number().over(w), w, order_by, fail_on_repeat)
-    return df.select(rn.cast(key_type).alias(name), *df.columns)
-
-
-def default_buckets(df: DataFrame) -> int:
-    """Number of key buckets: the session's shuffle parallelism."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def surrogate_keys(
-    df: DataFrame,
-    order_by: Sequence[str],
-    name: str,
-    key_type: str = "int",
-    buckets: int | None = None,
-    fail_on_repeat: str | None = None,
-    bound_rows: int | None = None,
-) -> DataFrame:
-    """Add ``name`` holding the keys 1..n, each once.
-
-    ``order_by`` must identify a row (a business key or a fact grain); keys are
-    then repeatable for the same data. Rows are spread over hash buckets of
-    that key, each bucket numbers its rows in key order, and a row's key is
-    its number plus the row total of the buckets before it. Only the bucket
-    totals (one row per bucket) are ranked globally, so no task ever holds
-    more than one bucket, and the totals are a proven-small broadcast.
-
-    With ``fail_on_repeat`` set, a repeated ``order_by`` value fails the query
-    with that text: equal values sit next to each other in one bucket, so
-    the check shares the numbering window and costs no extra shuffle.
-
-    ``bound_rows`` is a proven upper bound on the rows (for reference lists,
-    the raw list's row count). Within ``SMALL_TABLE_ROWS`` one ordered window
-    numbers the rows directly: one small partition, one pass.
-    """
-    order = [F.col(c) for c in order_by]
-    if bound_rows is not None and bound_rows <= SMALL_TABLE_ROWS:
-        return _number_small(df, order_by, name, key_type, fail_on_repeat)
-    n = buckets or default_buckets(df)
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(n))).withColumn(
-        "_rn", F.row_number().over(w)
-    )
+def list_keys(df: DataFrame, order_by: Sequence[str], name: str, key_type: str = "int",
+              fail_on_repeat: str | None = None) -> DataFrame:
+    """Number a reference list, which does not grow with the business, in one
+    ordered window. ``fail_on_repeat`` fails the query with that text when two
+    rows share ``order_by``."""
+    w = Window.orderBy(*order_by)
+    key = F.row_number().over(w)
     if fail_on_repeat is not None:
-        numbered = numbered.withColumn("_rn", _repeat_guard(F.col("_rn"), w, order_by, fail_on_repeat))
-    totals = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = totals.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    # offsets holds at most `n` rows: one per bucket.
-    keyed = numbered.join(F.broadcast(offsets), "_bucket")
-    return keyed.withColumn(name, (F.col("_offset") + F.col("_rn")).cast(key_type)).select(
-        name, *df.columns
-    )
+        same = F.lit(True)
+        for c in order_by:
+            same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
+        key = F.when(same, F.raise_error(F.lit(f"{fail_on_repeat}: repeated key"))).otherwise(key)
+    return df.select(key.cast(key_type).alias(name), *df.columns)
+
+
+def surrogate_keys(df: DataFrame, order_by: Sequence[str], name: str, key_type: str = "int",
+                   fail_on_repeat: str | None = None) -> DataFrame:
+    """Number a table of any size like ``list_keys``.
+
+    Rows are range-partitioned and sorted by ``order_by``, stored once, and
+    numbered by partition and position. Equal keys share a partition, where a
+    repeat is counted together with the rows."""
+    ranged = cut_lineage(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by))
+    return number_rows(ranged, name, key_type, order_by if fail_on_repeat else None, fail_on_repeat)
+
+
+def number_rows(df: DataFrame, name: str, key_type: str = "bigint", unique: Sequence[str] | None = None,
+                what: str | None = None) -> DataFrame:
+    """Number the rows of a stored table (see ``cut_lineage``) as they lie.
+
+    Only the row totals of the partitions are brought together, one row each."""
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    part = F.shiftright("_place", _POSITION_BITS)
+    found = [F.count(F.lit(1)).alias("_n")]
+    if unique:
+        found.append(F.count_distinct(F.struct(*unique)).alias("_distinct"))
+    totals = placed.groupBy(part.alias("_part")).agg(*found)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_n").over(before), F.lit(0))
+    if unique:
+        offset = F.when(F.col("_n") != F.col("_distinct"), F.raise_error(F.lit(f"{what}: repeated key"))).otherwise(offset)
+    totals = totals.select("_part", offset.alias("_offset"))
+    position = F.col("_place").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)) + 1
+    return (placed.withColumn("_part", part).join(F.broadcast(totals), "_part")
+            .select((F.col("_offset") + position).cast(key_type).alias(name), *df.columns))

@@ -1,22 +1,21 @@
 """Gold star schemas: dimensions with surrogate keys and the two sales facts.
 
-Dimension keys are consecutive ints 1..n numbered in business-key order
-within hash buckets (no single-partition window) and therefore repeatable:
-the fact and a report built in another query from the same silver data see
-the same keys. A repeated business key fails the dimension; the check rides
-on the numbering window.
+Dimension keys are consecutive ints 1..n in business-key order and therefore
+repeatable: the fact and a report built in another query from the same silver
+data see the same keys. A repeated business key fails the dimension.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import calendar_columns, date_key, id_match_key
-from tillstar.operators.keys import surrogate_keys
+from tillstar.operators.keys import list_keys, number_rows, surrogate_keys
 from tillstar.operators.sets import add_default_member, union_distinct
+from tillstar.session import cut_lineage
 
 # The dimension member that stands for "no promotion" on a sales line.
 NO_PROMOTION = {
@@ -30,11 +29,10 @@ NO_PROMOTION = {
 
 
 def keyed_dimension(silver: DataFrame, business_key: str, key_name: str, rename: dict[str, str] | None = None,
-                    bound_rows: int | None = None) -> DataFrame:
-    """Silver columns plus a surrogate key column in front. ``bound_rows`` is
-    a proven bound on the rows (the raw list's size) when there is one."""
-    keyed = surrogate_keys(silver, [business_key], key_name, fail_on_repeat=f"{key_name} of {business_key}",
-                           bound_rows=bound_rows)
+                    number: Callable = list_keys) -> DataFrame:
+    """Silver columns plus a surrogate key column in front. ``number`` is
+    ``surrogate_keys`` for tables that grow with the business."""
+    keyed = number(silver, [business_key], key_name, fail_on_repeat=f"{key_name} of {business_key}")
     for old, new in (rename or {}).items():
         keyed = keyed.withColumnRenamed(old, new)
     return keyed
@@ -49,35 +47,34 @@ def dim_date(pos: DataFrame, orders: DataFrame) -> DataFrame:
     return dates.select(*calendar_columns("d"))
 
 
-def dim_customer(customers: DataFrame, bound_rows: int | None = None) -> DataFrame:
-    return keyed_dimension(customers, "Customer_ID", "Customer_Key", bound_rows=bound_rows)
+def dim_customer(customers: DataFrame) -> DataFrame:
+    return keyed_dimension(customers, "Customer_ID", "Customer_Key", number=surrogate_keys)
 
 
-def dim_product(products: DataFrame, bound_rows: int | None = None) -> DataFrame:
-    return keyed_dimension(products, "Product_ID", "Product_Key", bound_rows=bound_rows)
+def dim_product(products: DataFrame) -> DataFrame:
+    return keyed_dimension(products, "Product_ID", "Product_Key")
 
 
-def dim_store(stores: DataFrame, bound_rows: int | None = None) -> DataFrame:
-    return keyed_dimension(stores, "Store_ID", "Store_Key", bound_rows=bound_rows)
+def dim_store(stores: DataFrame) -> DataFrame:
+    return keyed_dimension(stores, "Store_ID", "Store_Key")
 
 
-def dim_register(registers: DataFrame, bound_rows: int | None = None) -> DataFrame:
-    return keyed_dimension(registers, "Register_ID", "Register_Key", bound_rows=bound_rows)
+def dim_register(registers: DataFrame) -> DataFrame:
+    return keyed_dimension(registers, "Register_ID", "Register_Key")
 
 
-def dim_employee(employees: DataFrame, bound_rows: int | None = None) -> DataFrame:
-    return keyed_dimension(employees, "Employee_ID", "Employee_Key", {"Name": "Employee_Name"}, bound_rows)
+def dim_employee(employees: DataFrame) -> DataFrame:
+    return keyed_dimension(employees, "Employee_ID", "Employee_Key", {"Name": "Employee_Name"})
 
 
-def dim_warehouse(warehouses: DataFrame, bound_rows: int | None = None) -> DataFrame:
-    return keyed_dimension(warehouses, "Warehouse_ID", "Warehouse_Key", bound_rows=bound_rows)
+def dim_warehouse(warehouses: DataFrame) -> DataFrame:
+    return keyed_dimension(warehouses, "Warehouse_ID", "Warehouse_Key")
 
 
-def dim_promotion(promotions: DataFrame, bound_rows: int | None = None) -> DataFrame:
+def dim_promotion(promotions: DataFrame) -> DataFrame:
     """The 'No Promotion' member (id 0) first, then the silver promotions. A
     source promotion with id 0 repeats the business key and fails."""
-    return keyed_dimension(add_default_member(promotions, NO_PROMOTION), "Promotion_ID", "Promotion_Key",
-                           bound_rows=None if bound_rows is None else bound_rows + 1)
+    return keyed_dimension(add_default_member(promotions, NO_PROMOTION), "Promotion_ID", "Promotion_Key")
 
 
 def _key_lookup(dim: DataFrame, business_key: str, key: str, as_name: str) -> DataFrame:
@@ -140,7 +137,6 @@ def resolved_store_lines(
     Receipt-level members are checked on receipts (fewer rows than lines)
     with semi joins, then lines join their receipt on the id ignoring case.
     A NULL or unknown id drops the line, as the star's inner joins do.
-    Frames arrive marked for broadcast where their size is bounded.
     """
     receipts = pos.select(
         id_match_key("Transaction_ID").alias("_rk"), "Transaction_Date",
@@ -172,14 +168,11 @@ def fact_store_sales(
     register: DataFrame,
     employee: DataFrame,
     promotion: DataFrame,
-    cut_lineage=None,
 ) -> DataFrame:
     """Swap business ids for the dimensions' keys and number the rows.
 
     ``lines`` are resolved store lines, so every id has its member and the
-    inner joins drop nothing. ``cut_lineage`` (for example a reliable
-    checkpoint) materialises the rows once before numbering, which reads
-    them twice (bucket totals, then keys)."""
+    inner joins drop nothing. The rows are stored once and numbered as they lie."""
     out = lines
     for dim, col, key in ((customer, "Customer_ID", "Customer_Key"), (product, "Product_ID", "Product_Key"),
                           (store, "Store_ID", "Store_Key"), (register, "Register_ID", "Register_Key"),
@@ -188,12 +181,8 @@ def fact_store_sales(
     keyed = out.select(
         date_key("Transaction_Date").alias("Date_Key"),
         *STORE_FACT_COLUMNS[1:],
-        F.upper(F.col("Transaction_Number")).alias("_tn"),
     )
-    if cut_lineage is not None:
-        keyed = cut_lineage(keyed)
-    numbered = surrogate_keys(keyed, ["_tn", "Transaction_Line_No"], "Store_Sales_SK", key_type="bigint")
-    return numbered.select("Store_Sales_SK", *STORE_FACT_COLUMNS)
+    return number_rows(cut_lineage(keyed), "Store_Sales_SK").select("Store_Sales_SK", *STORE_FACT_COLUMNS)
 
 
 ONLINE_FACT_COLUMNS = (
@@ -237,5 +226,4 @@ def online_sales_rows(
 def fact_online_sales(rows: DataFrame) -> DataFrame:
     grain = [F.col("Order_Number"), F.col("Order_Item_Number")]
     collapsed = collapse_repeats(rows, grain, "fact_online_sales")
-    keyed = surrogate_keys(collapsed, ["Order_Number", "Order_Item_Number"], "Online_Sales_SK", key_type="bigint")
-    return keyed.select("Online_Sales_SK", *ONLINE_FACT_COLUMNS)
+    return number_rows(cut_lineage(collapsed), "Online_Sales_SK").select("Online_Sales_SK", *ONLINE_FACT_COLUMNS)

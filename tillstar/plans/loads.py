@@ -18,11 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import broadcast_if_bounded
 from tillstar.operators.ordering import sort_rows
 from tillstar.plans import gold, silver
 from tillstar.plans.silver import DEFAULT_AS_OF
-from tillstar.session import cut_lineage
 from tillstar.sources.contracts import (
     BRONZE,
     CORE_SOURCES,
@@ -66,7 +64,7 @@ def _write(wh: Warehouse, layer: str, table: str, run_id: str, build: Callable[[
     try:
         rows, breaches = wh.write_version(build(), layer, table, run_id, contract)
     except Exception as exc:
-        return _Attempt(table, start, _now(), error=str(exc).strip()[:4000])
+        return _Attempt(table, start, _now(), error=str(exc).strip())
     if breaches:
         detail = ", ".join(f"{k}: {v} rows" for k, v in sorted(breaches.items()))
         return _Attempt(table, start, _now(), error=f"contract broken ({detail})")
@@ -148,9 +146,6 @@ def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, tables=None,
     run_id = new_run_id()
     written: dict[str, DataFrame] = {}
 
-    def fresh(name: str) -> DataFrame:
-        return broadcast_if_bounded(written[name], src.row_bound(name))
-
     builders: dict[str, Callable[[], DataFrame]] = {
         "brands": lambda: silver.silver_brands(src.raw("brands")),
         "departments": lambda: silver.silver_departments(src.raw("departments")),
@@ -158,12 +153,12 @@ def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, tables=None,
         "employees": lambda: silver.silver_employees(src.raw("employees"), as_of),
         "stores": lambda: silver.silver_stores(src.raw("stores")),
         "registers": lambda: silver.silver_registers(src.raw("registers")),
-        "products": lambda: silver.silver_products(src.raw("products"), fresh("brands"), fresh("departments")),
+        "products": lambda: silver.silver_products(src.raw("products"), written["brands"], written["departments"]),
         "promotions": lambda: silver.silver_promotions(src.raw("promotions")),
         "pos_transactions": lambda: silver.silver_pos_transactions(src.raw("pos_transactions")),
-        "transaction_items": lambda: silver.silver_transaction_items(src.raw("transaction_items"), fresh("promotions")),
+        "transaction_items": lambda: silver.silver_transaction_items(src.raw("transaction_items"), written["promotions"]),
         "online_orders": lambda: silver.silver_online_orders(src.raw("online_orders")),
-        "online_order_items": lambda: silver.silver_online_order_items(src.raw("online_order_items"), fresh("promotions")),
+        "online_order_items": lambda: silver.silver_online_order_items(src.raw("online_order_items"), written["promotions"]),
         "warehouses": lambda: silver.silver_warehouses(src.raw("warehouses")),
         "payments": lambda: silver.silver_payments(src.raw("payments")),
         "inventory": lambda: silver.silver_inventory(src.raw("inventory")),
@@ -193,8 +188,7 @@ def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, tables=None,
     return _result(wh, entries)
 
 
-def build_store_star(silver_tables: dict[str, DataFrame], bounded: Callable[[DataFrame, str], DataFrame],
-                     bounds: dict[str, int]):
+def build_store_star(silver_tables: dict[str, DataFrame]):
     """Gold dimension builders and the fact builder over silver tables.
 
     Returns (dimension builders in publish order, fact builder taking the
@@ -203,29 +197,22 @@ def build_store_star(silver_tables: dict[str, DataFrame], bounded: Callable[[Dat
     dims = {
         "dim_date": lambda: gold.dim_date(s["pos_transactions"], s["online_orders"]),
         "dim_customer": lambda: gold.dim_customer(s["customers"]),
-        "dim_product": lambda: gold.dim_product(s["products"], bounds.get("products")),
-        "dim_promotion": lambda: gold.dim_promotion(s["promotions"], bounds.get("promotions")),
-        "dim_store": lambda: gold.dim_store(s["stores"], bounds.get("stores")),
-        "dim_register": lambda: gold.dim_register(s["registers"], bounds.get("registers")),
-        "dim_employee": lambda: gold.dim_employee(s["employees"], bounds.get("employees")),
+        "dim_product": lambda: gold.dim_product(s["products"]),
+        "dim_promotion": lambda: gold.dim_promotion(s["promotions"]),
+        "dim_store": lambda: gold.dim_store(s["stores"]),
+        "dim_register": lambda: gold.dim_register(s["registers"]),
+        "dim_employee": lambda: gold.dim_employee(s["employees"]),
     }
 
     def fact(d: dict[str, DataFrame]) -> DataFrame:
-        def ids(dim: str, col: str, source: str | None) -> DataFrame:
-            frame = d[dim].select(col)
-            return bounded(frame, source) if source else frame
-
         lines = gold.resolved_store_lines(
-            s["transaction_items"], s["pos_transactions"], ids("dim_customer", "Customer_ID", None),
-            ids("dim_product", "Product_ID", "products"), ids("dim_store", "Store_ID", "stores"),
-            ids("dim_register", "Register_ID", "registers"), ids("dim_employee", "Employee_ID", "employees"),
-            ids("dim_promotion", "Promotion_ID", "promotions"),
-        )
-        return gold.fact_store_sales(
-            lines, d["dim_customer"], bounded(d["dim_product"], "products"), bounded(d["dim_store"], "stores"),
-            bounded(d["dim_register"], "registers"), bounded(d["dim_employee"], "employees"),
-            bounded(d["dim_promotion"], "promotions"), cut_lineage=cut_lineage,
+            s["transaction_items"], s["pos_transactions"], d["dim_customer"].select("Customer_ID"),
+            d["dim_product"].select("Product_ID"), d["dim_store"].select("Store_ID"),
+            d["dim_register"].select("Register_ID"), d["dim_employee"].select("Employee_ID"),
+            d["dim_promotion"].select("Promotion_ID"),
         )
+        return gold.fact_store_sales(lines, *(d[f"dim_{x}"] for x in (
+            "customer", "product", "store", "register", "employee", "promotion")))
 
     return dims, fact
 
@@ -263,12 +250,7 @@ def load_gold(wh: Warehouse, stop_before: str | None = None, parallel: int = LOA
     spark = wh.spark
     runs = wh.current_runs("silver")
     s = {t: wh.read("silver", t, runs) for t in CORE_SOURCES}
-    bounds = {t: s[t].count() for t in ("products", "stores", "registers", "employees", "promotions")}
-
-    def bounded(df: DataFrame, source: str) -> DataFrame:
-        return broadcast_if_bounded(df, bounds[source] + 1)
-
-    dims, fact = build_store_star(s, bounded, bounds)
+    dims, fact = build_store_star(s)
     run_id = new_run_id()
     order = [t for t, _ in GOLD_STORE_STAR]
     if stop_before in order:

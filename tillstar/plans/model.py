@@ -2,41 +2,42 @@
 
 ``RetailModel`` builds every table lazily from a :class:`SourceSet` and keeps
 each DataFrame once, so a report that needs the fact and two dimensions
-shares one plan for them. Reference lists (stores, registers, staff,
-products, brands, departments, promotions, warehouses) are broadcast only
-behind a proven bound: the row count of the raw list they are cut from.
-Customers grow with the business and are never forced into a broadcast;
-adaptive execution picks the join from runtime sizes and splits a hot key.
+shares one plan for them. Spark chooses every join's strategy from the sizes
+of its sides and splits hot keys at run time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import broadcast_if_bounded
+from tillstar.operators.checks import require_contract
 from tillstar.plans import gold, silver
 from tillstar.plans.silver import DEFAULT_AS_OF
-from tillstar.session import cut_lineage
+from tillstar.sources.contracts import SILVER
 from tillstar.sources.raw import SourceSet
 
 
-# Reference lists: their raw row count bounds anything cut from them.
-BOUNDED_LISTS = ("brands", "departments", "products", "promotions", "stores", "registers", "employees",
-                 "warehouses", "suppliers", "delivery_providers")
+def _silver_table(build: Callable[[RetailModel], DataFrame]) -> cached_property:
+    """A silver table of the model, built once and held to its contract."""
+    name = build.__name__
 
-# Dimension -> the reference list it is built from.
-DIMENSION_SOURCES = {
-    "dim_product": "products", "dim_promotion": "promotions", "dim_store": "stores",
-    "dim_register": "registers", "dim_employee": "employees", "dim_warehouse": "warehouses",
-}
+    def checked(self: RetailModel) -> DataFrame:
+        table = build(self)
+        return require_contract(table, SILVER[name], f"silver.{name}") if self.checked else table
+
+    return cached_property(checked)
 
 
 class RetailModel:
-    def __init__(self, sources: SourceSet, as_of: dt.date = DEFAULT_AS_OF):
+    """``checked`` off gives silver tables as cleaned, whatever their contract says."""
+
+    def __init__(self, sources: SourceSet, as_of: dt.date = DEFAULT_AS_OF, checked: bool = True):
+        self.checked = checked
         self.sources = sources
         self.spark: SparkSession = sources.spark
         self.as_of = as_of
@@ -48,92 +49,88 @@ class RetailModel:
     def raw(self, name: str) -> DataFrame:
         return self.sources.raw(name)
 
-    def bounded(self, df: DataFrame, source: str) -> DataFrame:
-        """``df`` marked for broadcast when the raw ``source`` bounds its size."""
-        return broadcast_if_bounded(df, self.sources.row_bound(source))
-
     # ---- silver -------------------------------------------------------
-    @cached_property
+    @_silver_table
     def brands(self) -> DataFrame:
         return silver.silver_brands(self.raw("brands"))
 
-    @cached_property
+    @_silver_table
     def departments(self) -> DataFrame:
         return silver.silver_departments(self.raw("departments"))
 
-    @cached_property
+    @_silver_table
     def customers(self) -> DataFrame:
         return silver.silver_customers(self.raw("customers"))
 
-    @cached_property
+    @_silver_table
     def employees(self) -> DataFrame:
         return silver.silver_employees(self.raw("employees"), self.as_of)
 
-    @cached_property
+    @_silver_table
     def stores(self) -> DataFrame:
         return silver.silver_stores(self.raw("stores"))
 
-    @cached_property
+    @_silver_table
     def registers(self) -> DataFrame:
         return silver.silver_registers(self.raw("registers"))
 
-    @cached_property
+    @_silver_table
     def products(self) -> DataFrame:
         return silver.silver_products(
             self.raw("products"),
-            self.bounded(self.brands, "brands"),
-            self.bounded(self.departments, "departments"),
+            self.brands,
+            self.departments,
         )
 
-    @cached_property
+    @_silver_table
     def promotions(self) -> DataFrame:
         return silver.silver_promotions(self.raw("promotions"))
 
-    @cached_property
+    @_silver_table
     def pos_transactions(self) -> DataFrame:
         return silver.silver_pos_transactions(self.raw("pos_transactions"))
 
-    @cached_property
+    @_silver_table
     def transaction_items(self) -> DataFrame:
         return silver.silver_transaction_items(
-            self.raw("transaction_items"), self.bounded(self.promotions, "promotions")
+            self.raw("transaction_items"), self.promotions
         )
 
-    @cached_property
+    @_silver_table
     def online_orders(self) -> DataFrame:
         return silver.silver_online_orders(self.raw("online_orders"))
 
-    @cached_property
+    @_silver_table
     def online_order_items(self) -> DataFrame:
         return silver.silver_online_order_items(
-            self.raw("online_order_items"), self.bounded(self.promotions, "promotions")
+            self.raw("online_order_items"), self.promotions
         )
 
-    @cached_property
+    @_silver_table
     def warehouses(self) -> DataFrame:
         return silver.silver_warehouses(self.raw("warehouses"))
 
-    @cached_property
+    @_silver_table
     def suppliers(self) -> DataFrame:
         return silver.silver_suppliers(self.raw("suppliers"))
 
-    @cached_property
+    @_silver_table
     def delivery_providers(self) -> DataFrame:
         return silver.silver_delivery_providers(self.raw("delivery_providers"))
 
-    @cached_property
+    @_silver_table
     def product_suppliers(self) -> DataFrame:
         return silver.silver_product_suppliers(self.raw("product_suppliers"))
 
-    @cached_property
+    @_silver_table
     def inventory(self) -> DataFrame:
         return silver.silver_inventory(self.raw("inventory"))
 
-    @cached_property
+    @_silver_table
     def deliveries(self) -> DataFrame:
         return silver.silver_deliveries(self.raw("deliveries"), self.online_orders)
 
-    @cached_property
+    @_silver_table
     def payments(self) -> DataFrame:
         return silver.silver_payments(self.raw("payments"))
 
@@ -151,42 +148,38 @@ class RetailModel:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return gold.dim_product(self.products, self.sources.row_bound("products"))
+        return gold.dim_product(self.products)
 
     @cached_property
     def dim_promotion(self) -> DataFrame:
-        return gold.dim_promotion(self.promotions, self.sources.row_bound("promotions"))
+        return gold.dim_promotion(self.promotions)
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        return gold.dim_store(self.stores, self.sources.row_bound("stores"))
+        return gold.dim_store(self.stores)
 
     @cached_property
     def dim_register(self) -> DataFrame:
-        return gold.dim_register(self.registers, self.sources.row_bound("registers"))
+        return gold.dim_register(self.registers)
 
     @cached_property
     def dim_employee(self) -> DataFrame:
-        return gold.dim_employee(self.employees, self.sources.row_bound("employees"))
+        return gold.dim_employee(self.employees)
 
     @cached_property
     def dim_warehouse(self) -> DataFrame:
-        return gold.dim_warehouse(self.warehouses, self.sources.row_bound("warehouses"))
-
-    def bounded_dim(self, name: str) -> DataFrame:
-        """A reference-list dimension marked for broadcast by its source bound."""
-        return self.bounded(getattr(self, name), DIMENSION_SOURCES[name])
+        return gold.dim_warehouse(self.warehouses)
 
     def member_ids(self, table: str, col: str) -> DataFrame:
         """Ids that have a member in the table's dimension, for semi joins.
 
         Dedup keeps every non-NULL key, so the members are exactly the
         non-NULL raw ids; a semi join ignores repeats, so no dedup shuffle is
-        needed. Broadcast when the raw list bounds them; reads one column."""
+        needed. Reads one column."""
         ids = self.raw(table).select(col).where(F.col(col).isNotNull())
         if table == "promotions":
             ids = ids.unionByName(self.spark.range(1).select(F.lit(0).cast("bigint").alias(col)))
-        return self.bounded(ids, table) if table in BOUNDED_LISTS else ids
+        return ids
 
     def _store_lines(self, checked: bool) -> DataFrame:
         return gold.resolved_store_lines(
@@ -205,12 +198,11 @@ class RetailModel:
         return gold.fact_store_sales(
             lines,
             self.dim_customer,
-            self.bounded_dim("dim_product"),
-            self.bounded_dim("dim_store"),
-            self.bounded_dim("dim_register"),
-            self.bounded_dim("dim_employee"),
-            self.bounded_dim("dim_promotion"),
-            cut_lineage=cut_lineage,
+            self.dim_product,
+            self.dim_store,
+            self.dim_register,
+            self.dim_employee,
+            self.dim_promotion,
         )
 
     @cached_property
@@ -234,9 +226,9 @@ class RetailModel:
             self.online_order_items,
             self.online_orders,
             self.dim_customer,
-            self.bounded_dim("dim_product"),
-            self.bounded_dim("dim_warehouse"),
-            self.bounded_dim("dim_promotion"),
+            self.dim_product,
+            self.dim_warehouse,
+            self.dim_promotion,
         )
         return gold.fact_online_sales(rows)
 

@@ -19,7 +19,6 @@ from tillstar.functions import id_match_key, receipt_key, render_value, time_sha
 from tillstar.functions.dates import parse_date, parse_timestamp
 from tillstar.operators.aggregates import conditional_count
 from tillstar.operators.checks import contract_violations as _table_violations
-from tillstar.operators.joins import broadcast_if_bounded
 from tillstar.operators.ordering import sample_rows
 from tillstar.operators.sets import union_all
 from tillstar.plans.star_sql import STAR_CTES, parse_date_sql, parse_time_sql
@@ -417,8 +416,11 @@ def conflicting_repeats(raw: Mapping[str, DataFrame], tables=REPEAT_KEYS) -> Dat
     return union_all(parts)
 
 
-def unknown_references(silver_tables: Mapping[str, DataFrame], bounded: Mapping[str, int] | None = None) -> DataFrame:
-    """Child rows with a NULL reference or one pointing at no parent id."""
+def unknown_references(silver_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Child rows with a NULL reference or one pointing at no parent id.
+
+    Rows are counted per reference before the join, so a frequent or missing
+    reference is one row there."""
     rels = (
         ("products", "Brand_ID", "brands", "Brand_ID"),
         ("products", "Department_ID", "departments", "Department_ID"),
@@ -435,20 +437,19 @@ def unknown_references(silver_tables: Mapping[str, DataFrame], bounded: Mapping[
         ("online_order_items", "Product_ID", "products", "Product_ID"),
         ("online_order_items", "Promotion_ID", "promotions", "Promotion_ID"),
     )
-    bounded = bounded or {}
     parts = []
     for child, ref, parent, pk in rels:
         ids = silver_tables[parent].select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull())
         if parent == "promotions":
             ids = ids.unionByName(ids.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("_pk")))
         ids = ids.distinct().withColumn("_present", F.lit(True))
-        ids = broadcast_if_bounded(ids, bounded.get(parent))
-        c = silver_tables[child].select(F.col(ref).alias("_ref"))
+        c = silver_tables[child].groupBy(F.col(ref).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
         j = c.join(ids, c["_ref"] == ids["_pk"], "left")
         parts.append(j.agg(
-            F.count(F.lit(1)).alias("child_rows"),
-            F.count(F.when(F.col("_ref").isNull(), 1)).alias("null_refs"),
-            F.count(F.when(F.col("_ref").isNotNull() & F.col("_present").isNull(), 1)).alias("orphans"),
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("child_rows"),
+            F.coalesce(F.sum(F.when(F.col("_ref").isNull(), F.col("_n"))), F.lit(0)).alias("null_refs"),
+            F.coalesce(F.sum(F.when(F.col("_ref").isNotNull() & F.col("_present").isNull(), F.col("_n"))),
+                       F.lit(0)).alias("orphans"),
         ).select(F.lit(f"{child}.{ref} -> {parent}").alias("relationship_name"), "child_rows", "null_refs", "orphans"))
     return union_all(parts)
 
@@ -540,9 +541,14 @@ FROM {t}"""
 DROPPED_LINE_REASONS_SQL = STAR_CTES + """
 , raw AS (SELECT Line_ID, trim(Transaction_ID, ' ') AS Transaction_ID, Product_ID,
                  coalesce(Promotion_ID, 0) AS Promotion_ID, Quantity, Unit_Price FROM transaction_items),
+found AS (SELECT *, Customer_ID IN (SELECT Customer_ID FROM s_customers)
+                    AND Store_ID IN (SELECT Store_ID FROM s_stores)
+                    AND Register_ID IN (SELECT Register_ID FROM s_registers)
+                    AND Employee_ID IN (SELECT Employee_ID FROM s_employees) AS whole FROM s_pos_transactions),
 rec AS (SELECT upper(Transaction_ID) AS rk,
-               min({'c': Customer_ID, 's': Store_ID, 'g': Register_ID, 'e': Employee_ID}) AS r
-        FROM s_pos_transactions GROUP BY 1),
+               min({'m': CASE WHEN whole THEN 0 ELSE 1 END,
+                    'c': Customer_ID, 's': Store_ID, 'g': Register_ID, 'e': Employee_ID}) AS r
+        FROM found GROUP BY 1),
 j AS (SELECT raw.*, rec.rk IS NOT NULL AS has_r, rec.r.c AS c, rec.r.s AS s, rec.r.g AS g, rec.r.e AS e
       FROM raw LEFT JOIN rec ON upper(raw.Transaction_ID) = rec.rk),
 cls AS (SELECT *, CASE

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.checks import enforce_contract
-from tillstar.plans import quality, rejects, reports
+from tillstar.plans import quality, rejects, reports, supply
 from tillstar.plans.loads import Interrupted, load_all, load_bronze, load_gold, load_log_report, load_silver, stored_layers
 from tillstar.plans.model import RetailModel
 from tillstar.session import storage_root
@@ -51,6 +51,10 @@ silver_pos_transactions = _silver("pos_transactions")
 silver_transaction_items = _silver("transaction_items")
 silver_online_orders = _silver("online_orders")
 silver_online_order_items = _silver("online_order_items")
+silver_payments = _silver("payments")
+silver_inventory = _silver("inventory")
+silver_product_suppliers = _silver("product_suppliers")
+silver_deliveries = _silver("deliveries")
 
 
 def _gold(name: str):
@@ -79,6 +83,10 @@ def _report(fn):
     return run
 
 
+delivery_sla_by_provider = _report(supply.delivery_sla_by_provider)
+inventory_reorder_list = _report(supply.inventory_reorder_list)
+payment_reconciliation = _report(supply.payment_reconciliation)
+supplier_cost_coverage = _report(supply.supplier_cost_coverage)
 net_store_sales_by_month_department = _report(reports.net_store_sales_by_month_department)
 daily_store_sales = _report(reports.daily_store_sales)
 employee_sales = _report(reports.employee_sales)
@@ -159,7 +167,7 @@ def table_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def contract_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    m = model(spark, sf_dir)
+    m = RetailModel(SourceSet(spark, sf_dir), checked=False)
     return quality.contract_violations({t: m.silver_table(t) for t in CORE_SOURCES})
 
 
@@ -180,9 +188,7 @@ def conflicting_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unknown_references(spark: SparkSession, sf_dir: str) -> DataFrame:
     m = model(spark, sf_dir)
-    bounded = {t: m.sources.row_bound(t) for t in ("brands", "departments", "stores", "registers", "employees",
-                                                   "products", "promotions")}
-    return quality.unknown_references({t: m.silver_table(t) for t in CORE_SOURCES}, bounded)
+    return quality.unknown_references({t: m.silver_table(t) for t in CORE_SOURCES})
 
 
 def silver_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:

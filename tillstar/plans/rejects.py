@@ -106,13 +106,21 @@ def dropped_line_reasons(m) -> DataFrame:
     walk_in, unknown_customer/product/store/register/employee/promotion,
     repeat (an exact copy of a line already counted), kept."""
     raw = m.raw("transaction_items")
-    receipts = m.pos_transactions.groupBy(id_match_key("Transaction_ID").alias("_rk")).agg(
-        F.min(F.struct("Customer_ID", "Store_ID", "Register_ID", "Employee_ID")).alias("_r")
-    ).withColumn("_has_receipt", F.lit(True))
 
-    def present(dim: DataFrame, col: str, bound_source: str | None) -> DataFrame:
-        ids = dim.select(F.col(col).alias(f"_{col}")).distinct().withColumn(f"_in_{col}", F.lit(True))
-        return m.bounded(ids, bound_source) if bound_source else ids
+    def known(df: DataFrame, dim: DataFrame, col: str) -> DataFrame:
+        """``df`` with a flag that is true where ``col`` names a member."""
+        ids = dim.select(F.col(col).alias("_id")).distinct().withColumn(f"_in_{col}", F.lit(True))
+        return df.join(ids, df[col] == ids["_id"], "left").drop("_id")
+
+    people = ("Customer_ID", "Store_ID", "Register_ID", "Employee_ID")
+    receipts = m.pos_transactions.select(id_match_key("Transaction_ID").alias("_rk"), *people)
+    for dim, col in zip((m.customers, m.stores, m.registers, m.employees), people):
+        receipts = known(receipts, dim, col)
+    # Of receipts whose ids differ in case only, a line counts with one that has all its members.
+    missing = F.coalesce(F.greatest(*(F.when(F.col(f"_in_{c}").isNull(), 1).otherwise(0) for c in people)), F.lit(1))
+    receipts = receipts.groupBy("_rk").agg(
+        F.min(F.struct(missing, *people, *(f"_in_{c}" for c in people))).alias("_r")
+    ).withColumn("_has_receipt", F.lit(True))
 
     line = raw.select(
         "Line_ID", F.trim(F.col("Transaction_ID")).alias("Transaction_ID"), "Product_ID",
@@ -123,16 +131,8 @@ def dropped_line_reasons(m) -> DataFrame:
     # Fold identical lines first: the rest of the plan works on distinct lines.
     folded = line.groupBy(*line.columns).agg(F.count(F.lit(1)).alias("n"))
     j = folded.withColumn("_rk", id_match_key("Transaction_ID")).join(receipts, "_rk", "left")
-    j = j.select("*", F.col("_r.Customer_ID").alias("Customer_ID"), F.col("_r.Store_ID").alias("Store_ID"),
-                 F.col("_r.Register_ID").alias("Register_ID"), F.col("_r.Employee_ID").alias("Employee_ID"))
-    for dim, col, source in (
-        (m.customers, "Customer_ID", None), (m.products, "Product_ID", "products"),
-        (m.stores, "Store_ID", "stores"), (m.registers, "Register_ID", "registers"),
-        (m.employees, "Employee_ID", "employees"),
-        (m.dim_promotion.select("Promotion_ID"), "Promotion_ID", "promotions"),
-    ):
-        ids = present(dim, col, source)
-        j = j.join(ids, j[col] == ids[f"_{col}"], "left").drop(f"_{col}")
+    j = j.select("*", *(F.col(f"_r.{c}") for p in people for c in (p, f"_in_{p}")))
+    j = known(known(j, m.products, "Product_ID"), m.dim_promotion, "Promotion_ID")
     reason = (
         F.when(F.col("Line_ID").isNull(), "null_line_id")
         .when(F.col("Quantity").isNull() | (F.col("Quantity") <= 0), "bad_quantity")

@@ -59,7 +59,7 @@ def net_store_sales_by_month_department(m: RetailModel) -> DataFrame:
         F.month("Transaction_Date").cast("int").alias("month"),
         "Product_ID",
     ).agg(*_sums())
-    prod = m.bounded(m.products.select("Product_ID", F.col("Department_Name").alias("department_name")), "products")
+    prod = m.products.select("Product_ID", F.col("Department_Name").alias("department_name"))
     return by_product.join(prod, "Product_ID").groupBy("year", "month", "department_name").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("quantity").cast("bigint").alias("quantity"),
@@ -83,7 +83,7 @@ def employee_sales(m: RetailModel) -> DataFrame:
     """Receipts and net sales per employee and the store of the receipt."""
     per_receipt = m.store_lines.groupBy("Employee_ID", "Store_ID", _receipt()).agg(*_sums(net_only=True))
     out = per_receipt.groupBy("Employee_ID", "Store_ID").agg(*_resum(net_only=True))
-    names = m.bounded(m.employees.select("Employee_ID", F.col("Name").alias("Employee_Name")), "employees")
+    names = m.employees.select("Employee_ID", F.col("Name").alias("Employee_Name"))
     return out.join(names, "Employee_ID").select(
         "Employee_ID", "Store_ID", "Employee_Name", "receipts", "lines", "net_sales"
     )
@@ -113,7 +113,7 @@ def basket_stats_by_store(m: RetailModel) -> DataFrame:
 
 def weekend_sales_by_region(m: RetailModel) -> DataFrame:
     """Receipts and net sales per store region, weekend against weekday."""
-    regions = m.bounded(m.stores.select("Store_ID", "Region"), "stores")
+    regions = m.stores.select("Store_ID", "Region")
     per_receipt = (
         m.store_lines.join(regions, "Store_ID")
         .groupBy("Region", is_weekend("Transaction_Date").alias("Is_Weekend"), _receipt())
@@ -160,7 +160,7 @@ def top_products_by_department(m: RetailModel, top: int = 5) -> DataFrame:
     per_product = m.store_lines.groupBy("Product_ID").agg(
         F.sum("Quantity").cast("bigint").alias("quantity"), money_sum("Net_Sales_Amount").alias("net_sales")
     )
-    prod = m.bounded(m.products.select("Product_ID", "Product_Name", "Department_Name"), "products")
+    prod = m.products.select("Product_ID", "Product_Name", "Department_Name")
     joined = per_product.join(prod, "Product_ID")
     w = Window.partitionBy("Department_Name").orderBy(F.col("net_sales").desc(), F.col("Product_ID").asc())
     ranked = joined.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
@@ -247,10 +247,7 @@ def promotion_performance(m: RetailModel) -> DataFrame:
     both = per_promo(store_lines_with_receipts(m), "store").unionByName(
         per_promo(online_lines_with_headers(m), "online")
     )
-    promos = m.bounded(
-        m.promotions.select(F.col("Promotion_ID").alias("_pid"), F.col("Promo_Type").alias("_type")),
-        "promotions",
-    )
+    promos = m.promotions.select(F.col("Promotion_ID").alias("_pid"), F.col("Promo_Type").alias("_type"))
     joined = both.join(promos, both["Promotion_ID"] == promos["_pid"], "left")
     return joined.select(
         "channel", "Promotion_ID",
@@ -318,12 +315,9 @@ def register_activity(m: RetailModel) -> DataFrame:
         F.min("lo").alias("first_sale"),
         F.max("hi").alias("last_sale"),
     )
-    regs = m.bounded(
-        m.registers.select(
+    regs = m.registers.select(
             F.col("Register_ID").alias("_rid"), F.col("Store_ID").alias("_sid"), "Register_Number"
-        ),
-        "registers",
-    )
+        )
     joined = usage.join(regs, usage["Register_ID"] == regs["_rid"], "left")
     return joined.select(
         "Store_ID", "Register_ID", "Register_Number",
@@ -347,12 +341,9 @@ def online_lines_with_orders(m: RetailModel) -> DataFrame:
 
 def expired_promotion_lines(m: RetailModel) -> DataFrame:
     """Lines carrying a promotion that was not running on the sale date."""
-    promos = m.bounded(
-        m.promotions.where(F.col("Promotion_ID") != 0).select(
+    promos = m.promotions.where(F.col("Promotion_ID") != 0).select(
             F.col("Promotion_ID").alias("_pid"), "Start_Date", "End_Date"
-        ),
-        "promotions",
-    )
+        )
 
     def out_of_range(df: DataFrame, date_col: str, channel: str) -> DataFrame:
         j = df.join(promos, df["Promotion_ID"] == promos["_pid"])

@@ -99,8 +99,7 @@ def silver_registers(raw: DataFrame) -> DataFrame:
 
 
 def silver_products(raw: DataFrame, brands: DataFrame, departments: DataFrame) -> DataFrame:
-    """``brands`` and ``departments`` are the silver lists; the caller marks
-    them for broadcast when their size is bounded."""
+    """``brands`` and ``departments`` are the silver lists."""
     d = dedup_by_key(raw, ["Product_ID"]).select(
         "Product_ID",
         trim_spaces("SKU").alias("SKU"),

@@ -6,54 +6,23 @@ from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.operators.checks import conform
 from tillstar.sources.contracts import BRONZE
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the session's parallelism.
-
-    Rows are hash-partitioned on their position in the scan: even,
-    deterministic on retry (the same split yields the same positions, so no
-    pre-sort is needed as for a round-robin repartition), and it reads no
-    source column, so column pruning still reaches the scan."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        pos = df.withColumn("_scan_pos", F.monotonically_increasing_id())
-        return pos.repartition(parallelism, "_scan_pos").drop("_scan_pos")
-    return df
-
-
-# Tables that grow with the business; reference lists stay small.
-ACTIVITY_TABLES = frozenset({
-    "customers", "pos_transactions", "transaction_items", "online_orders", "online_order_items",
-    "payments", "deliveries", "inventory",
-})
-
-
 class SourceSet:
     """The raw extracts in one folder, one Parquet file (or folder) per table,
     named ``<table>.parquet``.
 
     ``raw(name)`` returns the table under its declared schema: columns in
-    declared order, cast with ANSI semantics. Row counts of the reference
-    lists are read once (a Parquet count touches only footers) and serve as
-    proven upper bounds for broadcast decisions.
-
-    An activity table whose scan yields fewer splits than the session's
-    parallelism is small by construction (each split is at most
-    ``spark.sql.files.maxPartitionBytes``); it is spread over the cores so the
-    cleaning work does not run in one task. Large tables keep their natural
-    scan splits and never pay that extra exchange.
+    declared order, cast with ANSI semantics.
     """
 
     def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._overrides = dict(overrides or {})
-        self._bounds: dict[str, int] = {}
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -78,17 +47,9 @@ class SourceSet:
             df = self._overrides.get(name)
             if df is None:
                 df = self.spark.read.parquet(self.path(name))
-                if name in ACTIVITY_TABLES:
-                    df = spread_small(df)
             self._cache[name] = conform(df, BRONZE[name])
         return self._cache[name]
 
-    def row_bound(self, name: str) -> int:
-        """Rows of the raw table: an upper bound for anything cut from it."""
-        if name not in self._bounds:
-            self._bounds[name] = self.raw(name).count()
-        return self._bounds[name]
-
     @cached_property
     def available(self) -> list[str]:
         return [n for n in BRONZE if self.exists(n)]

@@ -1,12 +1,15 @@
 """Merging batches of receipts and lines into the store sales fact.
 
 Batch ``b`` lands its raw rows in bronze under ``batch_id=b`` (overwrite, so
-a rerun lands them once). The fact is stored as one part per batch. Part
-``b`` holds the resolved store lines over bronze batches up to ``b`` whose
-grain (receipt id ignoring case, line number) no earlier part holds: new
-lines, and lines whose receipt has only now arrived. Part ``b`` depends only
-on batches up to ``b`` and parts before it, so rerunning a batch rewrites
-the same rows; the union of all parts is the store sales fact.
+a rerun lands them once). It can only change lines of receipts that it holds a
+copy or a line of, so only those are resolved again. The fact is stored as
+one part per batch. Part ``b`` holds the resolved lines over bronze batches up
+to ``b`` whose grain (receipt id ignoring case, line number) no earlier part
+holds: new lines, and lines whose receipt has only now arrived. The union of
+all parts is the store sales fact.
+
+The dimensions are stored beside the fact. A member keeps the key it got
+first; new members get the next free keys.
 """
 
 from __future__ import annotations
@@ -15,38 +18,71 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.keys import surrogate_keys
 from tillstar.plans import gold
 from tillstar.plans.model import RetailModel
+from tillstar.session import cut_lineage
 from tillstar.sources.contracts import BRONZE
 from tillstar.sources.raw import SourceSet
 
+# Dimension -> its business id and key columns.
+DIMENSIONS = {
+    "dim_customer": ("Customer_ID", "Customer_Key"), "dim_product": ("Product_ID", "Product_Key"),
+    "dim_store": ("Store_ID", "Store_Key"), "dim_register": ("Register_ID", "Register_Key"),
+    "dim_employee": ("Employee_ID", "Employee_Key"), "dim_promotion": ("Promotion_ID", "Promotion_Key"),
+}
+
 
-def _read_parts(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first write."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def keep_keys(members: DataFrame, business_id: str, key: str, path: str) -> DataFrame:
+    """``members`` with the keys stored at ``path``, to which new ids are added."""
+    ids = members.select(business_id)
+    known = _read(members.sparkSession, path)
+    if known is not None:
+        ids = ids.join(known, business_id, "left_anti")
+    last = 0 if known is None else known.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    fresh = surrogate_keys(ids, [business_id], key)
+    fresh.select(business_id, (F.col(key) + F.lit(last)).cast("int").alias(key)).write.mode("append").parquet(path)
+    known = members.sparkSession.read.parquet(path)
+    return members.join(known, business_id).select(key, *members.columns)
+
+
 def merge_store_sales_batch(spark: SparkSession, batch_id: int, receipts: DataFrame, lines: DataFrame,
                             reference_dir: str, work_dir: str) -> DataFrame:
     """Merge one batch; returns the rows this batch added to the fact."""
-    bronze = f"{work_dir}/bronze"
+    bronze, fact_dir = f"{work_dir}/bronze", f"{work_dir}/fact_store_sales"
     for table, df in (("pos_transactions", receipts), ("transaction_items", lines)):
         df.select(*BRONZE[table].column_names).write.mode("overwrite").parquet(
             f"{bronze}/{table}/batch_id={batch_id}")
 
-    def landed(table: str) -> DataFrame:
-        df = spark.read.parquet(f"{bronze}/{table}").where(F.col("batch_id") <= batch_id)
-        return df.select(*BRONZE[table].column_names)
-
+    landed = {t: spark.read.parquet(f"{bronze}/{t}").where(F.col("batch_id") <= batch_id)
+              for t in ("pos_transactions", "transaction_items")}
+    receipt = F.upper(F.trim("Transaction_ID"))
+    own = [df.where(F.col("batch_id") == batch_id).select(receipt.alias("_own")) for df in landed.values()]
+    own = cut_lineage(own[0].union(own[1]).distinct())
     sources = SourceSet(spark, reference_dir)
-    for table in ("pos_transactions", "transaction_items"):
-        sources = sources.with_table(table, landed(table))
+    for table, df in landed.items():
+        rows = df.join(own, F.upper(F.trim(df["Transaction_ID"])) == own["_own"], "left_semi")
+        sources = sources.with_table(table, rows.select(*BRONZE[table].column_names))
     m = RetailModel(sources)
-    fact_dir = f"{work_dir}/fact_store_sales"
-    earlier = _read_parts(spark, fact_dir)
-    resolved = m.store_lines
+
+    dims = {}
+    for name, (business_id, key) in DIMENSIONS.items():
+        dim = keep_keys(m.gold_table(name).drop(key), business_id, key, f"{work_dir}/keys/{name}")
+        dim.write.mode("overwrite").parquet(f"{work_dir}/{name}/batch_id={batch_id}")
+        dims[name] = spark.read.parquet(f"{work_dir}/{name}/batch_id={batch_id}")
+
+    resolved, offset = m.store_lines, 0
+    earlier = _read(spark, fact_dir)
     if earlier is not None:
         earlier = earlier.where(F.col("batch_id") < batch_id)
         seen = earlier.select(F.upper("Transaction_Number").alias("_tn"), F.col("Transaction_Line_No").alias("_ln"))
@@ -54,12 +90,8 @@ def merge_store_sales_batch(spark: SparkSession, batch_id: int, receipts: DataFr
             seen, (F.upper(resolved["Transaction_Number"]) == seen["_tn"])
             & (resolved["Transaction_Line_No"] == seen["_ln"]), "left_anti")
         offset = earlier.agg(F.coalesce(F.max("Store_Sales_SK"), F.lit(0))).first()[0]
-    else:
-        offset = 0
-    part = gold.fact_store_sales(
-        resolved, m.dim_customer, m.bounded_dim("dim_product"), m.bounded_dim("dim_store"),
-        m.bounded_dim("dim_register"), m.bounded_dim("dim_employee"), m.bounded_dim("dim_promotion"),
-    ).withColumn("Store_Sales_SK", F.col("Store_Sales_SK") + F.lit(offset))
+    part = gold.fact_store_sales(resolved, *dims.values())
+    part = part.withColumn("Store_Sales_SK", F.col("Store_Sales_SK") + F.lit(offset))
     part.write.mode("overwrite").parquet(f"{fact_dir}/batch_id={batch_id}")
     return spark.read.parquet(f"{fact_dir}/batch_id={batch_id}")
 
@@ -67,3 +99,10 @@ def merge_store_sales_batch(spark: SparkSession, batch_id: int, receipts: DataFr
 def read_fact(spark: SparkSession, work_dir: str) -> DataFrame:
     """The merged fact: every part, in the fact's column order."""
     return spark.read.parquet(f"{work_dir}/fact_store_sales").select("Store_Sales_SK", *gold.STORE_FACT_COLUMNS)
+
+
+def read_dimension(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
+    """A dimension as the newest batch left it."""
+    parts = spark.read.parquet(f"{work_dir}/{name}")
+    newest = parts.agg(F.max("batch_id")).first()[0]
+    return parts.where(F.col("batch_id") == newest).drop("batch_id")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import receipt_key
 from tillstar.plans.model import RetailModel
 from tillstar.plans.silver import clean_receipts
+from tillstar.session import cut_lineage
 from tillstar.sources.contracts import BRONZE
 from tillstar.sources.raw import SourceSet
 
@@ -98,13 +99,24 @@ PER_RECEIPT_SCHEMA = (
 def _state(spark: SparkSession, path: str) -> DataFrame:
     """The per-receipt state (empty before the first write)."""
     try:
-        return spark.read.schema(PER_RECEIPT_SCHEMA).parquet(path)
+        return spark.read.schema(PER_RECEIPT_SCHEMA).parquet(path).where(F.col("_receipt").isNotNull())
     except AnalysisException:
         return spark.createDataFrame([], PER_RECEIPT_SCHEMA)
 
 
+def _replace_partitions(df: DataFrame, column: str, values: list, path: str) -> None:
+    """Replace the partitions of ``values`` with the rows of ``df``.
+
+    Spark leaves a partition alone that gets no row, so each gets one with
+    NULL in all other columns, which readers skip."""
+    kind = df.schema[column].dataType.simpleString()
+    empty = df.sparkSession.createDataFrame([(v,) for v in values], f"{column} {kind}")
+    rows = df.unionByName(empty, allowMissingColumns=True)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
 def daily_store_sales_stream(spark: SparkSession, receipts_dir: str, lines_dir: str, reference_dir: str,
-                             work_dir: str, max_files: int | None = None, buckets: int | None = None) -> None:
+                             work_dir: str, max_files: int | None = None, buckets: int = 64) -> None:
     """Keep ``<work_dir>/daily_store_sales`` (partitioned by sale_date) equal
     to the daily store sales of everything that has arrived.
 
@@ -115,18 +127,15 @@ def daily_store_sales_stream(spark: SparkSession, receipts_dir: str, lines_dir:
     * ``per_receipt``: one row per receipt in the store sales fact (day,
       store, lines and amounts), partitioned by the same bucket.
 
-    A micro-batch of receipts or lines touches some buckets. Only those
-    buckets are re-read from bronze (partition pruning) and their receipts
-    recomputed with the batch rules: receipt dedup over all copies, the line
-    join, dimension checks, repeat collapse. Every copy and every line of a
-    receipt lives in its bucket, so this is exact. Their per-receipt rows
-    are replaced, then the days those receipts had before or have now are
-    rebuilt from ``per_receipt``. All writes replace whole partitions, so a
-    micro-batch replayed after a crash rewrites the same data. ``buckets``
-    defaults to the session's shuffle parallelism; more buckets make a small
-    micro-batch touch a smaller share of the state.
+    A micro-batch changes only receipts that it holds a copy or a line of.
+    Everything that has landed for those receipts is read from their buckets
+    and recomputed with the batch rules: receipt dedup over all copies, the
+    line join, dimension checks, repeat collapse. Their per-receipt rows are
+    replaced, then the days those receipts had before or have now are rebuilt
+    from ``per_receipt``. The days are noted first, so a micro-batch replayed
+    after a crash rewrites the same data. ``buckets`` is fixed when the state
+    is first written.
     Reference lists are read from ``reference_dir``."""
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bronze = f"{work_dir}/bronze"
     state = f"{work_dir}/per_receipt"
     out = f"{work_dir}/daily_store_sales"
@@ -138,9 +147,11 @@ def daily_store_sales_stream(spark: SparkSession, receipts_dir: str, lines_dir:
         touched = [r[0] for r in landed.select("_bucket").distinct().collect()]
         if not touched:
             return
+        own = cut_lineage(landed.select(F.upper(F.trim("Transaction_ID")).alias("_own")).distinct())
         sources = SourceSet(spark, reference_dir)
         for t in ("pos_transactions", "transaction_items"):
             rows = _landing(spark, bronze, t).where(F.col("_bucket").isin(touched)).drop("_bucket")
+            rows = rows.join(own, F.upper(F.trim(rows["Transaction_ID"])) == own["_own"], "left_semi")
             sources = sources.with_table(t, rows)
         m = RetailModel(sources)
         receipts = m.store_lines.groupBy(
@@ -151,16 +162,19 @@ def daily_store_sales_stream(spark: SparkSession, receipts_dir: str, lines_dir:
             F.sum("Discount_Amount").cast("decimal(22,2)").alias("discount"),
             F.sum("Net_Sales_Amount").cast("decimal(22,2)").alias("net_sales"),
         ).withColumn("_bucket", receipt_bucket("_receipt", buckets))
+        earlier = _state(spark, state).where(F.col("_bucket").isin(touched))
+        is_own = F.upper(F.trim(earlier["_receipt"])) == own["_own"]
+        receipts = cut_lineage(receipts)
+        changed = earlier.join(own, is_own, "left_semi").select("sale_date").union(receipts.select("sale_date"))
+        noted = f"{work_dir}/changed_days/{table}/batch_id={batch_id}"
+        changed.distinct().write.mode("append").parquet(noted)
+        others = cut_lineage(earlier.join(own, is_own, "left_anti"))
+        _replace_partitions(others.unionByName(receipts), "_bucket", touched, state)
         # Days of a calendar: a small set reaches the driver.
-        days = {r[0] for r in _state(spark, state).where(F.col("_bucket").isin(touched))
-                .select("sale_date").distinct().collect()}
-        (receipts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(state))
-        days |= {r[0] for r in _state(spark, state).where(F.col("_bucket").isin(touched))
-                 .select("sale_date").distinct().collect()}
+        days = [r[0] for r in spark.read.parquet(noted).distinct().collect()]
         if not days:
             return
-        per_receipt = _state(spark, state).where(F.col("sale_date").isin(list(days)))
+        per_receipt = _state(spark, state).where(F.col("sale_date").isin(days))
         daily = per_receipt.groupBy("sale_date", "Store_ID").agg(
             F.count(F.lit(1)).alias("receipts"),
             F.sum("lines").cast("bigint").alias("lines"),
@@ -169,8 +183,7 @@ def daily_store_sales_stream(spark: SparkSession, receipts_dir: str, lines_dir:
             F.sum("discount").cast("decimal(22,2)").alias("discount"),
             F.sum("net_sales").cast("decimal(22,2)").alias("net_sales"),
         )
-        (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sale_date").parquet(out))
+        _replace_partitions(daily, "sale_date", days, out)
 
     # A micro-batch commits only after refresh returns; a replay after a crash
     # rewrites the same landing folder, buckets and days.
@@ -186,6 +199,6 @@ def daily_store_sales_stream(spark: SparkSession, receipts_dir: str, lines_dir:
 
 
 def read_daily_store_sales(spark: SparkSession, work_dir: str) -> DataFrame:
-    df = spark.read.parquet(f"{work_dir}/daily_store_sales")
+    df = spark.read.parquet(f"{work_dir}/daily_store_sales").where(F.col("receipts").isNotNull())
     return df.select("sale_date", "Store_ID", "receipts", "lines", "quantity", "gross_sales", "discount",
                      "net_sales")
