@@ -24,10 +24,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages seen earlier; those with nothing else go."""
-    cut = drop_repeated_lines(docs, min_words=50, removed="removed_chars")
-    left = cut.where("removed_chars = 0 or trim(text) <> ''")
-    return left.withColumn("n_chars", F.when(F.col("removed_chars") > 0, F.length("text")).otherwise(F.col("n_chars"))
-                           ).select(docs.columns)
+    removed = "removed_chars"
+    while removed in docs.columns:
+        removed += "_"
+    cut = drop_repeated_lines(docs, min_words=50, removed=removed)
+    changed = F.col(removed) > 0
+    left = cut.where(~changed | (F.trim("text") != ""))
+    return left.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def test_a_bad_word_anywhere_in_a_long_text_counts():
     # Texts made up for the test.
     rng = np.random.default_rng(1)
     plain = [" ".join(rng.choice(["tea", "house", "walk", "river", "green", "slow"], 90)) for _ in range(120)]
-    model = train([t.replace("tea", "vermin", 2) for t in plain[:60]], plain[60:])
+    model = train([t.replace("tea", "vermin", 2) for t in plain[:60]], plain[60:], epochs=120)
     text = ("walk river house " * 6_000).split()
     assert model.score([" ".join(text)])[0] < 0.5
     for at in (0, WINDOW, 9_999, len(text) - 1):
