@@ -105,15 +105,12 @@ def _result(wh: Warehouse, entries: list[LogEntry]) -> DataFrame:
     return wh.spark.createDataFrame([(e.table_name, e.rows, e.status) for e in entries], RESULT_SCHEMA)
 
 
-def load_bronze(sources: SourceSet, wh: Warehouse, tables=None,
+def load_bronze(sources: SourceSet, wh: Warehouse, tables=CORE_SOURCES,
                 stop_before: str | None = None, parallel: int = LOAD_PARALLELISM) -> DataFrame:
     """Copy each source into bronze (``ret_<source>``) under its declared
     schema; values pass unchanged, lengths and types are enforced. By
-    default the twelve sales sources, then whichever supply-chain sources
-    (warehouses, payments, stock, suppliers, deliveries, carriers) exist."""
+    default the twelve sales sources; ``SUPPLY_SOURCES`` names the others."""
     run_id = new_run_id()
-    if tables is None:
-        tables = list(CORE_SOURCES) + [t for t in SUPPLY_SOURCES if sources.exists(t)]
     order = list(tables)
     if stop_before in order:
         order = order[:order.index(stop_before)]

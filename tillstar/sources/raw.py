@@ -11,6 +11,18 @@ from tillstar.operators.checks import conform
 from tillstar.sources.contracts import BRONZE
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet.
+    Any other fault is raised."""
+    try:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class SourceSet:
     """The raw extracts in one folder, one Parquet file (or folder) per table,
     named ``<table>.parquet``.
@@ -36,11 +48,7 @@ class SourceSet:
     def exists(self, name: str) -> bool:
         if name in self._overrides:
             return True
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return read_if_exists(self.spark, self.path(name)) is not None
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._cache:

@@ -18,12 +18,12 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.checks import violation_metrics
 from tillstar.sources.contracts import TableContract
+from tillstar.sources.raw import read_if_exists
 
 LOG_SCHEMA = (
     "log_id int, run_id string, procedure_name string, table_name string, "
@@ -69,10 +69,8 @@ class Warehouse:
 
     # ---- load log -----------------------------------------------------
     def read_log(self, layer: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path(layer))
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        log = read_if_exists(self.spark, self.log_path(layer), LOG_SCHEMA)
+        return self.spark.createDataFrame([], LOG_SCHEMA) if log is None else log
 
     def append_log(self, layer: str, run_id: str, entries: list[LogEntry]) -> None:
         """Append entries in one write (one file), numbering them after the

@@ -14,7 +14,6 @@ first; new members get the next free keys.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from tillstar.plans import gold
 from tillstar.plans.model import RetailModel
 from tillstar.session import cut_lineage
 from tillstar.sources.contracts import BRONZE
-from tillstar.sources.raw import SourceSet
+from tillstar.sources.raw import SourceSet, read_if_exists
 
 # Dimension -> its business id and key columns.
 DIMENSIONS = {
@@ -33,20 +32,10 @@ DIMENSIONS = {
 }
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def keep_keys(members: DataFrame, business_id: str, key: str, path: str) -> DataFrame:
     """``members`` with the keys stored at ``path``, to which new ids are added."""
     ids = members.select(business_id)
-    known = _read(members.sparkSession, path)
+    known = read_if_exists(members.sparkSession, path)
     if known is not None:
         ids = ids.join(known, business_id, "left_anti")
     last = 0 if known is None else known.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
@@ -82,7 +71,7 @@ def merge_store_sales_batch(spark: SparkSession, batch_id: int, receipts: DataFr
         dims[name] = spark.read.parquet(f"{work_dir}/{name}/batch_id={batch_id}")
 
     resolved, offset = m.store_lines, 0
-    earlier = _read(spark, fact_dir)
+    earlier = read_if_exists(spark, fact_dir)
     if earlier is not None:
         earlier = earlier.where(F.col("batch_id") < batch_id)
         seen = earlier.select(F.upper("Transaction_Number").alias("_tn"), F.col("Transaction_Line_No").alias("_ln"))

@@ -22,7 +22,6 @@ arrived and stop, which is also how a scheduler would run them.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ from tillstar.plans.model import RetailModel
 from tillstar.plans.silver import clean_receipts
 from tillstar.session import cut_lineage
 from tillstar.sources.contracts import BRONZE
-from tillstar.sources.raw import SourceSet
+from tillstar.sources.raw import SourceSet, read_if_exists
 
 
 def _stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -77,10 +76,10 @@ def dedup_receipts(spark: SparkSession, source_dir: str, silver_dir: str, checkp
 def _landing(spark: SparkSession, bronze_root: str, table: str) -> DataFrame:
     """Everything landed so far for ``table``: its declared columns plus the
     ``_bucket`` partition column (empty before anything has landed)."""
-    try:
-        return spark.read.parquet(f"{bronze_root}/{table}").select(*BRONZE[table].column_names, "_bucket")
-    except AnalysisException:
+    landed = read_if_exists(spark, f"{bronze_root}/{table}")
+    if landed is None:
         return spark.createDataFrame([], BRONZE[table].schema()).withColumn("_bucket", F.lit(0).cast("int"))
+    return landed.select(*BRONZE[table].column_names, "_bucket")
 
 
 def receipt_bucket(id_col: str, buckets: int) -> F.Column:
@@ -98,10 +97,10 @@ PER_RECEIPT_SCHEMA = (
 
 def _state(spark: SparkSession, path: str) -> DataFrame:
     """The per-receipt state (empty before the first write)."""
-    try:
-        return spark.read.schema(PER_RECEIPT_SCHEMA).parquet(path).where(F.col("_receipt").isNotNull())
-    except AnalysisException:
+    state = read_if_exists(spark, path, PER_RECEIPT_SCHEMA)
+    if state is None:
         return spark.createDataFrame([], PER_RECEIPT_SCHEMA)
+    return state.where(F.col("_receipt").isNotNull())
 
 
 def _replace_partitions(df: DataFrame, column: str, values: list, path: str) -> None:
