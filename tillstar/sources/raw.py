@@ -6,12 +6,13 @@ from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillstar.operators.checks import conform
 from tillstar.sources.contracts import BRONZE
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None where nothing has been written yet.
     Any other fault is raised."""
     try:

@@ -38,9 +38,10 @@ def keep_keys(members: DataFrame, business_id: str, key: str, path: str) -> Data
     known = read_if_exists(members.sparkSession, path)
     if known is not None:
         ids = ids.join(known, business_id, "left_anti")
-    last = 0 if known is None else known.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    fresh = surrogate_keys(ids, [business_id], key)
-    fresh.select(business_id, (F.col(key) + F.lit(last)).cast("int").alias(key)).write.mode("append").parquet(path)
+    if known is None or not ids.isEmpty():
+        last = 0 if known is None else known.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+        fresh = surrogate_keys(ids, [business_id], key)
+        fresh.select(business_id, (F.col(key) + F.lit(last)).cast("int").alias(key)).write.mode("append").parquet(path)
     known = members.sparkSession.read.parquet(path)
     return members.join(known, business_id).select(key, *members.columns)
 

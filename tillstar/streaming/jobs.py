@@ -76,10 +76,10 @@ def dedup_receipts(spark: SparkSession, source_dir: str, silver_dir: str, checkp
 def _landing(spark: SparkSession, bronze_root: str, table: str) -> DataFrame:
     """Everything landed so far for ``table``: its declared columns plus the
     ``_bucket`` partition column (empty before anything has landed)."""
-    landed = read_if_exists(spark, f"{bronze_root}/{table}")
-    if landed is None:
-        return spark.createDataFrame([], BRONZE[table].schema()).withColumn("_bucket", F.lit(0).cast("int"))
-    return landed.select(*BRONZE[table].column_names, "_bucket")
+    # A batch without rows leaves a folder without files, so the schema is given.
+    schema = spark.createDataFrame([], BRONZE[table].schema()).withColumn("_bucket", F.lit(0).cast("int")).schema
+    landed = read_if_exists(spark, f"{bronze_root}/{table}", schema)
+    return spark.createDataFrame([], schema) if landed is None else landed
 
 
 def receipt_bucket(id_col: str, buckets: int) -> F.Column:
@@ -170,7 +170,7 @@ def daily_store_sales_stream(spark: SparkSession, receipts_dir: str, lines_dir:
         others = cut_lineage(earlier.join(own, is_own, "left_anti"))
         _replace_partitions(others.unionByName(receipts), "_bucket", touched, state)
         # Days of a calendar: a small set reaches the driver.
-        days = [r[0] for r in spark.read.parquet(noted).distinct().collect()]
+        days = [r[0] for r in spark.read.schema("sale_date date").parquet(noted).distinct().collect()]
         if not days:
             return
         per_receipt = _state(spark, state).where(F.col("sale_date").isin(days))
