@@ -29,7 +29,8 @@ def test_packing_round_trip(bits):
 def test_words_encode_like_whole_texts(tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     texts = ["", " ", "Hello  world\nit's  fine", "a\x1c!b \x85c　d é ́x", "ΣΑΣ. 123 <|endoftext|> don't",
-             "End. end, END.. É. É, . , É.. ß. İ. x1. ,."]
+             "End. end, END.. É. É, . , É.. ß. İ. x1. ,.", "<|ENDOFTEXT|> <|endoftext|>. The the THE, ΑΣ. \u0958.",
+             "H\u0331afs J\u030cx T\u0308a, e\u0301. E\u0301"]
     for text, ids in zip(texts * 2, WordEncoder(tokenizer).encode(texts * 2)):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 

@@ -125,9 +125,11 @@ class WordEncoder:
     """Encodes texts word by word and remembers the words it has seen.
 
     Gives the same ids as encoding whole texts for tokenizers that drop white
-    space, ignore case and never merge letters with other characters. It
-    breaks at blanks and line feeds only. A closing full stop or comma does not
-    make a new word to encode.
+    space, ignore the case of words made of A to Z, and never merge letters with
+    other characters. It breaks at blanks and line feeds only. Other words are
+    encoded as they stand, since special tokens and composed characters depend
+    on case. A full stop or comma after a plain letter does not make a new word
+    to encode.
     """
 
     def __init__(self, tokenizer):
@@ -142,15 +144,17 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for start in range(0, len(texts), _TEXTS):
-            # str.lower() treats a closing capital sigma in a way of its own
-            split = [(text if "Σ" in text else text.lower()).replace("\n", " ").split(" ")
-                     for text in texts[start:start + _TEXTS]]
+            split = [text.replace("\n", " ").split(" ") for text in texts[start:start + _TEXTS]]
             if len(self.known) > _KNOWN_WORDS:
                 self._forget()
             fresh = set().union(*split).difference(self.known)
-            marked = [w for w in fresh if w[-1:] in (".", ",") and w[:-1].isalpha()]
+            # Other letters, such as İ, may end in a sign that goes with the mark.
+            marked = [w for w in fresh if w[-1:] in (".", ",") and w[:-1].isalpha() and w[-2].isascii()]
             stems = {w[:-1] for w in marked}
-            self._learn(list(fresh.difference(marked).union(stems).difference(self.known)))
+            new = fresh.difference(marked).union(stems).difference(self.known)
+            plain = {w: w.lower() for w in new if w.isascii() and w.isalpha()}
+            self._learn(list(new.difference(plain).union(plain.values()).difference(self.known)))
+            self.known.update((w, self.known[low]) for w, low in plain.items())
             self._join(marked)
             for words in split:
                 yield self._gather(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))[0]
@@ -172,7 +176,7 @@ class WordEncoder:
         self._add(marked, ids, sizes.reshape(-1, 2).sum(axis=1))
 
     def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.known.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
         self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
