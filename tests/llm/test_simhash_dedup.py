@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tillstar.llm.components import connected_components
-from tillstar.llm.simhash_dedup import anchor_flips, fingerprint, simhash_groups
+from tillstar.llm.simhash_dedup import anchor_flips, drop_near_duplicates, fingerprint, simhash_groups
 
 
 def plain_fingerprint(text: str | None, shingle: int) -> int:
@@ -85,6 +85,17 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     assert simhash_groups(spark.createDataFrame([], schema)).collect() == []
 
 
+def test_one_row_of_each_group_stays(spark):
+    data = [(3, "a b c d"), (7, "A b c d"), (7, "quite another text"), (9, "same"), (9, "same"), (9, "same"),
+            (None, "no id here"), (None, "no id here"), (None, "same")]
+    docs = spark.createDataFrame([(*d, 0) for d in data], "doc_id long, text string, number int").repartition(3)
+    kept = drop_near_duplicates(docs, max_bits=0)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
+        (0, "no id here"), (3, "a b c d"), (7, "quite another text"), (9, "same")]
+    assert drop_near_duplicates(docs.where("false")).collect() == []
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 400)] + [(7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -171,10 +171,16 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with only the document of smallest id of each near-duplicate group.
+    """``docs`` with only one row of each near-duplicate group.
 
-    Rows without an id stay. Rows that repeat an id count as one document.
+    The row with the smallest id stays, or any one of those that share it. A
+    row without an id stays only if no row of its group has one.
     """
-    groups = simhash_groups(docs, id_col, text_col, shingle, max_bits)
-    copies = stored(groups.where("doc_id <> component_id").select(F.xxhash64("doc_id").alias("doc")))
-    return drop_listed(docs, F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col)).otherwise(0), copies)
+    # Numbers are stored with the rows, as a second run could deal them otherwise.
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    doc_id = F.col("row").getField(id_col)
+    rank = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), "number")
+    groups = simhash_groups(rows.select(rank.alias("rank"), F.col("row").getField(text_col).alias("text")),
+                            "rank", "text", shingle, max_bits)
+    copies = stored(groups.where("doc_id.number <> component_id.number").select(F.xxhash64("doc_id.number").alias("doc")))
+    return drop_listed(rows, F.xxhash64("number"), copies).select("row.*")
