@@ -56,6 +56,20 @@ def test_matches_search_over_all_windows(spark):
     assert got == pytest.approx(want)
 
 
+def test_items_cut_off_at_an_end_are_found(spark):
+    rng = random.Random(3)
+
+    def prose(n):
+        return [f"w{rng.randrange(50_000)}" for _ in range(n)]
+
+    items = [prose(40) for _ in range(400)]
+    # 36 of 40 words leave a similarity of just 0.8.
+    docs = [(i, " ".join(prose(20) + (w[:36] if i % 2 else w[4:]) + prose(40)), "x", 0, 0) for i, w in enumerate(items)]
+    found = benchmark_matches(spark.createDataFrame(docs, DOCS).repartition(4),
+                              spark.createDataFrame([(i, " ".join(w), 0) for i, w in enumerate(items)], ITEMS)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(400)}
+
+
 def test_long_item_is_found_by_a_piece_and_clean_documents_stay(spark):
     item = " ".join(f"term{i}" for i in range(900))
     docs = spark.createDataFrame([(1, "intro " + " ".join(item.split()[150:600]), None, None, None),

@@ -1,11 +1,11 @@
 """Benchmark decontamination with SimHash windows, in DataFrame functions only.
 
 A benchmark item is looked for in windows of its own size in words. Each
-window gets a SimHash fingerprint, and fingerprints of equal window size meet
-when they agree in one of 14 blocks of four bits; by the pigeonhole principle
-this finds every pair that differs in up to 13 of the 56 bits. What remains is
-verified exactly by the similarity of the five-word shingles, weighted by how
-often each occurs.
+window gets two independent SimHash fingerprints, and fingerprints of equal
+window size meet when they agree in one of 14 blocks of four bits; by the
+pigeonhole principle this finds every pair that differs in up to 13 of the 56
+bits of either fingerprint. What remains is verified exactly by the similarity
+of the five-word shingles, weighted by how often each occurs.
 
 Only windows that begin with a shingle of the benchmark are fingerprinted,
 and only where the text before does not continue the same item. This loses
@@ -28,6 +28,8 @@ MAX_WORDS = 200
 #: Benchmarks with more shingles than this are joined by shuffle.
 BROADCAST_SHINGLES = 2_000_000
 RADIUS = 13
+#: Independent fingerprints of a window; it is enough that one of the two is near.
+PRINTS = 2
 _LANES = 8
 _ONES = 0x01010101010101  # lowest bit of each of seven bytes
 _NIBBLES = 0x11111111111111  # lowest bit of each of 14 blocks
@@ -55,8 +57,9 @@ def weighted_similarity(a: Column, b: Column) -> Column:
 
 
 def _counts(word: Column) -> list[Column]:
-    """The 56 low bits of the word's hash, spread over the bytes of 8 numbers."""
-    return [F.shiftrightunsigned(F.xxhash64(word), k).bitwiseAND(F.lit(_ONES)) for k in range(_LANES)]
+    """For each fingerprint, the 56 low bits of a hash of the word, spread over the bytes of 8 numbers."""
+    return [F.shiftrightunsigned(F.xxhash64(word, F.lit(p)), k).bitwiseAND(F.lit(_ONES))
+            for p in range(PRINTS) for k in range(_LANES)]
 
 
 def _fingerprint(sums: list[Column], size: Column) -> Column:
@@ -67,22 +70,23 @@ def _fingerprint(sums: list[Column], size: Column) -> Column:
 
 
 def _running_prints(frame: DataFrame, keys: list[str], words: str) -> DataFrame:
-    """``keys, size, print`` for the first ``size`` words, for every size."""
+    """``keys, size, prints`` for the first ``size`` words, for every size."""
     far = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     exploded = frame.select(*keys, F.posexplode(words).alias("at", "word"))
     spread = exploded.select(*keys, "at", *(c.alias(f"n{k}") for k, c in enumerate(_counts(F.col("word")))))
     summed = spread.select(*keys, (F.col("at") + 1).alias("size"),
-                           *(F.sum(f"n{k}").over(far).alias(f"n{k}") for k in range(_LANES)))
-    sums = [F.col(f"n{k}") for k in range(_LANES)]
-    return summed.select(*keys, "size", _fingerprint(sums, F.col("size")).alias("print"))
+                           *(F.sum(f"n{k}").over(far).alias(f"n{k}") for k in range(PRINTS * _LANES)))
+    sums = [[F.col(f"n{p * _LANES + k}") for k in range(_LANES)] for p in range(PRINTS)]
+    return summed.select(*keys, "size", F.array(*(_fingerprint(s, F.col("size")) for s in sums)).alias("prints"))
 
 
 def _blocks(frame: DataFrame) -> DataFrame:
-    """A row for each block of the fingerprint."""
+    """A row for each block of each fingerprint."""
     blocks = F.transform(F.sequence(F.lit(0), F.lit(13)),
                          lambda b: F.struct(b.alias("block"), F.col("print").bitwiseAND(
                              F.lit(15) * F.pow(F.lit(16), b).cast("long")).alias("bits")))
-    return frame.select("*", F.inline(blocks))
+    each = frame.select("*", F.posexplode("prints").alias("which", "print"))
+    return each.select("*", F.inline(blocks))
 
 
 def _first_equal_block(a: str, b: str) -> Column:
@@ -147,15 +151,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     largest = F.least(F.lit(longest), F.floor((F.col("total") - SHINGLE + 1) / threshold) + SHINGLE - 1).cast("int")
     sizes = F.sequence("size", F.when(F.col("size") == F.col("total"), F.greatest("size", largest)).otherwise(F.col("size")))
     prints = _running_prints(stretches, ["stretch", "total"], "words").select(
-        "stretch", "print", F.explode(sizes).alias("size"))
+        "stretch", "prints", F.explode(sizes).alias("size"))
 
     item_prints = stored(_running_prints(pieces, ["piece"], "words").join(
         pieces.select("piece", F.size("words").alias("size")), ["piece", "size"]))
-    item_blocks = _blocks(item_prints).withColumnRenamed("print", "item_print")
+    item_blocks = _blocks(item_prints).withColumnsRenamed({"print": "item_print", "prints": "item_prints"})
+    first_near = F.bit_count(F.get("prints", F.lit(0)).bitwiseXOR(F.get("item_prints", F.lit(0)))) <= RADIUS
     near = (_blocks(prints.join(F.broadcast(item_prints.select("size").distinct()), "size"))  # 200 sizes at most
-            .join(item_blocks, ["size", "block", "bits"])
+            .join(item_blocks, ["size", "which", "block", "bits"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
             .where(_first_equal_block("print", "item_print") == F.col("block"))
+            .where((F.col("which") == 0) | ~first_near)  # each pair once
             .select("stretch", "piece", "size"))
     found = (near.join(stretches, "stretch").join(pieces.select("piece", "item_id", "shingles"), "piece")
              .select("stretch", "item_id", "shingles", F.slice("words", F.lit(1), F.col("size")).alias("window"))
