@@ -16,6 +16,7 @@ from tillstar.llm.packing import pack_documents
 from tillstar.llm.quality_rules import score_quality
 from tillstar.llm.repeated_bytes import remove_repeated_bytes
 from tillstar.llm.simhash_dedup import simhash_groups
+from tillstar.llm.token_alignment import align_tokenizers
 from tillstar.llm.token_files import read_token_files, write_token_files
 from tillstar.llm.toxicity import score_toxicity
 
@@ -84,3 +85,11 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = identify_languages(docs, fit_languages(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), F.col("language").alias("lang_pred"),
                         F.col("certainty").alias("score"), "accepted")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far two public tokenizers agree in each document. Both are read from
+    the folder in ``TOKENIZER_DIR``."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                            os.path.join(folder, "piece_bpe_32k.model"))
