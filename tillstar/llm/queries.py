@@ -13,6 +13,7 @@ from tillstar.llm.labels import held_out
 from tillstar.llm.language import fit_languages, identify_languages
 from tillstar.llm.line_dedup import drop_repeated_lines
 from tillstar.llm.packing import pack_documents
+from tillstar.llm.phrases import collocations
 from tillstar.llm.quality_rules import score_quality
 from tillstar.llm.repeated_bytes import remove_repeated_bytes
 from tillstar.llm.simhash_dedup import simhash_groups
@@ -93,3 +94,8 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     return align_tokenizers(_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                             os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words go together most."""
+    return collocations(_table(spark, sf_dir, "documents"), least=10, covered=0.5, top=2000)
