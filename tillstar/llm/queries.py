@@ -12,6 +12,7 @@ from tillstar.llm.exact_dedup import exact_duplicates
 from tillstar.llm.labels import held_out
 from tillstar.llm.language import fit_languages, identify_languages
 from tillstar.llm.line_dedup import drop_repeated_lines
+from tillstar.llm.nearest import nearest_neighbours
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.phrases import collocations
 from tillstar.llm.quality_rules import score_quality
@@ -99,3 +100,8 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 def phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words go together most."""
     return collocations(_table(spark, sf_dir, "documents"), least=10, covered=0.5, top=2000)
+
+
+def neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return nearest_neighbours(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
