@@ -70,14 +70,47 @@ def test_items_cut_off_at_an_end_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(400)}
 
 
-def test_long_item_is_found_by_a_piece_and_clean_documents_stay(spark):
+def test_items_that_repeat_phrases(spark):
+    rng = random.Random(6)
+    phrases = {c: " ".join(f"{c}{i}" for i in range(10)) for c in "PQRSTU"}
+
+    def text(letters):
+        return " ".join(phrases[c] for c in letters)
+
+    items = ["PQPR", "PPPR", "PQPQ", "PPPP", "RSTRSTU", *("".join(rng.choices("PQRS", k=rng.randint(2, 7))) for _ in range(12))]
+    docs = ["QPQPR", "PPPPR", "QPQPQPR", "SPPPRQ", *("".join(rng.choices("PQRSTU", k=3)) + rng.choice(items) + rng.choice("PQRSTU")
+                                                    for _ in range(40))]
+    got = {(r.doc_id, r.item_id) for r in benchmark_matches(
+        spark.createDataFrame([(i, text(d), "x", 0, 0) for i, d in enumerate(docs)], DOCS).repartition(4),
+        spark.createDataFrame([(i, text(t), 0) for i, t in enumerate(items)], ITEMS)).collect()}
+    assert {(0, 0), (1, 1)} <= got
+    # Items that stand in a document word for word are all found.
+    assert {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if item in doc} <= got
+    assert got <= {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if best_similarity(text(doc), text(item)) >= 0.8}
+
+
+def test_items_of_any_length_follow_one_rule(spark):
+    def term(n, a=0):
+        return " ".join(f"n{n}term{i}" for i in range(a, n))
+
+    sizes = (190, 200, 201, 250, 900)
+    items = spark.createDataFrame([(n, term(n), 0) for n in sizes], ITEMS)
+    whole = [(n, f"intro {term(n)} end", "", 0, 0) for n in sizes]
+    half = [(n + 1000, "intro " + " ".join(term(n).split()[:100]) + " and other words" * 60, "", 0, 0) for n in sizes]
+    tail = [(n + 2000, term(n, max(0, n - 195)), "", 0, 0) for n in sizes]
+    found = benchmark_matches(spark.createDataFrame(whole + half + tail, DOCS), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(n + k, n) for n in sizes for k in (0, 2000)}
+
+
+def test_missing_values_and_long_documents(spark):
     item = " ".join(f"term{i}" for i in range(900))
     docs = spark.createDataFrame([(1, "intro " + " ".join(item.split()[150:600]), None, None, None),
                                   (2, "nothing to see here at all", None, None, None), (3, None, None, None, None),
+                                  (4, "some other words " * 2_000 + item, None, None, None),
                                   (None, item, None, None, None), (None, "", None, None, None)], DOCS)
     items = spark.createDataFrame([(7, item, 0), (7, item, 0), (8, None, 0), (9, "too short", 0)], ITEMS)
     assert sorted((r.doc_id or 0, r.item_id, r.similarity) for r in benchmark_matches(docs, items).collect()) == [
-        (0, 7, 1.0), (1, 7, 1.0)]
+        (0, 7, 1.0), (1, 7, 1.0), (4, 7, 1.0)]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "-") for r in kept.collect()) == [

@@ -7,14 +7,17 @@ pigeonhole principle this finds every pair that differs in up to 13 of the 56
 bits of either fingerprint. What remains is verified exactly by the similarity
 of the five-word shingles, weighted by how often each occurs.
 
-Only windows that begin with a shingle of the benchmark are fingerprinted,
-and only where the text before does not continue the same item. This loses
-nothing: a window that shares shingles with an item can be moved to the first
-of them and still holds all the others.
+Only windows that begin with a shingle of the benchmark are fingerprinted: a
+window that shares shingles with an item can be moved to the first of them and
+still holds all the others. A start is passed over where the word before it
+belongs to the same place of every item with that shingle, as the window then
+reaches further back into the item. Shingles that an item repeats, or begins
+with, always start a window.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,10 +26,8 @@ from pyspark.sql import functions as F
 from tillstar.llm.storage import drop_listed, maybe_in, stored
 
 SHINGLE = 5
-#: Longer items are cut into equal pieces, so that word counts fit in a byte.
+#: Longer items are looked for by stretches of this size, so that word counts fit in a byte.
 MAX_WORDS = 200
-#: Benchmarks with more shingles than this are joined by shuffle.
-BROADCAST_SHINGLES = 2_000_000
 RADIUS = 13
 #: Independent fingerprints of a window; it is enough that one of the two is near.
 PRINTS = 2
@@ -47,6 +48,11 @@ def shingles_of(words: Column) -> Column:
     return F.when(F.size(words) >= SHINGLE, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
+def _with(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)`` with the value computed once, wherever Spark moves the expression."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Shared over total shingles; one that occurs n times counts n times."""
     def count(shingles: Column, s: Column) -> Column:
@@ -98,22 +104,37 @@ def _first_equal_block(a: str, b: str) -> Column:
 
 
 def _pieces(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
+    """Items of up to ``MAX_WORDS`` words whole, longer ones as stretches of just that
+    size, each half over the next; the last one ends with the item."""
     items = benchmark.select(F.col(item_col).alias("item_id"), words_of(F.col(text_col)).alias("words"))
-    size = F.ceil(F.size("words") / F.ceil(F.size("words") / MAX_WORDS)).cast("int")
-    items = items.where(F.size("words") >= SHINGLE).distinct().withColumn("size", size)
-    starts = F.explode(F.sequence(F.lit(1), F.size("words"), F.col("size")))
-    pieces = items.select("item_id", "size", "words", starts.alias("start")).select(
-        "item_id", "start", F.slice("words", F.col("start"), F.col("size")).alias("words"))
+    items = items.where(F.size("words") >= SHINGLE).distinct()
+    last = F.greatest(F.size("words") - MAX_WORDS, F.lit(0))
+    starts = F.array_distinct(F.transform(F.sequence(F.lit(0), last + MAX_WORDS // 2 - 1, F.lit(MAX_WORDS // 2)),
+                                          lambda i: F.least(i, last)))
+    pieces = items.select("item_id", "words", F.explode(starts).alias("start")).select(
+        "item_id", "start", F.slice("words", F.col("start") + 1, F.lit(MAX_WORDS)).alias("words"))
     return pieces.select("item_id", F.xxhash64("item_id", "start", "words").alias("piece"), "words",
-                         shingles_of(F.col("words")).alias("shingles")).where(F.size("shingles") > 0)
+                         shingles_of(F.col("words")).alias("shingles"))
+
+
+def _known_shingles(pieces: DataFrame) -> DataFrame:
+    """``shingle, before``: the shingle that comes before it wherever it stands.
+
+    ``before`` is NULL if there are several, or a piece begins with the shingle or repeats it."""
+    places = (pieces.select("piece", "shingles", F.posexplode("shingles").alias("at", "shingle"))
+              .select("piece", "shingle", F.get("shingles", F.col("at") - 1).alias("before")))
+    once = places.groupBy("piece", "shingle").agg(F.when(F.count(F.lit(1)) == 1, F.first("before")).alias("before"))
+    same = (F.count("before") == F.count(F.lit(1))) & (F.min("before") == F.max("before"))
+    return once.groupBy("shingle").agg(F.when(same, F.min("before")).alias("before"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                       text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Benchmark items found in documents.
 
-    Words are compared in lower case without punctuation. Items of more than
-    200 words are looked for in pieces; finding one piece is enough. Items and
+    Words are compared in lower case without punctuation. An item is found by
+    its words, or by 200 of them in a row if it has more: stretches of 200 words,
+    each beginning 100 after the last, are looked for like items. Items and
     documents of fewer than five words have no shingle and match nothing, as do
     NULL texts. Repeated rows of either table give one match. NULL ids match
     like others. Other columns are ignored.
@@ -122,10 +143,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     (words before the first match) and ``similarity`` (of the best one).
     """
     pieces = stored(_pieces(benchmark, item_col, item_text_col))
-    owners = (pieces.select("piece", F.explode("shingles").alias("shingle")).distinct()
-              .groupBy("shingle").agg(F.bit_xor(F.xxhash64("piece")).alias("owner")))
-    if owners.count() <= BROADCAST_SHINGLES:
-        owners = F.broadcast(owners)
+    known = stored(_known_shingles(pieces))  # its size on disk tells Spark whether to broadcast it
     longest = pieces.agg(F.max(F.size("words"))).first()[0] or SHINGLE
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("doc_key"),
@@ -134,9 +152,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
               .select("doc", shingles_of(F.col("words")).alias("hashes")))
     # The outer forms keep Spark from testing each array for rows first, which would split the text again per word.
     seeds = (hashes.select("doc", F.posexplode_outer("hashes").alias("position", "shingle"))
-             .join(owners, "shingle").distinct())
+             .join(known, "shingle").distinct())
     in_text = Window.partitionBy("doc").orderBy("position")
-    goes_on = (F.lag("position").over(in_text) == F.col("position") - 1) & (F.lag("owner").over(in_text) == F.col("owner"))
+    goes_on = (F.lag("position").over(in_text) == F.col("position") - 1) & (F.lag("shingle").over(in_text) == F.col("before"))
     begins = stored(seeds.withColumn("goes_on", F.coalesce(goes_on, F.lit(False))).where("not goes_on")
                     .groupBy("doc").agg(F.collect_list("position").alias("positions")))
     starts = (maybe_in(texts, begins).where("maybe").join(begins, "doc")
@@ -163,10 +181,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
             .where(_first_equal_block("print", "item_print") == F.col("block"))
             .where((F.col("which") == 0) | ~first_near)  # each pair once
             .select("stretch", "piece", "size"))
+    similarity = _with(F.slice("words", F.lit(1), F.col("size")), lambda window: _with(
+        shingles_of(window), lambda there: weighted_similarity(there, F.col("shingles"))))
     found = (near.join(stretches, "stretch").join(pieces.select("piece", "item_id", "shingles"), "piece")
-             .select("stretch", "item_id", "shingles", F.slice("words", F.lit(1), F.col("size")).alias("window"))
-             .select("stretch", "item_id", "shingles", shingles_of(F.col("window")).alias("found"))
-             .select("stretch", "item_id", weighted_similarity(F.col("found"), F.col("shingles")).alias("similarity"))
+             .select("stretch", "item_id", similarity.alias("similarity"))
              .where(F.col("similarity") >= threshold)
              .groupBy("stretch", "item_id").agg(F.max("similarity").alias("similarity")))
     return (starts.select("doc_id", "doc_key", "position", "stretch").join(found, "stretch")
