@@ -24,12 +24,15 @@ from tillstar.plans.silver import DEFAULT_AS_OF
 from tillstar.sources.contracts import (
     BRONZE,
     CORE_SOURCES,
+    FACT_GRAINS,
+    FACT_KEYS,
+    GOLD_BOTH_STARS,
     GOLD_STORE_STAR,
     SILVER,
     SILVER_ORDER,
-    STORE_FACT_KEYS,
     SUPPLY_SOURCES,
 )
+from tillstar.sources.csv import split_csv
 from tillstar.sources.raw import SourceSet
 from tillstar.sources.warehouse import LoadFailed, LogEntry, Warehouse, new_run_id
 
@@ -74,7 +77,9 @@ def _write(wh: Warehouse, layer: str, table: str, run_id: str, build: Callable[[
 def _write_all(wh: Warehouse, layer: str, run_id: str, jobs: list[tuple[str, Callable[[], DataFrame], object]],
                parallel: int) -> dict[str, _Attempt]:
     """Write independent tables at the same time; Spark schedules their jobs
-    side by side, so small tables do not wait for large ones."""
+    side by side, so small tables do not wait for large ones. Their starts are
+    logged first."""
+    wh.log_starts(layer, run_id, f"{layer}.load_{layer}", [t for t, _, _ in jobs], _now())
     if parallel <= 1 or len(jobs) <= 1:
         return {t: _write(wh, layer, t, run_id, b, c) for t, b, c in jobs}
     with ThreadPoolExecutor(max_workers=min(parallel, len(jobs))) as pool:
@@ -185,13 +190,8 @@ def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, tables=None,
     return _result(wh, entries)
 
 
-def build_store_star(silver_tables: dict[str, DataFrame]):
-    """Gold dimension builders and the fact builder over silver tables.
-
-    Returns (dimension builders in publish order, fact builder taking the
-    written dimensions)."""
-    s = silver_tables
-    dims = {
+def _dimensions(s: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    return {
         "dim_date": lambda: gold.dim_date(s["pos_transactions"], s["online_orders"]),
         "dim_customer": lambda: gold.dim_customer(s["customers"]),
         "dim_product": lambda: gold.dim_product(s["products"]),
@@ -199,69 +199,88 @@ def build_store_star(silver_tables: dict[str, DataFrame]):
         "dim_store": lambda: gold.dim_store(s["stores"]),
         "dim_register": lambda: gold.dim_register(s["registers"]),
         "dim_employee": lambda: gold.dim_employee(s["employees"]),
+        "dim_warehouse": lambda: gold.dim_warehouse(s["warehouses"]),
     }
 
-    def fact(d: dict[str, DataFrame]) -> DataFrame:
-        lines = gold.resolved_store_lines(
-            s["transaction_items"], s["pos_transactions"], d["dim_customer"].select("Customer_ID"),
-            d["dim_product"].select("Product_ID"), d["dim_store"].select("Store_ID"),
-            d["dim_register"].select("Register_ID"), d["dim_employee"].select("Employee_ID"),
-            d["dim_promotion"].select("Promotion_ID"),
-        )
-        return gold.fact_store_sales(lines, *(d[f"dim_{x}"] for x in (
-            "customer", "product", "store", "register", "employee", "promotion")))
 
-    return dims, fact
+def _facts(s: dict[str, DataFrame], d: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """Fact builders over silver tables and the written dimensions."""
+    def store() -> DataFrame:
+        members = (("customer", "Customer_ID"), ("product", "Product_ID"), ("store", "Store_ID"),
+                   ("register", "Register_ID"), ("employee", "Employee_ID"), ("promotion", "Promotion_ID"))
+        lines = gold.resolved_store_lines(s["transaction_items"], s["pos_transactions"],
+                                          *(d[f"dim_{name}"].select(key) for name, key in members))
+        return gold.fact_store_sales(lines, *(d[f"dim_{name}"] for name, _ in members))
+
+    def online() -> DataFrame:
+        return gold.fact_online_sales(gold.online_sales_rows(
+            s["online_order_items"], s["online_orders"], *(d[f"dim_{x}"] for x in ("customer", "product", "warehouse", "promotion"))))
+
+    return {"fact_store_sales": store, "fact_online_sales": online}
+
+
+BUSINESS_KEYS = {"dim_date": "Date_Key", "dim_customer": "Customer_ID", "dim_product": "Product_ID",
+                 "dim_promotion": "Promotion_ID", "dim_store": "Store_ID", "dim_register": "Register_ID",
+                 "dim_employee": "Employee_ID", "dim_warehouse": "Warehouse_ID"}
 
 
 def validate_star(tables: dict[str, DataFrame]) -> list[str]:
-    """Problems that stop a gold publish: repeated dimension business keys or
-    surrogate keys, a repeated fact grain, a fact key missing from its
-    dimension. All counts come from one Spark job."""
-    checks = []
-    business = {"dim_date": "Date_Key", "dim_customer": "Customer_ID", "dim_product": "Product_ID",
-                "dim_promotion": "Promotion_ID", "dim_store": "Store_ID", "dim_register": "Register_ID",
-                "dim_employee": "Employee_ID"}
-    for name, key in GOLD_STORE_STAR:
-        df = tables[name]
-        cols = [key] + ([business[name]] if business.get(name, key) != key else [])
-        for c in cols:
-            checks.append(df.groupBy(c).count().where((F.col("count") > 1) | F.col(c).isNull())
-                          .agg(F.count(F.lit(1)).alias("n")).select(F.lit(f"{name}.{c} repeated or NULL").alias("check"), "n"))
-    fact = tables["fact_store_sales"]
-    checks.append(fact.groupBy(F.upper("Transaction_Number"), "Transaction_Line_No").count()
-                  .where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("n"))
-                  .select(F.lit("fact_store_sales grain repeated").alias("check"), "n"))
-    for key, dim in STORE_FACT_KEYS:
-        keys = tables[dim].select(key)
-        checks.append(fact.select(key).join(keys, key, "left_anti").agg(F.count(F.lit(1)).alias("n"))
-                      .select(F.lit(f"fact_store_sales.{key} -> {dim} missing").alias("check"), "n"))
-    result = checks[0]
-    for c in checks[1:]:
-        result = result.unionByName(c)
-    return [f"{r['check']}: {r['n']}" for r in result.where(F.col("n") > 0).collect()]
-
-
-def load_gold(wh: Warehouse, stop_before: str | None = None, parallel: int = LOAD_PARALLELISM) -> DataFrame:
-    """Build the store star, validate it on what was written, publish all at once."""
+    """Problems that stop a gold publish: repeated or NULL dimension keys, a
+    repeated fact grain, a fact key missing from its dimension.
+
+    Surrogate keys run from 1 to the dimension's row count. Once that is checked,
+    a fact key is known if it lies in this range, so one pass over each fact
+    checks all its keys without a join; only its dates are looked up."""
+    problems, sizes = [], {}
+    for name, business in BUSINESS_KEYS.items():
+        if name not in tables:
+            continue
+        key = name.removeprefix("dim_").capitalize() + "_Key"
+        found = tables[name].agg(F.count(F.lit(1)).alias("n"), F.count_distinct(business).alias("members"),
+                                 F.count_distinct(key).alias("keys"), F.min(key).alias("low"), F.max(key).alias("high")).first()
+        sizes[name] = found.n
+        if found.members != found.n:
+            problems.append(f"{name}.{business} repeated or NULL: {found.n - found.members}")
+        if found.keys != found.n or (business != key and found.n and (found.low, found.high) != (1, found.n)):
+            problems.append(f"{name}.{key} does not number the rows")
+    dates = tables["dim_date"].select(F.col("Date_Key").alias("_date"))
+    for name, keys in FACT_KEYS.items():
+        if name not in tables:
+            continue
+        fact = tables[name]
+        grain = [F.upper(F.col(c).cast("string")) for c in FACT_GRAINS[name]]
+        repeated = fact.groupBy(*(g.alias(f"g{i}") for i, g in enumerate(grain))).count().where("count > 1").count()
+        if repeated:
+            problems.append(f"{name} grain repeated: {repeated}")
+        known = {k: F.col("_date").isNotNull() if k == "Date_Key" else F.col(k).between(1, sizes[dim]) for k, dim in keys}
+        lost = (fact.join(dates, fact["Date_Key"] == dates["_date"], "left")
+                .agg(*(F.count_if(~F.coalesce(ok, F.lit(False))).alias(k) for k, ok in known.items())).first())
+        problems += [f"{name}.{k} -> {dim} missing: {lost[k]}" for k, dim in keys if lost[k]]
+    return problems
+
+
+def load_gold(wh: Warehouse, stop_before: str | None = None, parallel: int = LOAD_PARALLELISM,
+              star=GOLD_STORE_STAR) -> DataFrame:
+    """Build the store star, or both with ``star=GOLD_BOTH_STARS``; validate what
+    was written and publish all tables at once."""
     spark = wh.spark
     runs = wh.current_runs("silver")
-    s = {t: wh.read("silver", t, runs) for t in CORE_SOURCES}
-    dims, fact = build_store_star(s)
+    order = [t for t, _ in star]
+    needed = [*CORE_SOURCES, *(["warehouses"] if "dim_warehouse" in order else [])]
+    s = {t: wh.read("silver", t, runs) for t in needed}
+    dims = {t: build for t, build in _dimensions(s).items() if t in order}
     run_id = new_run_id()
-    order = [t for t, _ in GOLD_STORE_STAR]
     if stop_before in order:
         for t in order[:order.index(stop_before)]:
             if t in dims:
                 wh.write_version(dims[t](), "gold", t, run_id)
         raise Interrupted(f"gold stopped before {stop_before}")
     attempts = _write_all(wh, "gold", run_id, [(t, b, None) for t, b in dims.items()], parallel)
-    failed = [a for a in attempts.values() if a.error is not None]
     written = {t: wh.read_version("gold", t, run_id) for t, a in attempts.items() if a.error is None}
-    if not failed:
-        attempts["fact_store_sales"] = _write(wh, "gold", "fact_store_sales", run_id, lambda: fact(written))
-        if attempts["fact_store_sales"].error is None:
-            written["fact_store_sales"] = wh.read_version("gold", "fact_store_sales", run_id)
+    if len(written) == len(dims):
+        facts = [(t, build, None) for t, build in _facts(s, written).items() if t in order]
+        attempts |= _write_all(wh, "gold", run_id, facts, parallel)
+        written |= {t: wh.read_version("gold", t, run_id) for t, _, _ in facts if attempts[t].error is None}
     failed = [a for a in attempts.values() if a.error is not None]
     problems = [f"gold.{a.table}: {a.error}" for a in failed] or validate_star(written)
     if problems:
@@ -272,7 +291,7 @@ def load_gold(wh: Warehouse, stop_before: str | None = None, parallel: int = LOA
     entries = [LogEntry("gold.load_gold", f"gold.{t}", attempts[t].start, attempts[t].end, attempts[t].rows, "SUCCESS")
                for t in order]
     wh.append_log("gold", run_id, entries)
-    return spark.createDataFrame([(e.table_name, e.rows, e.status) for e in entries], RESULT_SCHEMA)
+    return _result(wh, entries)
 
 
 def load_all(sources: SourceSet, wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF,
@@ -301,14 +320,16 @@ def stored_layers(wh: Warehouse) -> dict[tuple[str, str], DataFrame]:
 
 
 def load_log_report(wh: Warehouse) -> DataFrame:
-    """The three load logs in log order: bronze, silver, gold."""
+    """The three load logs in the order of their runs: bronze, silver, gold.
+
+    Tables of a run that was killed have the status STARTED."""
     parts = []
     for i, layer in enumerate(("bronze", "silver", "gold")):
-        parts.append(wh.read_log(layer).select(
+        parts.append(wh.read_history(layer).select(
             F.lit(f"{layer}.load_log").alias("log_table"), "table_name", "rows_inserted", "status",
-            "error_message", F.lit(i).alias("_layer"), "log_id"))
+            "error_message", F.lit(i).alias("_layer"), "run_id", "log_id"))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return sort_rows(out, ["_layer", "log_id"]).drop("_layer", "log_id")
+    return sort_rows(out, ["_layer", "run_id", "log_id"]).drop("_layer", "run_id", "log_id")
 
 
 def load_source_manifest(manifest: DataFrame, wh: Warehouse) -> DataFrame:
@@ -323,3 +344,60 @@ def load_source_manifest(manifest: DataFrame, wh: Warehouse) -> DataFrame:
     attempts = {"ret_data_quality_report": _write(wh, "bronze", "ret_data_quality_report", run_id, build, contract)}
     _publish(wh, "bronze", "bronze.load_bronze", run_id, ["ret_data_quality_report"], attempts)
     return wh.read("bronze", "ret_data_quality_report")
+
+
+def load_both_stars(sources: SourceSet, wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Load what both stars need through all layers and publish their ten gold tables together."""
+    load_bronze(sources, wh, (*CORE_SOURCES, "warehouses"))
+    load_silver(wh, as_of, (*SILVER_ORDER, "warehouses"))
+    return load_gold(wh, star=GOLD_BOTH_STARS)
+
+
+#: Cleaned supply tables; deliveries count their days from the web order.
+SUPPLY_FACTS = ("product_suppliers", "inventory", "deliveries", "payments")
+
+
+def load_supply(sources: SourceSet, wh: Warehouse) -> DataFrame:
+    """Rebuild the silver tables of supply prices, stock, deliveries and payments."""
+    tables = ("online_orders", *SUPPLY_FACTS)
+    load_bronze(sources, wh, tables)
+    loaded = load_silver(wh, tables=tables)
+    return loaded.where(F.col("table_name").isin([f"silver.{t}" for t in SUPPLY_FACTS]))
+
+
+def load_bronze_csv(files: dict[str, str], manifest: DataFrame, wh: Warehouse, max_rejects: int = 10) -> DataFrame:
+    """Load sources into bronze from CSV, one after the other.
+
+    ``files`` gives the path of each source's files. A line that does not fit the
+    declared schema is set aside whole (see ``rejected_lines``); a source with more
+    than ``max_rejects`` of them fails, and no later one loads. ``manifest`` holds
+    the lines each sender declares (``Table_Name, Row_Count``; any case).
+
+    Returns ``table_name, rows_inserted, rejected_rows, declared_rows, status``.
+    """
+    run_id = new_run_id()
+    declared = {r[0]: r[1] for r in manifest.groupBy(F.lower(F.trim("Table_Name"))).agg(F.sum("Row_Count")).collect()}
+    out = []
+    for name, path in files.items():
+        table = f"ret_{name}"
+        fit, rejected = split_csv(wh.spark, path, BRONZE[name])
+        wh.log_starts("bronze", run_id, "bronze.load_bronze", [table], _now())
+        aside = _write(wh, "bronze", f"rejected_{name}", run_id, lambda r=rejected: r)
+        if aside.error is None and aside.rows > max_rejects:
+            aside.error = f"{aside.rows} lines do not fit the declared schema (limit {max_rejects})"
+        attempt = aside if aside.error else _write(wh, "bronze", table, run_id, lambda f=fit: f, BRONZE[name])
+        entry = LogEntry("bronze.load_bronze", f"bronze.{table}", aside.start, attempt.end, attempt.rows, "SUCCESS")
+        if attempt.error is not None:
+            entry.rows, entry.status, entry.error = None, "FAILED", attempt.error
+        wh.append_log("bronze", run_id, [entry])
+        if attempt.error is not None:
+            raise LoadFailed(f"bronze.{table}: {attempt.error}")
+        out.append((f"bronze.{table}", attempt.rows, aside.rows, declared.get(name), "SUCCESS"))
+    return wh.spark.createDataFrame(out, "table_name string, rows_inserted bigint, rejected_rows bigint, "
+                                         "declared_rows bigint, status string")
+
+
+def rejected_lines(wh: Warehouse, source: str) -> DataFrame:
+    """``table_name, raw_line`` of the lines set aside by the newest CSV load of a source."""
+    run_id = wh.current_runs("bronze")[f"bronze.ret_{source}"]
+    return wh.read_version("bronze", f"rejected_{source}", run_id)

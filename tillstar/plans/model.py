@@ -173,10 +173,9 @@ class RetailModel:
     def member_ids(self, table: str, col: str) -> DataFrame:
         """Ids that have a member in the table's dimension, for semi joins.
 
-        Dedup keeps every non-NULL key, so the members are exactly the
-        non-NULL raw ids; a semi join ignores repeats, so no dedup shuffle is
-        needed. Reads one column."""
-        ids = self.raw(table).select(col).where(F.col(col).isNotNull())
+        They come from the cleaned table: a table that breaks its contract fails
+        every report on sales, as it fails the dimension."""
+        ids = self.silver_table(table).select(col)
         if table == "promotions":
             ids = ids.unionByName(self.spark.range(1).select(F.lit(0).cast("bigint").alias(col)))
         return ids

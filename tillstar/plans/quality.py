@@ -22,7 +22,15 @@ from tillstar.operators.checks import contract_violations as _table_violations
 from tillstar.operators.ordering import sample_rows
 from tillstar.operators.sets import union_all
 from tillstar.plans.star_sql import STAR_CTES, parse_date_sql, parse_time_sql
-from tillstar.sources.contracts import BRONZE, CORE_SOURCES, GOLD_STORE_STAR, SILVER, STORE_FACT_KEYS
+from tillstar.sources.contracts import (
+    BRONZE,
+    CORE_SOURCES,
+    FACT_GRAINS,
+    FACT_KEYS,
+    GOLD_STORE_STAR,
+    SILVER,
+    STORE_FACT_KEYS,
+)
 
 Layers = Mapping[tuple[str, str], DataFrame]
 
@@ -180,6 +188,40 @@ def _key_presence(fact: DataFrame, fact_keys: Sequence[tuple[str, str]], layers:
     return out
 
 
+def online_star_validation(tables: Mapping[str, DataFrame], items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Checks of the published online star as ``check_name, subject, value``.
+
+    ``tables`` are the gold tables of both stars, ``items`` and ``orders`` the silver
+    web order lines and orders. ``facts_using`` counts the facts with a row in a
+    dimension. Each fact is read once for all its keys."""
+    layers = {("gold", t): df for t, df in tables.items()}
+    online = tables["fact_online_sales"]
+
+    def rows(check: str, values: DataFrame) -> DataFrame:
+        """A row for each column of the single row in ``values``."""
+        names = values.columns
+        each = F.stack(F.lit(len(names)), *(x for n in names for x in (F.lit(n), F.col(f"`{n}`").cast("bigint"))))
+        return values.select(each.alias("subject", "value")).select(F.lit(check).alias("check_name"), "subject", "value")
+
+    size = online.agg(F.count(F.lit(1)).alias("fact_online_sales"))
+    matched = items.join(orders.select("Order_ID"), "Order_ID").agg(F.count(F.lit(1)).alias("matched"))
+    found = []
+    for fact, keys in FACT_KEYS.items():
+        flagged = _key_presence(tables[fact], keys, layers)
+        found.append(flagged.agg(*(F.count(f"_in_{dim}").alias(dim) for _, dim in keys),
+                                 *(F.count_if(F.col(f"_in_{dim}").isNull()).alias(f"{key} -> {dim}") for key, dim in keys)))
+    uses = union_all([rows("facts_using", used.select(*(F.col(dim) > 0 for _, dim in keys)).toDF(*(dim for _, dim in keys)))
+                      for used, keys in zip(found, FACT_KEYS.values())])
+    return union_all([
+        rows("row_count", tables["dim_warehouse"].agg(F.count(F.lit(1)).alias("dim_warehouse"))), rows("row_count", size),
+        rows("reconciliation", matched.crossJoin(size).select((F.col("matched") - F.col("fact_online_sales")).alias("fact_online_sales"))),
+        rows("grain_duplicates", _repeated_groups(online, [F.col(c) for c in FACT_GRAINS["fact_online_sales"]])
+             .toDF("fact_online_sales")),
+        rows("orphans", found[1].select(*(F.col(f"`{key} -> {dim}`") for key, dim in FACT_KEYS["fact_online_sales"]))),
+        uses.groupBy("check_name", "subject").agg(F.sum("value").alias("value")),
+    ])
+
+
 def fk_orphans(layers: Layers, fact: str = "fact_store_sales",
                fact_keys: Sequence[tuple[str, str]] = STORE_FACT_KEYS) -> DataFrame:
     """Fact rows whose key is NULL or missing from its dimension, per relationship."""

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.checks import enforce_contract
-from tillstar.plans import quality, rejects, reports, supply
-from tillstar.plans.loads import Interrupted, load_all, load_bronze, load_gold, load_log_report, load_silver, stored_layers
+from tillstar.plans import quality, rejects, reports, shopping, supply
+from tillstar.plans.loads import Interrupted, load_all, load_bronze, load_gold, load_log_report, load_silver, load_supply, stored_layers
 from tillstar.plans.model import RetailModel
 from tillstar.session import storage_root
 from tillstar.sources.contracts import CORE_SOURCES, GOLD_STORE_STAR, SILVER
@@ -106,6 +106,8 @@ approx_distinct_customers_by_store_month = _report(reports.approx_distinct_custo
 approx_basket_value_percentiles = _report(reports.approx_basket_value_percentiles)
 dropped_line_reasons = _report(rejects.dropped_line_reasons)
 loyalty_tier_sales = _report(reports.loyalty_tier_sales)
+products_bought_together = _report(shopping.products_bought_together)
+customer_retention_by_cohort = _report(shopping.customer_retention_by_cohort)
 
 
 def _layers(spark: SparkSession, sf_dir: str):
@@ -322,3 +324,7 @@ def full_refresh_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 STORE_STAR_TABLES = tuple(t for t, _ in GOLD_STORE_STAR)
+
+
+def supply_silver_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return load_supply(SourceSet(spark, sf_dir), fresh_warehouse(spark, "supply-load"))

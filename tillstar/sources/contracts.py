@@ -189,6 +189,9 @@ GOLD_STORE_STAR = (
     ("fact_store_sales", "Store_Sales_SK"),
 )
 
+# Both stars on shared dimensions.
+GOLD_BOTH_STARS = (*GOLD_STORE_STAR, ("dim_warehouse", "Warehouse_Key"), ("fact_online_sales", "Online_Sales_SK"))
+
 # Foreign keys of the store sales fact: (key column, dimension).
 STORE_FACT_KEYS = (
     ("Date_Key", "dim_date"),
@@ -208,3 +211,10 @@ ONLINE_FACT_KEYS = (
     ("Warehouse_Key", "dim_warehouse"),
     ("Promotion_Key", "dim_promotion"),
 )
+
+# Key columns and grain of each fact; grains compare without case.
+FACT_KEYS = {"fact_store_sales": STORE_FACT_KEYS, "fact_online_sales": ONLINE_FACT_KEYS}
+FACT_GRAINS = {
+    "fact_store_sales": ("Transaction_Number", "Transaction_Line_No"),
+    "fact_online_sales": ("Order_Number", "Order_Item_Number"),
+}

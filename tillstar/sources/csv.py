@@ -71,6 +71,28 @@ def csv_with_rejects(
     return good, rejected
 
 
+def split_csv(spark: SparkSession, paths: str | Sequence[str], contract: TableContract) -> tuple[DataFrame, DataFrame]:
+    """Lines that fit the declared schema, converted, and the others whole
+    (``table_name, raw_line``).
+
+    A line fits if it has all its fields, every field converts and no text is
+    over its limit. Each side reads the files on its own, so nothing is stored."""
+    fields = [StructField(c.name, StringType(), True) for c in contract.columns]
+    lines = (spark.read.schema(StructType([*fields, StructField(CORRUPT, StringType(), True)])).options(**CSV_OPTIONS)
+             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+             .csv(paths if isinstance(paths, str) else list(paths)))
+    bad = F.col(CORRUPT).isNotNull()
+    for c in contract.columns:
+        if c.type != "string":
+            bad |= F.col(c.name).isNotNull() & F.col(c.name).try_cast(c.type).isNull()
+        elif c.max_length is not None:
+            bad |= F.coalesce(F.length(c.name) > c.max_length, F.lit(False))
+    # Fields are not quoted, so joining them gives the line back.
+    line = F.concat_ws(",", *(F.coalesce(c.name, F.lit("")) for c in contract.columns))
+    rejected = lines.where(bad).select(F.lit(contract.name).alias("table_name"), F.coalesce(CORRUPT, line).alias("raw_line"))
+    return lines.where(~bad).select(*(F.col(c.name).cast(c.type) for c in contract.columns)), rejected
+
+
 def reject_summary(good: DataFrame, rejected: DataFrame) -> DataFrame:
     """(outcome, rows): converted and rejected row counts of one load."""
     a = good.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("converted").alias("outcome"), "rows")

@@ -5,8 +5,9 @@ and then appends a row to the layer's load log
 (``<root>/<layer>/load_log``). Readers take the newest version whose load
 logged SUCCESS, so a load that fails (a broken contract, a crash) leaves the
 previous table readable and a rerun replaces rather than appends. Gold
-publishes its eight tables by appending their eight SUCCESS rows in one
-write, which makes the whole star switch at once. Everything goes through
+publishes its eight tables by appending their SUCCESS rows in one
+write, which makes the whole star switch at once. Starts are logged before any
+table is written, so a run that is killed leaves a row for each table it began. Everything goes through
 Spark's own readers and writers, so the root may be any filesystem the
 cluster shares. One writer per warehouse is assumed: it numbers log rows
 from the last id it has seen.
@@ -32,6 +33,9 @@ LOG_SCHEMA = (
 )
 
 
+START_SCHEMA = "run_id string, procedure_name string, table_name string, load_start_time timestamp_ntz"
+
+
 class LoadFailed(RuntimeError):
     """A table load broke its contract or its job failed; details are logged."""
 
@@ -72,6 +76,22 @@ class Warehouse:
         log = read_if_exists(self.spark, self.log_path(layer), LOG_SCHEMA)
         return self.spark.createDataFrame([], LOG_SCHEMA) if log is None else log
 
+    def log_starts(self, layer: str, run_id: str, procedure: str, tables: list[str], at: dt.datetime) -> None:
+        """Record that ``tables`` are about to load, in one write."""
+        rows = [(run_id, procedure, f"{layer}.{t}", at) for t in tables]
+        if rows:
+            (self.spark.createDataFrame(rows, START_SCHEMA).coalesce(1).write.mode("append")
+             .parquet(f"{self.root}/{layer}/load_starts"))
+
+    def read_history(self, layer: str) -> DataFrame:
+        """The load log, with a STARTED row for each table of a run that never logged an outcome."""
+        log = self.read_log(layer)
+        starts = read_if_exists(self.spark, f"{self.root}/{layer}/load_starts", START_SCHEMA)
+        if starts is None:
+            return log
+        killed = starts.join(log.select("run_id").distinct(), "run_id", "left_anti")
+        return log.unionByName(killed.withColumn("status", F.lit("STARTED")), allowMissingColumns=True)
+
     def append_log(self, layer: str, run_id: str, entries: list[LogEntry]) -> None:
         """Append entries in one write (one file), numbering them after the
         log's current last id."""
