@@ -5,10 +5,22 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bronze_frame
-from tillstar.plans import quality
-from tillstar.plans.loads import Interrupted, load_all, load_bronze, load_gold, load_log_report, load_silver, stored_layers
-from tillstar.sources.contracts import CORE_SOURCES, SILVER_ORDER
+from tests.helpers import bronze_frame, rows, source_set
+from tillstar.plans import gold, quality
+from tillstar.plans.loads import (
+    Interrupted,
+    load_all,
+    load_both_stars,
+    load_bronze,
+    load_bronze_csv,
+    load_gold,
+    load_log_report,
+    load_silver,
+    rejected_lines,
+    stored_layers,
+    validate_star,
+)
+from tillstar.sources.contracts import CORE_SOURCES, GOLD_BOTH_STARS, SILVER_ORDER
 from tillstar.sources.raw import SourceSet
 from tillstar.sources.warehouse import LoadFailed, Warehouse
 
@@ -77,3 +89,64 @@ def test_failed_gold_keeps_previous_star(spark, small_dir, scratch):
         load_gold(wh)
     assert stored_layers(wh)[("gold", "dim_promotion")].count() == before
     assert wh.read_log("gold").where("status = 'FAILED'").count() == 1
+
+
+def with_warehouses(src: SourceSet) -> SourceSet:
+    """A made-up name for each warehouse that ships orders."""
+    ids = src.raw("online_orders").where("Warehouse_ID is not null").select("Warehouse_ID").distinct()
+    return src.with_table("warehouses", ids.selectExpr("Warehouse_ID", "'W' as Warehouse_Name", "'C' as City", "'S' as State"))
+
+
+def test_both_stars_publish_together_or_not_at_all(spark, small_dir, scratch, monkeypatch):
+    wh, src = Warehouse(spark, scratch), with_warehouses(SourceSet(spark, small_dir))
+    loaded = {r.table_name: r.rows_inserted for r in load_both_stars(src, wh).collect()}
+    assert len(loaded) == 10 and min(loaded.values()) > 0
+    tables = wh.layer_tables("gold")
+    checks = {(r.check_name, r.subject): r.value for r in quality.online_star_validation(
+        tables, wh.read("silver", "online_order_items"), wh.read("silver", "online_orders")).collect()}
+    assert len(checks) == 17 and checks["row_count", "fact_online_sales"] == loaded["gold.fact_online_sales"]
+    assert {s for (c, s), v in checks.items() if c == "facts_using" and v == 2} == {
+        "dim_date", "dim_customer", "dim_product", "dim_promotion"}
+    assert all(v == 0 for (c, _), v in checks.items() if c in ("orphans", "grain_duplicates"))
+
+    # Planted faults: a warehouse key that no warehouse has, and a line that stands twice.
+    online = tables["fact_online_sales"]
+    lost = online.withColumn("Warehouse_Key", F.when(F.col("Online_Sales_SK") == 1, 99).otherwise(F.col("Warehouse_Key")))
+    assert validate_star(tables) == []
+    assert validate_star(tables | {"fact_online_sales": lost}) == ["fact_online_sales.Warehouse_Key -> dim_warehouse missing: 1"]
+    assert validate_star(tables | {"fact_online_sales": online.union(online.where("Online_Sales_SK = 1"))}) == [
+        "fact_online_sales grain repeated: 1"]
+    before = wh.current_runs("gold")
+    monkeypatch.setattr(gold, "fact_online_sales", lambda rows: lost)
+    with pytest.raises(LoadFailed, match="Warehouse_Key"):
+        load_gold(wh, star=GOLD_BOTH_STARS)
+    assert wh.current_runs("gold") == before
+
+
+def test_killed_run_leaves_a_row_for_each_table_it_began(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    src = source_set(spark, {"brands": [(1, "A")], "departments": [(1, "D")]})
+    with monkeypatch.context() as killed:
+        killed.setattr(Warehouse, "append_log", lambda *args: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            load_bronze(src, wh, ("brands", "departments"))
+    load_bronze(src, wh, ("brands",))
+    assert [(r.table_name, r.status) for r in load_log_report(wh).collect()] == [
+        ("bronze.ret_brands", "STARTED"), ("bronze.ret_departments", "STARTED"), ("bronze.ret_brands", "SUCCESS")]
+
+
+def test_csv_load_sets_bad_lines_aside(spark, scratch):
+    """Made-up extracts; four lines of the first do not fit."""
+    lines = ["﻿Brand_ID,Brand_Name", "1, Acme ", "x,Bad id", "2,", "3," + "n" * 101, "4,one,too many", "5"]
+    for name, text in {"brands": lines, "departments": ["Department_ID,Department_Name", *["bad,bad"] * 11], "stores": ["a"]}.items():
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8", newline="") as file:
+            file.write("\r\n".join(text) + "\r\n")
+    manifest = spark.createDataFrame([("BRANDS", 6), ("Departments ", 11)], "Table_Name string, Row_Count bigint")
+    wh = Warehouse(spark, scratch + "/wh")
+    assert list(map(tuple, load_bronze_csv({"brands": f"{scratch}/brands.csv"}, manifest, wh).collect())) == [
+        ("bronze.ret_brands", 2, 4, 6, "SUCCESS")]
+    assert rows(wh.read("bronze", "ret_brands")) == [(1, " Acme "), (2, None)]
+    assert rows(rejected_lines(wh, "brands")) == sorted(("brands", line) for line in lines[2:] if line != "2,")
+    with pytest.raises(LoadFailed, match="11 lines"):
+        load_bronze_csv({t: f"{scratch}/{t}.csv" for t in ("departments", "stores")}, manifest, wh)
+    assert [r.status for r in wh.read_log("bronze").orderBy("log_id").collect()] == ["SUCCESS", "FAILED"]
