@@ -29,3 +29,19 @@ def test_reports_read_only_needed_tables(spark, small_dir):
     """Reports on the sales star read whole dimensions, whose contracts they hold; others leave customers alone."""
     text = plan_text(queries.channel_sales_by_month(spark, small_dir))
     assert [line for line in text.splitlines() if "ReadSchema" in line and "Email" in line] == []
+
+
+@pytest.mark.parametrize("name", ["daily_store_sales", "basket_stats_by_store", "weekly_sales"])
+def test_lines_are_shuffled_by_receipt_once(spark, small_dir, name):
+    """Lines and receipts each move once for their join; repeats and baskets are folded where they lie."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        text = plan_text(getattr(queries, name)(spark, small_dir))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    moves = [line for line in text.splitlines() if "Arguments: hashpartitioning(" in line and "Receipt" in line]
+    assert len(moves) == 2, moves

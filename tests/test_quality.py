@@ -84,6 +84,31 @@ def test_orphans_and_key_profile_find_planted_defects(spark):
     assert star[1] == 6 and "dim_customer" not in star[2]
 
 
+def test_links_of_two_facts(spark):
+    """Made-up keys: both facts use dim_a, one names a member that dim_b lacks, and dim_c is not used."""
+    def table(name, *keys):
+        return spark.createDataFrame([(k,) for k in keys], f"{name} int")
+
+    layers = {("gold", "fact_x"): spark.createDataFrame([(1, 7), (1, None), (2, 8)], "A int, B int"),
+              ("gold", "fact_y"): spark.createDataFrame([(2, None)], "A int, C int"),
+              ("gold", "dim_a"): table("A", 1, 2, 3), ("gold", "dim_b"): table("B", 7, None), ("gold", "dim_c"): table("C")}
+    facts = {"fact_x": (("A", "dim_a"), ("B", "dim_b")), "fact_y": (("A", "dim_a"), ("C", "dim_c"))}
+    assert rows(quality.star_links(layers, facts)) == [
+        ("fact_x", "A", "dim_a", 3, 0, 0), ("fact_x", "B", "dim_b", 1, 1, 1),
+        ("fact_y", "A", "dim_a", 1, 0, 0), ("fact_y", "C", "dim_c", 0, 0, 1)]
+    assert rows(quality.conformed_dimensions(layers, facts)) == [
+        ("dim_a", 2, "fact_x, fact_y", "Conformed Dimension  ✓"), ("dim_b", 1, "fact_x", "Used by single fact table")]
+    assert rows(quality.star_coverage(layers, facts)) == [
+        ("fact_x", 1, "dim_a", "WARNING – fewer than 2 dimensions linked"), ("fact_y", 2, "dim_a, dim_c", "Valid Star Schema  ✓")]
+    nothing = {name: df.limit(0) for name, df in layers.items()}
+    assert [r.orphan_count for r in quality.fk_orphans(nothing, facts).collect()] == [0] * 4
+
+
+def test_fact_key_nulls(spark):
+    fact = spark.createDataFrame([(1, None, None), (2, None, 5)], "Sales_SK int, Store_Key int, Line_ID int")
+    assert rows(quality.fact_key_nulls({("gold", "fact_store_sales"): fact})) == [("Line_ID", 1), ("Store_Key", 2)]
+
+
 def test_grain_duplicates_count_groups_not_rows(spark):
     df = spark.createDataFrame([("A", 1)] * 3 + [("b", 2)], "Transaction_Number string, Transaction_Line_No bigint")
     layers = {("gold", "fact_store_sales"): df,

@@ -7,7 +7,7 @@ data see the same keys. A repeated business key fails the dimension.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,26 +81,27 @@ def _key_lookup(dim: DataFrame, business_key: str, key: str, as_name: str) -> Da
     return dim.select(F.col(business_key).alias(as_name), F.col(key))
 
 
-def collapse_repeats(fact: DataFrame, grain: Sequence[Column], what: str) -> DataFrame:
+def collapse_repeats(fact: DataFrame, grain: Sequence[Column | str], what: str) -> DataFrame:
     """Keep exact repeats once; fail when rows sharing the grain differ.
 
     One grouped aggregate by the grain does both: map-side partial
     aggregation folds repeats before the shuffle (a line repeated a million
     times costs one row per map task), and a group whose smallest and
-    largest rows differ is a conflict.
+    largest rows differ is a conflict. Grain columns given by name pass through
+    untouched, so rows that lie together by one of them stay so for later groupings.
     """
-    cols = fact.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    grouped = fact.groupBy(*[g.alias(f"_g{i}") for i, g in enumerate(grain)]).agg(
-        F.min(row).alias("_lo"), F.max(row).alias("_hi")
-    )
+    by_name = [g for g in grain if isinstance(g, str)]
+    row = F.struct(*[F.col(c) for c in fact.columns if c not in by_name])
+    groups = [g if isinstance(g, str) else g.alias(f"_g{i}") for i, g in enumerate(grain)]
+    grouped = fact.groupBy(*groups).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     # The check wraps the row itself, so no output column can be pruned away from it.
     checked = grouped.select(
+        *by_name,
         F.when(F.col("_lo") != F.col("_hi"), F.raise_error(F.lit(f"{what}: rows sharing the grain differ")))
         .otherwise(F.col("_lo"))
-        .alias("_row")
+        .alias("_row"),
     )
-    return checked.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    return checked.select(*[F.col(c if c in by_name else f"_row.{c}").alias(c) for c in fact.columns])
 
 
 STORE_FACT_COLUMNS = (
@@ -110,78 +111,75 @@ STORE_FACT_COLUMNS = (
 )
 
 # Resolved store sales lines: the fact's grain and measures with business ids.
+# ``Receipt`` is the receipt's id in one spelling; all lines of a receipt lie together.
 STORE_LINE_COLUMNS = (
-    "Transaction_Date", "Customer_ID", "Product_ID", "Store_ID", "Register_ID", "Employee_ID",
+    "Receipt", "Transaction_Date", "Customer_ID", "Product_ID", "Store_ID", "Register_ID", "Employee_ID",
     "Promotion_ID", "Transaction_Number", "Transaction_Line_No", "Quantity", "Unit_Price",
     "Gross_Sales_Amount", "Discount_Amount", "Net_Sales_Amount",
 )
 
+# Dimensions of a store sales line besides its date: business id and key column.
+STORE_MEMBERS = {
+    "dim_customer": ("Customer_ID", "Customer_Key"),
+    "dim_product": ("Product_ID", "Product_Key"),
+    "dim_store": ("Store_ID", "Store_Key"),
+    "dim_register": ("Register_ID", "Register_Key"),
+    "dim_employee": ("Employee_ID", "Employee_Key"),
+    "dim_promotion": ("Promotion_ID", "Promotion_Key"),
+}
 
-def resolved_store_lines(
-    items: DataFrame,
-    pos: DataFrame,
-    customer_ids: DataFrame,
-    product_ids: DataFrame,
-    store_ids: DataFrame,
-    register_ids: DataFrame,
-    employee_ids: DataFrame,
-    promotion_ids: DataFrame,
-    checked: bool = True,
-) -> DataFrame:
+
+def keyed_members(dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Id and key of each dimension's members, by id column, for ``resolved_store_lines``."""
+    return {col: dims[name].select(col, key) for name, (col, key) in STORE_MEMBERS.items()}
+
+
+def resolved_store_lines(items: DataFrame, pos: DataFrame, members: Mapping[str, DataFrame],
+                         checked: bool = True) -> DataFrame:
     """Silver lines whose receipt and every dimension member exist, one row
     per distinct line (exact repeats collapse; lines sharing a grain but
     differing fail the query, unless ``checked`` is off: audits then see
     the conflicting rows and count them).
 
-    Each ``*_ids`` frame holds one id column named as in the fact's source.
-    Receipt-level members are checked on receipts (fewer rows than lines)
-    with semi joins, then lines join their receipt on the id ignoring case.
+    ``members`` has a frame for each id column: the ids alone, or ids with the
+    key that then takes the id's place. Receipts meet their dimensions before
+    the lines do (fewer rows), so each dimension is joined once. Lines are
+    shuffled once, by receipt, and repeats collapse where they lie.
     A NULL or unknown id drops the line, as the star's inner joins do.
     """
-    receipts = pos.select(
-        id_match_key("Transaction_ID").alias("_rk"), "Transaction_Date",
-        "Customer_ID", "Store_ID", "Register_ID", "Employee_ID",
-    )
-    for ids, col in ((customer_ids, "Customer_ID"), (store_ids, "Store_ID"),
-                     (register_ids, "Register_ID"), (employee_ids, "Employee_ID")):
-        receipts = receipts.join(ids, col, "left_semi")
-    lines = items.select(
-        id_match_key("Transaction_ID").alias("_rk"), F.col("Transaction_ID").alias("Transaction_Number"),
-        F.col("Line_ID").alias("Transaction_Line_No"), "Product_ID", "Promotion_ID", "Quantity", "Unit_Price",
-        F.col("Sales_Amount").alias("Gross_Sales_Amount"),
-        F.coalesce(F.col("Discount_Amount"), F.lit(0).cast("decimal(12,2)")).alias("Discount_Amount"),
-        F.coalesce(F.col("Net_Sales_Amount"), F.col("Sales_Amount")).alias("Net_Sales_Amount"),
-    )
-    lines = lines.join(product_ids, "Product_ID", "left_semi").join(promotion_ids, "Promotion_ID", "left_semi")
-    joined = lines.join(receipts, "_rk").select(*STORE_LINE_COLUMNS)
+    names = {c: c for c in STORE_LINE_COLUMNS}
+
+    def resolve(rows: DataFrame, *ids: str) -> DataFrame:
+        for col in ids:
+            key = [c for c in members[col].columns if c != col]
+            rows = rows.join(members[col], col, "inner" if key else "left_semi")
+            if key:
+                rows, names[col] = rows.drop(col), key[0]
+        return rows
+
+    receipts = resolve(
+        pos.select(id_match_key("Transaction_ID").alias("Receipt"), "Transaction_Date",
+                   "Customer_ID", "Store_ID", "Register_ID", "Employee_ID"),
+        "Store_ID", "Register_ID", "Employee_ID", "Customer_ID")
+    lines = resolve(
+        items.select(
+            id_match_key("Transaction_ID").alias("Receipt"), F.col("Transaction_ID").alias("Transaction_Number"),
+            F.col("Line_ID").alias("Transaction_Line_No"), "Product_ID", "Promotion_ID", "Quantity", "Unit_Price",
+            F.col("Sales_Amount").alias("Gross_Sales_Amount"),
+            F.coalesce(F.col("Discount_Amount"), F.lit(0).cast("decimal(12,2)")).alias("Discount_Amount"),
+            F.coalesce(F.col("Net_Sales_Amount"), F.col("Sales_Amount")).alias("Net_Sales_Amount")),
+        "Product_ID", "Promotion_ID")
+    joined = lines.join(receipts, "Receipt").select(*names.values())
     if not checked:
         return joined.distinct()
-    grain = [F.upper(F.col("Transaction_Number")), F.col("Transaction_Line_No")]
-    return collapse_repeats(joined, grain, "fact_store_sales")
+    return collapse_repeats(joined, ["Receipt", "Transaction_Line_No"], "fact_store_sales")
 
 
-def fact_store_sales(
-    lines: DataFrame,
-    customer: DataFrame,
-    product: DataFrame,
-    store: DataFrame,
-    register: DataFrame,
-    employee: DataFrame,
-    promotion: DataFrame,
-) -> DataFrame:
-    """Swap business ids for the dimensions' keys and number the rows.
-
-    ``lines`` are resolved store lines, so every id has its member and the
-    inner joins drop nothing. The rows are stored once and numbered as they lie."""
-    out = lines
-    for dim, col, key in ((customer, "Customer_ID", "Customer_Key"), (product, "Product_ID", "Product_Key"),
-                          (store, "Store_ID", "Store_Key"), (register, "Register_ID", "Register_Key"),
-                          (employee, "Employee_ID", "Employee_Key"), (promotion, "Promotion_ID", "Promotion_Key")):
-        out = out.join(_key_lookup(dim, col, key, col), col)
-    keyed = out.select(
-        date_key("Transaction_Date").alias("Date_Key"),
-        *STORE_FACT_COLUMNS[1:],
-    )
+def fact_store_sales(lines: DataFrame) -> DataFrame:
+    """The fact from resolved store lines that carry the dimensions' keys.
+
+    The rows are stored once and numbered as they lie."""
+    keyed = lines.select(date_key("Transaction_Date").alias("Date_Key"), *STORE_FACT_COLUMNS[1:])
     return number_rows(cut_lineage(keyed), "Store_Sales_SK").select("Store_Sales_SK", *STORE_FACT_COLUMNS)
 
 

@@ -206,11 +206,8 @@ def _dimensions(s: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
 def _facts(s: dict[str, DataFrame], d: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     """Fact builders over silver tables and the written dimensions."""
     def store() -> DataFrame:
-        members = (("customer", "Customer_ID"), ("product", "Product_ID"), ("store", "Store_ID"),
-                   ("register", "Register_ID"), ("employee", "Employee_ID"), ("promotion", "Promotion_ID"))
-        lines = gold.resolved_store_lines(s["transaction_items"], s["pos_transactions"],
-                                          *(d[f"dim_{name}"].select(key) for name, key in members))
-        return gold.fact_store_sales(lines, *(d[f"dim_{name}"] for name, _ in members))
+        return gold.fact_store_sales(gold.resolved_store_lines(
+            s["transaction_items"], s["pos_transactions"], gold.keyed_members(d)))
 
     def online() -> DataFrame:
         return gold.fact_online_sales(gold.online_sales_rows(

@@ -180,44 +180,28 @@ class RetailModel:
             ids = ids.unionByName(self.spark.range(1).select(F.lit(0).cast("bigint").alias(col)))
         return ids
 
-    def _store_lines(self, checked: bool) -> DataFrame:
-        return gold.resolved_store_lines(
-            self.transaction_items,
-            self.pos_transactions,
-            self.member_ids("customers", "Customer_ID"),
-            self.member_ids("products", "Product_ID"),
-            self.member_ids("stores", "Store_ID"),
-            self.member_ids("registers", "Register_ID"),
-            self.member_ids("employees", "Employee_ID"),
-            self.member_ids("promotions", "Promotion_ID"),
-            checked=checked,
-        )
-
-    def _fact_store_sales(self, lines: DataFrame) -> DataFrame:
-        return gold.fact_store_sales(
-            lines,
-            self.dim_customer,
-            self.dim_product,
-            self.dim_store,
-            self.dim_register,
-            self.dim_employee,
-            self.dim_promotion,
-        )
-
     @cached_property
     def store_lines(self) -> DataFrame:
         """Resolved store sales lines: the fact's rows with business ids."""
-        return self._store_lines(checked=True)
+        tables = {"Customer_ID": "customers", "Product_ID": "products", "Store_ID": "stores",
+                  "Register_ID": "registers", "Employee_ID": "employees", "Promotion_ID": "promotions"}
+        members = {col: self.member_ids(table, col) for col, table in tables.items()}
+        return gold.resolved_store_lines(self.transaction_items, self.pos_transactions, members)
+
+    def _fact_store_sales(self, checked: bool) -> DataFrame:
+        members = gold.keyed_members({name: self.gold_table(name) for name in gold.STORE_MEMBERS})
+        return gold.fact_store_sales(
+            gold.resolved_store_lines(self.transaction_items, self.pos_transactions, members, checked))
 
     @cached_property
     def fact_store_sales(self) -> DataFrame:
-        return self._fact_store_sales(self.store_lines)
+        return self._fact_store_sales(checked=True)
 
     @cached_property
     def fact_store_sales_unchecked(self) -> DataFrame:
         """The fact as audits see it: exact repeats collapse, but lines that
         share a grain and differ stay, so grain checks can count them."""
-        return self._fact_store_sales(self._store_lines(checked=False))
+        return self._fact_store_sales(checked=False)
 
     @cached_property
     def fact_online_sales(self) -> DataFrame:

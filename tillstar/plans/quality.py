@@ -177,15 +177,33 @@ def key_profile(layers: Layers, keys: Sequence[tuple[str, str]] = GOLD_STORE_STA
     )
 
 
-def _key_presence(fact: DataFrame, fact_keys: Sequence[tuple[str, str]], layers: Layers) -> DataFrame:
-    """The fact's key columns plus one ``_in_<dim>`` flag per relationship,
-    via left joins to each dimension's distinct keys (one fact scan)."""
-    out = fact.select(*[k for k, _ in fact_keys])
-    for key, dim in fact_keys:
-        keys = layers[("gold", dim)].select(F.col(key).alias(f"_k_{dim}")).where(F.col(f"_k_{dim}").isNotNull())
-        keys = keys.distinct().withColumn(f"_in_{dim}", F.lit(True))
-        out = out.join(keys, out[key] == keys[f"_k_{dim}"], "left").drop(f"_k_{dim}")
-    return out
+def star_links(layers: Layers, facts: Mapping[str, Sequence[tuple[str, str]]] | None = None) -> DataFrame:
+    """How the keys of facts meet their dimensions, one row per relationship:
+    ``fact_table, key_column, dimension_table`` and the fact's rows whose key is
+    ``matched``, ``unknown`` to the dimension or ``missing`` (NULL).
+
+    Each fact and dimension is read once. Their keys go through one grouping,
+    counted before the shuffle, in which every key learns whether its dimension
+    lists it and how many rows of each fact carry it. No fact is joined."""
+    facts = facts or {"fact_store_sales": STORE_FACT_KEYS}
+    links = [(fact, key, dim) for fact, keys in facts.items() for key, dim in keys]
+
+    def keys_of(table: str, keys: Sequence[tuple[str, str]], fact: Column) -> DataFrame:
+        pairs = [x for key, dim in keys for x in (F.lit(dim), F.col(key).cast("bigint"))]
+        return layers[("gold", table)].select(F.stack(F.lit(len(keys)), *pairs).alias("dim", "key"), fact.alias("fact"))
+
+    used = [keys_of(fact, keys, F.lit(fact)) for fact, keys in facts.items()]
+    listed = [keys_of(dim, [(key, dim)], F.lit(None).cast("string")).where("key is not null")
+              for dim, key in {dim: key for _, key, dim in links}.items()]
+    by_key = union_all(used + listed).groupBy("dim", "key").agg(
+        F.bool_or(F.col("fact").isNull()).alias("listed"), *(F.count_if(F.col("fact") == fact).alias(fact) for fact in facts))
+    kinds = {"matched": F.col("listed"), "unknown": ~F.col("listed") & F.col("key").isNotNull(), "missing": F.col("key").isNull()}
+    sums = [F.coalesce(F.sum(F.when((F.col("dim") == dim) & is_kind, F.col(fact))), F.lit(0)).alias(f"{i}_{kind}")
+            for i, (fact, _, dim) in enumerate(links) for kind, is_kind in kinds.items()]
+    cells = [x for i, link in enumerate(links)
+             for x in (*map(F.lit, link), *(F.col(f"{i}_{kind}") for kind in kinds))]
+    return by_key.agg(*sums).select(
+        F.stack(F.lit(len(links)), *cells).alias("fact_table", "key_column", "dimension_table", *kinds))
 
 
 def online_star_validation(tables: Mapping[str, DataFrame], items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -205,48 +223,32 @@ def online_star_validation(tables: Mapping[str, DataFrame], items: DataFrame, or
 
     size = online.agg(F.count(F.lit(1)).alias("fact_online_sales"))
     matched = items.join(orders.select("Order_ID"), "Order_ID").agg(F.count(F.lit(1)).alias("matched"))
-    found = []
-    for fact, keys in FACT_KEYS.items():
-        flagged = _key_presence(tables[fact], keys, layers)
-        found.append(flagged.agg(*(F.count(f"_in_{dim}").alias(dim) for _, dim in keys),
-                                 *(F.count_if(F.col(f"_in_{dim}").isNull()).alias(f"{key} -> {dim}") for key, dim in keys)))
-    uses = union_all([rows("facts_using", used.select(*(F.col(dim) > 0 for _, dim in keys)).toDF(*(dim for _, dim in keys)))
-                      for used, keys in zip(found, FACT_KEYS.values())])
+    links = star_links(layers, FACT_KEYS)
+    uses = links.groupBy(F.lit("facts_using").alias("check_name"), F.col("dimension_table").alias("subject")).agg(
+        F.count_if(F.col("matched") > 0).alias("value"))
+    orphans = links.where(F.col("fact_table") == "fact_online_sales").select(
+        F.lit("orphans").alias("check_name"), F.concat_ws(" -> ", "key_column", "dimension_table").alias("subject"),
+        (F.col("unknown") + F.col("missing")).alias("value"))
     return union_all([
         rows("row_count", tables["dim_warehouse"].agg(F.count(F.lit(1)).alias("dim_warehouse"))), rows("row_count", size),
         rows("reconciliation", matched.crossJoin(size).select((F.col("matched") - F.col("fact_online_sales")).alias("fact_online_sales"))),
         rows("grain_duplicates", _repeated_groups(online, [F.col(c) for c in FACT_GRAINS["fact_online_sales"]])
              .toDF("fact_online_sales")),
-        rows("orphans", found[1].select(*(F.col(f"`{key} -> {dim}`") for key, dim in FACT_KEYS["fact_online_sales"]))),
-        uses.groupBy("check_name", "subject").agg(F.sum("value").alias("value")),
+        orphans, uses,
     ])
 
 
-def fk_orphans(layers: Layers, fact: str = "fact_store_sales",
-               fact_keys: Sequence[tuple[str, str]] = STORE_FACT_KEYS) -> DataFrame:
+def fk_orphans(layers: Layers, facts: Mapping[str, Sequence[tuple[str, str]]] | None = None) -> DataFrame:
     """Fact rows whose key is NULL or missing from its dimension, per relationship."""
-    flagged = _key_presence(layers[("gold", fact)], fact_keys, layers)
-    wide = flagged.agg(*[
-        F.count(F.when(F.col(f"_in_{dim}").isNull(), 1)).alias(f"{key} -> {dim}") for key, dim in fact_keys
-    ])
-    stack = F.stack(F.lit(len(fact_keys)), *[x for key, dim in fact_keys
-                                             for x in (F.lit(f"{fact}.{key} -> {dim}"), F.col(f"`{key} -> {dim}`"))])
-    return wide.select(stack.alias("relationship_name", "orphan_count"))
+    name = F.concat("fact_table", F.lit("."), "key_column", F.lit(" -> "), "dimension_table")
+    return star_links(layers, facts).select(
+        name.alias("relationship_name"), (F.col("unknown") + F.col("missing")).alias("orphan_count"))
 
 
 def star_coverage(layers: Layers, facts: Mapping[str, Sequence[tuple[str, str]]] | None = None) -> DataFrame:
     """Dimensions each fact links to (every non-NULL key resolves)."""
-    facts = facts or {"fact_store_sales": STORE_FACT_KEYS}
-    parts = []
-    for fact, fact_keys in facts.items():
-        flagged = _key_presence(layers[("gold", fact)], fact_keys, layers)
-        wide = flagged.agg(*[
-            F.count(F.when(F.col(key).isNotNull() & F.col(f"_in_{dim}").isNull(), 1)).alias(dim)
-            for key, dim in fact_keys
-        ])
-        linked = F.array_compact(F.array(*[F.when(F.col(dim) == 0, F.lit(dim)) for _, dim in fact_keys]))
-        parts.append(wide.select(F.lit(fact).alias("fact_table"), F.array_sort(linked).alias("_dims")))
-    out = union_all(parts)
+    linked = F.when(F.col("unknown") == 0, F.col("dimension_table"))
+    out = star_links(layers, facts).groupBy("fact_table").agg(F.array_sort(F.collect_set(linked)).alias("_dims"))
     n = F.size("_dims").cast("bigint")
     return out.select(
         "fact_table", n.alias("dimension_count"), F.array_join("_dims", ", ").alias("dimensions_linked"),
@@ -257,16 +259,7 @@ def star_coverage(layers: Layers, facts: Mapping[str, Sequence[tuple[str, str]]]
 
 def conformed_dimensions(layers: Layers, facts: Mapping[str, Sequence[tuple[str, str]]] | None = None) -> DataFrame:
     """Dimensions used (at least one matching key) by more than one fact."""
-    facts = facts or {"fact_store_sales": STORE_FACT_KEYS}
-    parts = []
-    for fact, fact_keys in facts.items():
-        f = layers[("gold", fact)]
-        for key, dim in fact_keys:
-            keys = layers[("gold", dim)].select(F.col(key)).where(F.col(key).isNotNull())
-            used = f.select(key).join(keys, key, "left_semi").limit(1)
-            parts.append(used.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0).select(
-                F.lit(dim).alias("dimension_table"), F.lit(fact).alias("fact_table")))
-    uses = union_all(parts)
+    uses = star_links(layers, facts).where(F.col("matched") > 0)
     out = uses.groupBy("dimension_table").agg(
         F.count(F.lit(1)).alias("fact_count"),
         F.array_join(F.array_sort(F.collect_set("fact_table")), ", ").alias("fact_tables"),

@@ -24,10 +24,6 @@ from tillstar.plans.model import RetailModel
 from tillstar.plans.star_sql import STAR_CTES
 
 
-def _receipt(col: str = "Transaction_Number") -> Column:
-    return F.upper(F.col(col)).alias("_receipt")
-
-
 def _sums(net_only: bool = False) -> list[Column]:
     if net_only:
         return [F.count(F.lit(1)).alias("lines"), F.sum("Net_Sales_Amount").alias("net_sales")]
@@ -71,7 +67,7 @@ def net_store_sales_by_month_department(m: RetailModel) -> DataFrame:
 
 def daily_store_sales(m: RetailModel) -> DataFrame:
     """Receipts, lines, quantity and amounts per day and store."""
-    per_receipt = m.store_lines.groupBy("Transaction_Date", "Store_ID", _receipt()).agg(*_sums())
+    per_receipt = m.store_lines.groupBy("Transaction_Date", "Store_ID", "Receipt").agg(*_sums())
     out = per_receipt.groupBy("Transaction_Date", "Store_ID").agg(*_resum())
     return out.select(
         F.col("Transaction_Date").alias("sale_date"), "Store_ID", "receipts", "lines", "quantity",
@@ -81,7 +77,7 @@ def daily_store_sales(m: RetailModel) -> DataFrame:
 
 def employee_sales(m: RetailModel) -> DataFrame:
     """Receipts and net sales per employee and the store of the receipt."""
-    per_receipt = m.store_lines.groupBy("Employee_ID", "Store_ID", _receipt()).agg(*_sums(net_only=True))
+    per_receipt = m.store_lines.groupBy("Employee_ID", "Store_ID", "Receipt").agg(*_sums(net_only=True))
     out = per_receipt.groupBy("Employee_ID", "Store_ID").agg(*_resum(net_only=True))
     names = m.employees.select("Employee_ID", F.col("Name").alias("Employee_Name"))
     return out.join(names, "Employee_ID").select(
@@ -90,7 +86,7 @@ def employee_sales(m: RetailModel) -> DataFrame:
 
 
 def _baskets(m: RetailModel) -> DataFrame:
-    return m.store_lines.groupBy("Store_ID", _receipt()).agg(
+    return m.store_lines.groupBy("Store_ID", "Receipt").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("Net_Sales_Amount").alias("net")
     )
 
@@ -116,7 +112,7 @@ def weekend_sales_by_region(m: RetailModel) -> DataFrame:
     regions = m.stores.select("Store_ID", "Region")
     per_receipt = (
         m.store_lines.join(regions, "Store_ID")
-        .groupBy("Region", is_weekend("Transaction_Date").alias("Is_Weekend"), _receipt())
+        .groupBy("Region", is_weekend("Transaction_Date").alias("Is_Weekend"), "Receipt")
         .agg(*_sums(net_only=True))
     )
     return per_receipt.groupBy("Region", "Is_Weekend").agg(
@@ -126,14 +122,14 @@ def weekend_sales_by_region(m: RetailModel) -> DataFrame:
 
 def weekly_sales(m: RetailModel) -> DataFrame:
     """Receipts and net sales per Sunday-start calendar week."""
-    per_receipt = m.store_lines.groupBy("Transaction_Date", _receipt()).agg(*_sums(net_only=True))
+    per_receipt = m.store_lines.groupBy("Transaction_Date", "Receipt").agg(*_sums(net_only=True))
     d = F.col("Transaction_Date")
     out = per_receipt.groupBy(
         F.year(d).cast("int").alias("Year_Number"), us_week(d).cast("int").alias("Week_Number_Of_Year")
     ).agg(
         F.min(d).alias("first_day"),
         F.max(d).alias("last_day"),
-        F.count_distinct("_receipt").alias("receipts"),
+        F.count_distinct("Receipt").alias("receipts"),
         money_sum("net_sales").alias("net_sales"),
     )
     return out
@@ -141,7 +137,7 @@ def weekly_sales(m: RetailModel) -> DataFrame:
 
 def top_customers_by_net_sales(m: RetailModel, top: int = 100) -> DataFrame:
     """The ``top`` customers by net store sales, ties to the smaller id."""
-    per_receipt = m.store_lines.groupBy("Customer_ID", _receipt()).agg(F.sum("Net_Sales_Amount").alias("net"))
+    per_receipt = m.store_lines.groupBy("Customer_ID", "Receipt").agg(F.sum("Net_Sales_Amount").alias("net"))
     per_customer = per_receipt.groupBy("Customer_ID").agg(
         F.count(F.lit(1)).alias("receipts"), money_sum("net").alias("net_sales")
     )
@@ -175,7 +171,7 @@ def loyalty_tier_sales(m: RetailModel) -> DataFrame:
     (which grow with the business) are joined by a shuffle, not broadcast."""
     per_receipt = m.store_lines.groupBy(
         "Customer_ID", F.year("Transaction_Date").cast("int").alias("year"),
-        F.month("Transaction_Date").cast("int").alias("month"), _receipt(),
+        F.month("Transaction_Date").cast("int").alias("month"), "Receipt",
     ).agg(F.sum("Net_Sales_Amount").alias("net"))
     per_customer = per_receipt.groupBy("Customer_ID", "year", "month").agg(
         F.count(F.lit(1)).alias("receipts"), F.sum("net").alias("net"))

@@ -24,13 +24,6 @@ from tillstar.session import cut_lineage
 from tillstar.sources.contracts import BRONZE
 from tillstar.sources.raw import SourceSet, read_if_exists
 
-# Dimension -> its business id and key columns.
-DIMENSIONS = {
-    "dim_customer": ("Customer_ID", "Customer_Key"), "dim_product": ("Product_ID", "Product_Key"),
-    "dim_store": ("Store_ID", "Store_Key"), "dim_register": ("Register_ID", "Register_Key"),
-    "dim_employee": ("Employee_ID", "Employee_Key"), "dim_promotion": ("Promotion_ID", "Promotion_Key"),
-}
-
 
 def keep_keys(members: DataFrame, business_id: str, key: str, path: str) -> DataFrame:
     """``members`` with the keys stored at ``path``, to which new ids are added."""
@@ -66,21 +59,22 @@ def merge_store_sales_batch(spark: SparkSession, batch_id: int, receipts: DataFr
     m = RetailModel(sources)
 
     dims = {}
-    for name, (business_id, key) in DIMENSIONS.items():
+    for name, (business_id, key) in gold.STORE_MEMBERS.items():
         dim = keep_keys(m.gold_table(name).drop(key), business_id, key, f"{work_dir}/keys/{name}")
         dim.write.mode("overwrite").parquet(f"{work_dir}/{name}/batch_id={batch_id}")
         dims[name] = spark.read.parquet(f"{work_dir}/{name}/batch_id={batch_id}")
 
-    resolved, offset = m.store_lines, 0
+    resolved = gold.resolved_store_lines(m.transaction_items, m.pos_transactions, gold.keyed_members(dims))
+    offset = 0
     earlier = read_if_exists(spark, fact_dir)
     if earlier is not None:
         earlier = earlier.where(F.col("batch_id") < batch_id)
         seen = earlier.select(F.upper("Transaction_Number").alias("_tn"), F.col("Transaction_Line_No").alias("_ln"))
         resolved = resolved.join(
-            seen, (F.upper(resolved["Transaction_Number"]) == seen["_tn"])
+            seen, (resolved["Receipt"] == seen["_tn"])
             & (resolved["Transaction_Line_No"] == seen["_ln"]), "left_anti")
         offset = earlier.agg(F.coalesce(F.max("Store_Sales_SK"), F.lit(0))).first()[0]
-    part = gold.fact_store_sales(resolved, *dims.values())
+    part = gold.fact_store_sales(resolved)
     part = part.withColumn("Store_Sales_SK", F.col("Store_Sales_SK") + F.lit(offset))
     part.write.mode("overwrite").parquet(f"{fact_dir}/batch_id={batch_id}")
     return spark.read.parquet(f"{fact_dir}/batch_id={batch_id}")

@@ -154,7 +154,7 @@ def daily_store_sales_stream(spark: SparkSession, receipts_dir: str, lines_dir:
             sources = sources.with_table(t, rows)
         m = RetailModel(sources)
         receipts = m.store_lines.groupBy(
-            F.col("Transaction_Date").alias("sale_date"), "Store_ID", F.upper("Transaction_Number").alias("_receipt"),
+            F.col("Transaction_Date").alias("sale_date"), "Store_ID", F.col("Receipt").alias("_receipt"),
         ).agg(
             F.count(F.lit(1)).alias("lines"), F.sum("Quantity").cast("bigint").alias("quantity"),
             F.sum("Gross_Sales_Amount").cast("decimal(22,2)").alias("gross_sales"),
