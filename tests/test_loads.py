@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +93,34 @@ def test_failed_gold_keeps_previous_star(spark, small_dir, scratch):
     assert wh.read_log("gold").where("status = 'FAILED'").count() == 1
 
 
+def test_reruns_store_only_what_changed(spark, small_dir, scratch):
+    wh, src = Warehouse(spark, scratch), SourceSet(spark, small_dir)
+
+    def versions() -> set[str]:
+        return {str(p) for layer in ("bronze", "silver", "gold") for p in Path(scratch, layer).glob("*/run=*")}
+
+    load_all(src, wh)
+    first, reader = versions(), wh.read("silver", "brands")
+    brands = rows(reader)
+    load_all(src, Warehouse(spark, scratch))
+    assert versions() == first
+    assert wh.read_log("gold").where("status = 'SUCCESS'").count() == 16
+
+    # A made-up brand: its tables are written anew, and the open reader keeps the old one.
+    more = src.raw("brands").union(bronze_frame(spark, "brands", [(500, "New")]))
+    load_all(src.with_table("brands", more), wh)
+    assert {Path(v).parent.name for v in versions() - first} == {"ret_brands", "brands"}
+    assert first <= versions() and rows(reader) == brands
+    assert wh.read("silver", "brands").count() == len(brands) + 1
+
+
+def test_content_tells_null_places_and_repeats_apart(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    tables = [[("a", None)], [(None, "a")], [("a", None)] * 2, []]
+    found = [wh.write_version(spark.createDataFrame(t, "x string, y string"), "bronze", "t", str(i))[2] for i, t in enumerate(tables)]
+    assert len(set(found)) == 4
+
+
 def with_warehouses(src: SourceSet) -> SourceSet:
     """A made-up name for each warehouse that ships orders."""
     ids = src.raw("online_orders").where("Warehouse_ID is not null").select("Warehouse_ID").distinct()

@@ -43,6 +43,26 @@ def test_cohorts_span_both_channels(spark):
     assert rows(shopping.customer_retention_by_cohort(m)) == [(first, 0, 2, 1.0), (first, 1, 1, 0.5), (first, 2, 1, 0.5), (other, 0, 1, 1.0)]
 
 
+@pytest.mark.parametrize("values", [[5], [1, 1, 1], [3, 1, 2], [1] * 7 + [2, 3, 4], list(range(20))])
+def test_fifths_follow_the_rank(spark, values):
+    scored = shopping.fifths(spark.createDataFrame([(v,) for v in values], "v int"), {"v": "score"})
+    assert rows(scored) == sorted((v, 1 + 5 * sum(w < v for w in values) // len(values)) for v in values)
+
+
+def test_customer_values_over_both_channels(spark):
+    """Made-up purchases: customer 1 has a receipt of two lines and a web order, customer 2 one order."""
+    when = "2023-01-31 10:00:00"
+    m = RetailModel(source_set(spark, {
+        "customers": [(c, "A", "B", "F", "X", "Gold", "e") for c in (1, 2, 3)], "stores": [(1, "S", "X", "Y", "Z", None)],
+        "registers": [(1, 1, 1)], "employees": [(1, "E", "F", "Clerk", 1, None)],
+        "products": [(p, "s", "P", None, None, None) for p in (1, 2)], "pos_transactions": [("t1", 1, 1, 1, 1, when)],
+        "transaction_items": [line for line in LINES if line[0] in (1, 2)],
+        "online_orders": [(1, 1, 4, "2023-03-01 00:00:00", "Returned", PRICE), (2, 2, 4, when, "Pending", PRICE)],
+        "online_order_items": [(1, 1, 1, None, 1, PRICE), (2, 2, 2, None, 3, PRICE), (2, 2, 2, None, 3, PRICE), (3, 2, 9, None, 3, PRICE)]}))
+    assert rows(shopping.customer_value_scores(m)) == [
+        (1, dt.date(2023, 3, 1), 2, Decimal(15), 3, 3, 1), (2, dt.date(2023, 1, 31), 1, Decimal(15), 1, 1, 1)]
+
+
 @pytest.mark.parametrize("table, broken", [
     ("customers", (1, None, "B", "F", "X", "Gold", "e")), ("stores", (1, None, "X", "Y", "Z", None))])
 def test_sales_reports_fail_with_their_dimensions(spark, table, broken):

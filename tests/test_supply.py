@@ -73,3 +73,20 @@ def test_cleaned_supply_tables(spark):
     assert same(m.warehouses, [(3, "North", "Ulm", None)])
     assert same(m.dim_warehouse, [(1, 3, "North", "Ulm", None)])
     assert same(m.delivery_providers, [(9, "Fast", "1")])
+
+
+def test_stock_between_counts(spark):
+    """Made-up counts of product 7 in store 1: 10, then 4 after 5 sales (1 missing), then 9 after 2 (7 added)."""
+    price = Decimal(1)
+    m = model(
+        spark,
+        inventory=[(1, 1, 7, 10, "2024-01-01 10:00:00"), (2, 1, 7, 99, "2024-01-03 10:00:00"), (3, 1, 7, 4, "2024-01-03 10:00:00"),
+                   (4, 1, 7, 9, "2024-01-03 12:00:00"), (5, 1, 7, 50, "bad"), (6, 2, 7, 3, "2024-01-01 10:00:00"),
+                   (7, 3, 8, 5, "2024-01-01 10:00:00"), (8, 3, 8, None, "2024-02-01 10:00:00")],
+        pos_transactions=[("a", 1, 1, 1, None, "2024-01-01 10:00:00"), ("b", 1, 1, 1, None, "2024-01-01 11:00:00"),
+                          ("c", 1, 1, 1, 5, "2024-01-02 09:00:00"), ("d", 1, 1, 1, 5, "2024-01-03 10:00:00"),
+                          ("e", 1, 1, 1, 5, "2024-01-03 11:00:00"), ("f", 1, 1, 1, 5, "2024-01-03 13:00:00")],
+        transaction_items=[(1, "A", 7, None, 90, price), (2, "b", 7, None, 2, price), (2, "b", 7, None, 2, price),
+                           (3, "C", 7, None, 2, price), (4, "d", 7, None, 1, price), (5, "e", 7, None, 2, price),
+                           (6, "f", 7, None, 70, price), (7, "c", 8, None, 9, price), (8, "gone", 7, None, 9, price)])
+    assert same(supply.stock_reconciliation(m), [(1, 7, 3, 10, 9, 7, 7, 1), (3, 8, 2, 5, 0, 0, 0, 5)])

@@ -77,10 +77,6 @@ def dim_promotion(promotions: DataFrame) -> DataFrame:
     return keyed_dimension(add_default_member(promotions, NO_PROMOTION), "Promotion_ID", "Promotion_Key")
 
 
-def _key_lookup(dim: DataFrame, business_key: str, key: str, as_name: str) -> DataFrame:
-    return dim.select(F.col(business_key).alias(as_name), F.col(key))
-
-
 def collapse_repeats(fact: DataFrame, grain: Sequence[Column | str], what: str) -> DataFrame:
     """Keep exact repeats once; fail when rows sharing the grain differ.
 
@@ -129,9 +125,29 @@ STORE_MEMBERS = {
 }
 
 
-def keyed_members(dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Id and key of each dimension's members, by id column, for ``resolved_store_lines``."""
-    return {col: dims[name].select(col, key) for name, (col, key) in STORE_MEMBERS.items()}
+# The same for a web order line.
+ONLINE_MEMBERS = {name: STORE_MEMBERS[name] for name in ("dim_customer", "dim_product", "dim_promotion")} | {
+    "dim_warehouse": ("Warehouse_ID", "Warehouse_Key")}
+
+
+def keyed_members(dims: Mapping[str, DataFrame], of: Mapping[str, tuple[str, str]] = STORE_MEMBERS) -> dict[str, DataFrame]:
+    """Id and key of each dimension's members, by id column, for resolving sales lines."""
+    return {col: dims[name].select(col, key) for name, (col, key) in of.items()}
+
+
+def _resolve(rows: DataFrame, members: Mapping[str, DataFrame], *ids: str) -> DataFrame:
+    """Rows whose ids all have a member. Members that carry a key give it in place of the id."""
+    for col in ids:
+        keyed = len(members[col].columns) > 1
+        rows = rows.join(members[col], col, "inner" if keyed else "left_semi")
+        rows = rows.drop(col) if keyed else rows
+    return rows
+
+
+def _carried(columns: Sequence[str], members: Mapping[str, DataFrame]) -> list[str]:
+    """``columns`` with each id replaced by the key that its members carry."""
+    keys = {col: key for col, found in members.items() for key in found.columns if key != col}
+    return [keys.get(c, c) for c in columns]
 
 
 def resolved_store_lines(items: DataFrame, pos: DataFrame, members: Mapping[str, DataFrame],
@@ -147,34 +163,30 @@ def resolved_store_lines(items: DataFrame, pos: DataFrame, members: Mapping[str,
     shuffled once, by receipt, and repeats collapse where they lie.
     A NULL or unknown id drops the line, as the star's inner joins do.
     """
-    names = {c: c for c in STORE_LINE_COLUMNS}
-
-    def resolve(rows: DataFrame, *ids: str) -> DataFrame:
-        for col in ids:
-            key = [c for c in members[col].columns if c != col]
-            rows = rows.join(members[col], col, "inner" if key else "left_semi")
-            if key:
-                rows, names[col] = rows.drop(col), key[0]
-        return rows
-
-    receipts = resolve(
+    receipts = _resolve(
         pos.select(id_match_key("Transaction_ID").alias("Receipt"), "Transaction_Date",
                    "Customer_ID", "Store_ID", "Register_ID", "Employee_ID"),
-        "Store_ID", "Register_ID", "Employee_ID", "Customer_ID")
-    lines = resolve(
+        members, "Store_ID", "Register_ID", "Employee_ID", "Customer_ID")
+    lines = _resolve(
         items.select(
             id_match_key("Transaction_ID").alias("Receipt"), F.col("Transaction_ID").alias("Transaction_Number"),
             F.col("Line_ID").alias("Transaction_Line_No"), "Product_ID", "Promotion_ID", "Quantity", "Unit_Price",
-            F.col("Sales_Amount").alias("Gross_Sales_Amount"),
-            F.coalesce(F.col("Discount_Amount"), F.lit(0).cast("decimal(12,2)")).alias("Discount_Amount"),
-            F.coalesce(F.col("Net_Sales_Amount"), F.col("Sales_Amount")).alias("Net_Sales_Amount")),
-        "Product_ID", "Promotion_ID")
-    joined = lines.join(receipts, "Receipt").select(*names.values())
+            *_line_amounts()),
+        members, "Product_ID", "Promotion_ID")
+    joined = lines.join(receipts, "Receipt").select(*_carried(STORE_LINE_COLUMNS, members))
     if not checked:
         return joined.distinct()
     return collapse_repeats(joined, ["Receipt", "Transaction_Line_No"], "fact_store_sales")
 
 
+def _line_amounts() -> list[Column]:
+    return [
+        F.col("Sales_Amount").alias("Gross_Sales_Amount"),
+        F.coalesce(F.col("Discount_Amount"), F.lit(0).cast("decimal(12,2)")).alias("Discount_Amount"),
+        F.coalesce(F.col("Net_Sales_Amount"), F.col("Sales_Amount")).alias("Net_Sales_Amount"),
+    ]
+
+
 def fact_store_sales(lines: DataFrame) -> DataFrame:
     """The fact from resolved store lines that carry the dimensions' keys.
 
@@ -190,38 +202,26 @@ ONLINE_FACT_COLUMNS = (
 )
 
 
-def online_sales_rows(
-    items: DataFrame,
-    orders: DataFrame,
-    customer: DataFrame,
-    product: DataFrame,
-    warehouse: DataFrame,
-    promotion: DataFrame,
-) -> DataFrame:
-    heads = (
-        orders.select("Order_ID", "Order_Date", "Order_Status", "Customer_ID", "Warehouse_ID")
-        .join(_key_lookup(customer, "Customer_ID", "Customer_Key", "Customer_ID"), "Customer_ID")
-        .join(_key_lookup(warehouse, "Warehouse_ID", "Warehouse_Key", "Warehouse_ID"), "Warehouse_ID")
-        .select("Order_ID", "Order_Date", "Order_Status", "Customer_Key", "Warehouse_Key")
-    )
-    joined = (
-        items.join(heads, "Order_ID")
-        .join(_key_lookup(product, "Product_ID", "Product_Key", "Product_ID"), "Product_ID")
-        .join(_key_lookup(promotion, "Promotion_ID", "Promotion_Key", "Promotion_ID"), "Promotion_ID")
-    )
-    return joined.select(
-        date_key("Order_Date").alias("Date_Key"),
-        "Customer_Key", "Product_Key", "Warehouse_Key", "Promotion_Key",
-        F.col("Order_ID").alias("Order_Number"),
-        F.col("Order_Item_ID").alias("Order_Item_Number"),
-        "Order_Status", "Quantity", "Unit_Price",
-        F.col("Sales_Amount").alias("Gross_Sales_Amount"),
-        F.coalesce(F.col("Discount_Amount"), F.lit(0).cast("decimal(12,2)")).alias("Discount_Amount"),
-        F.coalesce(F.col("Net_Sales_Amount"), F.col("Sales_Amount")).alias("Net_Sales_Amount"),
-    )
+# Resolved web order lines, with business ids.
+ONLINE_LINE_COLUMNS = (
+    "Order_Date", "Customer_ID", "Product_ID", "Warehouse_ID", "Promotion_ID", *ONLINE_FACT_COLUMNS[5:],
+)
+
+
+def resolved_online_lines(items: DataFrame, orders: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+    """Silver web order lines whose order and every dimension member exist, as
+    ``resolved_store_lines`` gives those of the tills."""
+    heads = _resolve(orders.select(F.col("Order_ID").alias("Order_Number"), "Order_Date", "Order_Status", "Customer_ID",
+                                   "Warehouse_ID"), members, "Warehouse_ID", "Customer_ID")
+    lines = _resolve(
+        items.select(F.col("Order_ID").alias("Order_Number"), F.col("Order_Item_ID").alias("Order_Item_Number"),
+                     "Product_ID", "Promotion_ID", "Quantity", "Unit_Price", *_line_amounts()),
+        members, "Product_ID", "Promotion_ID")
+    joined = lines.join(heads, "Order_Number").select(*_carried(ONLINE_LINE_COLUMNS, members))
+    return collapse_repeats(joined, ["Order_Number", "Order_Item_Number"], "fact_online_sales")
 
 
-def fact_online_sales(rows: DataFrame) -> DataFrame:
-    grain = [F.col("Order_Number"), F.col("Order_Item_Number")]
-    collapsed = collapse_repeats(rows, grain, "fact_online_sales")
-    return number_rows(cut_lineage(collapsed), "Online_Sales_SK").select("Online_Sales_SK", *ONLINE_FACT_COLUMNS)
+def fact_online_sales(lines: DataFrame) -> DataFrame:
+    """The fact from resolved web order lines that carry the dimensions' keys."""
+    keyed = lines.select(date_key("Order_Date").alias("Date_Key"), *ONLINE_FACT_COLUMNS[1:])
+    return number_rows(cut_lineage(keyed), "Online_Sales_SK").select("Online_Sales_SK", *ONLINE_FACT_COLUMNS)

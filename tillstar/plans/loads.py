@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.ordering import sort_rows
+from tillstar.operators.sets import union_all
 from tillstar.plans import gold, silver
 from tillstar.plans.silver import DEFAULT_AS_OF
 from tillstar.sources.contracts import (
@@ -57,6 +58,7 @@ class _Attempt:
     end: dt.datetime
     rows: int | None = None
     error: str | None = None
+    content: str | None = None
 
 
 def _write(wh: Warehouse, layer: str, table: str, run_id: str, build: Callable[[], DataFrame],
@@ -65,13 +67,13 @@ def _write(wh: Warehouse, layer: str, table: str, run_id: str, build: Callable[[
     same pass. Never raises: the outcome is returned for publishing."""
     start = _now()
     try:
-        rows, breaches = wh.write_version(build(), layer, table, run_id, contract)
+        rows, breaches, content = wh.write_version(build(), layer, table, run_id, contract)
     except Exception as exc:
         return _Attempt(table, start, _now(), error=str(exc).strip())
     if breaches:
         detail = ", ".join(f"{k}: {v} rows" for k, v in sorted(breaches.items()))
         return _Attempt(table, start, _now(), error=f"contract broken ({detail})")
-    return _Attempt(table, start, _now(), rows=rows)
+    return _Attempt(table, start, _now(), rows=rows, content=content)
 
 
 def _write_all(wh: Warehouse, layer: str, run_id: str, jobs: list[tuple[str, Callable[[], DataFrame], object]],
@@ -101,7 +103,7 @@ def _publish(wh: Warehouse, layer: str, procedure: str, run_id: str, order: list
             entries.append(LogEntry(procedure, full, a.start, a.end, None, "FAILED", a.error))
             wh.append_log(layer, run_id, entries)
             raise LoadFailed(f"{full}: {a.error}")
-        entries.append(LogEntry(procedure, full, a.start, a.end, a.rows, "SUCCESS"))
+        entries.append(LogEntry(procedure, full, a.start, a.end, a.rows, "SUCCESS", content=a.content))
     wh.append_log(layer, run_id, entries)
     return entries
 
@@ -210,8 +212,8 @@ def _facts(s: dict[str, DataFrame], d: dict[str, DataFrame]) -> dict[str, Callab
             s["transaction_items"], s["pos_transactions"], gold.keyed_members(d)))
 
     def online() -> DataFrame:
-        return gold.fact_online_sales(gold.online_sales_rows(
-            s["online_order_items"], s["online_orders"], *(d[f"dim_{x}"] for x in ("customer", "product", "warehouse", "promotion"))))
+        return gold.fact_online_sales(gold.resolved_online_lines(
+            s["online_order_items"], s["online_orders"], gold.keyed_members(d, gold.ONLINE_MEMBERS)))
 
     return {"fact_store_sales": store, "fact_online_sales": online}
 
@@ -285,7 +287,8 @@ def load_gold(wh: Warehouse, stop_before: str | None = None, parallel: int = LOA
         wh.append_log("gold", run_id, [LogEntry("gold.load_gold", "gold.*", now, now, None, "FAILED",
                                                 "; ".join(problems))])
         raise LoadFailed("gold not published: " + "; ".join(problems))
-    entries = [LogEntry("gold.load_gold", f"gold.{t}", attempts[t].start, attempts[t].end, attempts[t].rows, "SUCCESS")
+    entries = [LogEntry("gold.load_gold", f"gold.{t}", attempts[t].start, attempts[t].end, attempts[t].rows, "SUCCESS",
+                        content=attempts[t].content)
                for t in order]
     wh.append_log("gold", run_id, entries)
     return _result(wh, entries)
@@ -350,6 +353,16 @@ def load_both_stars(sources: SourceSet, wh: Warehouse, as_of: dt.date = DEFAULT_
     return load_gold(wh, star=GOLD_BOTH_STARS)
 
 
+def load_warehouse(sources: SourceSet, wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Load all twenty sources through bronze and silver into both stars.
+
+    Returns ``layer, table_name, rows_inserted, status`` for each table. A table that
+    breaks its contract stops the run; later tables and the published gold stay as they were."""
+    loaded = {"bronze": load_bronze(sources, wh, tuple(BRONZE)), "silver": load_silver(wh, as_of),
+              "gold": load_gold(wh, star=GOLD_BOTH_STARS)}
+    return union_all([tables.select(F.lit(layer).alias("layer"), "*") for layer, tables in loaded.items()])
+
+
 #: Cleaned supply tables; deliveries count their days from the web order.
 SUPPLY_FACTS = ("product_suppliers", "inventory", "deliveries", "payments")
 

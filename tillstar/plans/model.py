@@ -203,17 +203,18 @@ class RetailModel:
         share a grain and differ stay, so grain checks can count them."""
         return self._fact_store_sales(checked=False)
 
+    @cached_property
+    def online_lines(self) -> DataFrame:
+        """Resolved web order lines with business ids. A warehouse that an order names counts as listed."""
+        members = {col: self.member_ids(table, col) for col, table in (
+            ("Customer_ID", "customers"), ("Product_ID", "products"), ("Promotion_ID", "promotions"))}
+        members["Warehouse_ID"] = self.online_orders.select("Warehouse_ID").distinct()
+        return gold.resolved_online_lines(self.online_order_items, self.online_orders, members)
+
     @cached_property
     def fact_online_sales(self) -> DataFrame:
-        rows = gold.online_sales_rows(
-            self.online_order_items,
-            self.online_orders,
-            self.dim_customer,
-            self.dim_product,
-            self.dim_warehouse,
-            self.dim_promotion,
-        )
-        return gold.fact_online_sales(rows)
+        members = gold.keyed_members({name: self.gold_table(name) for name in gold.ONLINE_MEMBERS}, gold.ONLINE_MEMBERS)
+        return gold.fact_online_sales(gold.resolved_online_lines(self.online_order_items, self.online_orders, members))
 
     def gold_table(self, name: str) -> DataFrame:
         return getattr(self, name)

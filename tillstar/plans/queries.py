@@ -108,6 +108,8 @@ dropped_line_reasons = _report(rejects.dropped_line_reasons)
 loyalty_tier_sales = _report(reports.loyalty_tier_sales)
 products_bought_together = _report(shopping.products_bought_together)
 customer_retention_by_cohort = _report(shopping.customer_retention_by_cohort)
+customer_value_scores = _report(shopping.customer_value_scores)
+stock_reconciliation = _report(supply.stock_reconciliation)
 
 
 def _layers(spark: SparkSession, sf_dir: str):

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions import id_match_key
+from tillstar.functions import id_match_key, money_sum
+from tillstar.operators.keys import surrogate_keys
 from tillstar.plans.model import RetailModel
+from tillstar.session import cut_lineage
 
 
 def products_bought_together(m: RetailModel) -> DataFrame:
@@ -49,3 +51,32 @@ def customer_retention_by_cohort(m: RetailModel) -> DataFrame:
     sizes = counts.where("months_since = 0").select("cohort_month", F.col("customers").alias("size"))
     return counts.join(sizes, "cohort_month").select(
         "cohort_month", "months_since", "customers", (F.col("customers") / F.col("size")).alias("retention_rate"))
+
+
+def fifths(df: DataFrame, scores: dict[str, str]) -> DataFrame:
+    """``df`` with a score from 1 to 5 for each column in ``scores`` (value column to score column).
+
+    A score is 1 plus the whole part of 5 x L / N for the L of N rows with a lower value. It
+    rises where a value passes one of four others in sorted order. Only those four are
+    looked up, so no sort runs in one task and no row is ranked twice."""
+    for value, score in scores.items():
+        ranked = surrogate_keys(df.select(value), [value], "place", "bigint")
+        size = df.agg(F.count(F.lit(1)).alias("size"))
+        marks = ranked.crossJoin(F.broadcast(size)).agg(*(
+            F.max(F.when(F.col("place") == F.expr(f"({k} * size + 4) div 5"), F.col(value))).alias(f"mark{k}") for k in range(1, 5)))
+        passed = sum((F.col(value) > F.col(f"mark{k}")).cast("int") for k in range(1, 5))
+        df = df.crossJoin(F.broadcast(marks)).select(*df.columns, (passed + 1).alias(score))
+    return df
+
+
+def customer_value_scores(m: RetailModel) -> DataFrame:
+    """Every customer scored from 1 to 5 on how recently, how often and for how much they bought in either channel."""
+    def purchases(lines: DataFrame, date: str, purchase: str) -> DataFrame:
+        return (lines.groupBy("Customer_ID", purchase).agg(F.max(date).alias("last"), F.sum("Net_Sales_Amount").alias("net"))
+                .drop(purchase))
+
+    both = purchases(m.store_lines, "Transaction_Date", "Receipt").union(purchases(m.online_lines, "Order_Date", "Order_Number"))
+    customers = both.groupBy("Customer_ID").agg(
+        F.max("last").alias("last_purchase"), F.count(F.lit(1)).alias("purchases"), money_sum("net").alias("net_sales"))
+    return fifths(cut_lineage(customers), {
+        "last_purchase": "recency_score", "purchases": "frequency_score", "net_sales": "monetary_score"})

@@ -5,11 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions import date_of, parse_timestamp
+from tillstar.functions import date_of, id_match_key, parse_timestamp
 from tillstar.plans.model import RetailModel
 from tillstar.plans.silver import ON_TIME_DAYS, REORDER_BELOW
 
 
+def stock_reconciliation(m: RetailModel) -> DataFrame:
+    """Units missing or added between stock counts per store and product, after what the tills sold.
+
+    Sales are summed within their day first, then over days, so a product on
+    every receipt leaves one row a day for the sort of its counts."""
+    pair = ["Store_ID", "Product_ID"]
+    receipts = m.pos_transactions.select(id_match_key("Transaction_ID").alias("receipt"), "Store_ID", F.col("Transaction_Time").alias("at"))
+    sold = (m.transaction_items.withColumn("receipt", id_match_key("Transaction_ID")).join(receipts, "receipt").distinct()
+            .groupBy(*pair, "at").agg(F.sum("Quantity").alias("sold")))
+    # Of counts at one time the highest id counts, then the lowest stock.
+    newest = F.max(F.struct("Inventory_ID", (-F.col("Stock_Level")).alias("less")))
+    counts = (m.inventory.where("Last_Updated is not null").groupBy(*pair, F.col("Last_Updated").alias("at"))
+              .agg(newest.alias("found")).select(*pair, "at", (-F.col("found.less")).alias("stock")))
+    events = sold.unionByName(counts, allowMissingColumns=True).withColumn("day", F.datediff("at", F.lit("1970-01-01")))
+    in_day = Window.partitionBy(*pair, "day")
+    placed = events.select(
+        *pair, "day", "at", "stock", F.coalesce(F.sum("sold").over(in_day.orderBy("at")), F.lit(0)).alias("today"),
+        F.when(F.row_number().over(in_day.orderBy("at")) == 1, F.sum("sold").over(in_day)).alias("whole_day"))
+    placed = placed.where("stock is not null or whole_day is not null")
+    earlier = Window.partitionBy(*pair).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    until = placed.withColumn("until", F.col("today") + F.coalesce(F.sum("whole_day").over(earlier), F.lit(0)))
+    by_time = Window.partitionBy(*pair).orderBy("at")
+    steps = until.where("stock is not null").select(
+        *pair, "at", "stock", (F.col("until") - F.lag("until").over(by_time)).alias("sold"), F.lag("stock").over(by_time).alias("before"))
+    gap = F.col("stock") - F.col("before") + F.col("sold")
+    return steps.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("counts"), F.min_by("stock", "at").alias("first_stock"), F.max_by("stock", "at").alias("last_stock"),
+        F.sum("sold").alias("units_sold"), F.sum(F.greatest(gap, F.lit(0))).alias("units_added"),
+        F.sum(F.greatest(-gap, F.lit(0))).alias("units_missing")).where("counts > 1")
+
+
 def _money(c: Column) -> Column:
     return c.cast("decimal(22,2)")
 

@@ -189,6 +189,9 @@ GOLD_STORE_STAR = (
     ("fact_store_sales", "Store_Sales_SK"),
 )
 
+# Columns that number a fact's rows as they lie; they tell nothing about the rows.
+ROW_NUMBERS = ("Store_Sales_SK", "Online_Sales_SK")
+
 # Both stars on shared dimensions.
 GOLD_BOTH_STARS = (*GOLD_STORE_STAR, ("dim_warehouse", "Warehouse_Key"), ("fact_online_sales", "Online_Sales_SK"))
 

@@ -7,8 +7,12 @@ logged SUCCESS, so a load that fails (a broken contract, a crash) leaves the
 previous table readable and a rerun replaces rather than appends. Gold
 publishes its eight tables by appending their SUCCESS rows in one
 write, which makes the whole star switch at once. Starts are logged before any
-table is written, so a run that is killed leaves a row for each table it began. Everything goes through
-Spark's own readers and writers, so the root may be any filesystem the
+table is written, so a run that is killed leaves a row for each table it began.
+
+Storage grows with changes, not with runs: a load that writes the rows already
+published removes its own new version and logs the published one again. Older
+versions are never removed, so an open reader keeps its table; clean them up
+as you clean old snapshots. The root may be any filesystem the
 cluster shares. One writer per warehouse is assumed: it numbers log rows
 from the last id it has seen.
 """
@@ -19,17 +23,17 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.checks import violation_metrics
-from tillstar.sources.contracts import TableContract
+from tillstar.sources.contracts import ROW_NUMBERS, TableContract
 from tillstar.sources.raw import read_if_exists
 
 LOG_SCHEMA = (
     "log_id int, run_id string, procedure_name string, table_name string, "
     "load_start_time timestamp_ntz, load_end_time timestamp_ntz, duration_seconds int, "
-    "rows_inserted bigint, status string, error_message string"
+    "rows_inserted bigint, status string, error_message string, version string, content string"
 )
 
 
@@ -49,6 +53,7 @@ class LogEntry:
     rows: int | None
     status: str
     error: str | None = None
+    content: str | None = None
 
     @property
     def seconds(self) -> int | None:
@@ -64,6 +69,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._last_log_id: dict[str, int] = {}
+        self._own_versions: set[tuple[str, str, str]] = set()
 
     def version_path(self, layer: str, table: str, run_id: str) -> str:
         return f"{self.root}/{layer}/{table}/run={run_id}"
@@ -94,41 +100,61 @@ class Warehouse:
 
     def append_log(self, layer: str, run_id: str, entries: list[LogEntry]) -> None:
         """Append entries in one write (one file), numbering them after the
-        log's current last id."""
+        log's current last id. An entry whose ``content`` is published already
+        names that version, and the one this run wrote goes."""
         if not entries:
             return
+        published = self._published(layer) if any(e.content for e in entries) else {}
+        same = {e.table_name: published[e.table_name].version for e in entries
+                if e.content and e.table_name in published and published[e.table_name].content == e.content}
         if layer not in self._last_log_id:
             self._last_log_id[layer] = self.read_log(layer).agg(F.max("log_id")).first()[0] or 0
         last = self._last_log_id[layer]
         self._last_log_id[layer] = last + len(entries)
         rows = [
             (last + i + 1, run_id, e.procedure_name, e.table_name, e.start, e.end, e.seconds,
-             e.rows, e.status, e.error)
+             e.rows, e.status, e.error, same.get(e.table_name, run_id), e.content)
             for i, e in enumerate(entries)
         ]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path(layer))
+        for table in same:
+            self._drop_own_version(layer, table.split(".", 1)[1], run_id)
 
     def current_runs(self, layer: str) -> dict[str, str]:
-        """table_name -> run of its newest successful load (one small read)."""
+        """table_name -> run that wrote its published version (one small read)."""
+        return {table: row.version for table, row in self._published(layer).items()}
+
+    def _published(self, layer: str) -> dict[str, Row]:
         log = self.read_log(layer).where(F.col("status") == "SUCCESS")
-        latest = log.groupBy("table_name").agg(F.max_by("run_id", "log_id").alias("run_id"))
-        return {r["table_name"]: r["run_id"] for r in latest.collect()}
+        version = F.struct(F.coalesce("version", "run_id").alias("version"), "content")
+        latest = log.groupBy("table_name").agg(F.max_by(version, "log_id").alias("at"))
+        return {r["table_name"]: r["at"] for r in latest.collect()}
 
     # ---- tables -------------------------------------------------------
     def write_version(self, df: DataFrame, layer: str, table: str, run_id: str,
-                      contract: TableContract | None = None) -> tuple[int, dict[str, int]]:
+                      contract: TableContract | None = None) -> tuple[int, dict[str, int], str]:
         """Write ``df`` as a new (unpublished) version of ``table``.
 
-        Returns its row count and the contract breaches counted on the same
-        pass (observed metrics), so checking costs no extra scan."""
+        Returns its row count, the contract breaches and a digest of its rows in
+        any order, all from the same pass (observed metrics)."""
         obs = Observation(f"{layer}.{table}.{run_id}")
-        metrics = [F.count(F.lit(1)).alias("rows")]
+        told = [x for c in df.columns if c not in ROW_NUMBERS for x in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+        digest = F.sum(F.xxhash64(*told).cast("decimal(20,0)"))
+        metrics = [F.count(F.lit(1)).alias("rows"), digest.alias("digest")]
         if contract is not None:
             metrics += violation_metrics(df, contract)
         df.observe(obs, *metrics).write.mode("overwrite").parquet(self.version_path(layer, table, run_id))
         got = obs.get
         rows = int(got.pop("rows"))
-        return rows, {k: int(v) for k, v in got.items() if v}
+        content = f"{rows} rows, digest {got.pop('digest')}, {df.schema.simpleString()}"
+        self._own_versions.add((layer, table, run_id))
+        return rows, {k: int(v) for k, v in got.items() if v}, content
+
+    def _drop_own_version(self, layer: str, table: str, run_id: str) -> None:
+        """Remove a version that this object wrote and did not publish."""
+        self._own_versions.remove((layer, table, run_id))
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.version_path(layer, table, run_id))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def read_version(self, layer: str, table: str, run_id: str) -> DataFrame:
         return self.spark.read.parquet(self.version_path(layer, table, run_id))
