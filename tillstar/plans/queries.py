@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.checks import enforce_contract
-from tillstar.plans import quality, rejects, reports, shopping, supply
+from tillstar.plans import forecast, quality, rejects, reports, shopping, supply
 from tillstar.plans.loads import Interrupted, load_all, load_bronze, load_gold, load_log_report, load_silver, load_supply, stored_layers
 from tillstar.plans.model import RetailModel
 from tillstar.session import storage_root
@@ -110,6 +110,7 @@ products_bought_together = _report(shopping.products_bought_together)
 customer_retention_by_cohort = _report(shopping.customer_retention_by_cohort)
 customer_value_scores = _report(shopping.customer_value_scores)
 stock_reconciliation = _report(supply.stock_reconciliation)
+store_sales_forecast = _report(forecast.store_sales_forecast)
 
 
 def _layers(spark: SparkSession, sf_dir: str):
