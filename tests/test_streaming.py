@@ -87,6 +87,19 @@ def test_resent_receipt_with_another_date_counts_once(spark, scratch):
     assert got == [(1, 1, Decimal("5.00")), (1, 1, Decimal("6.00"))]
 
 
+def test_new_files_of_both_streams_are_counted_in_one_run(spark, scratch):
+    _small_chain(spark, scratch + "/lists", [1])
+    for day, chunk in ((1, "TX1"), (2, "TX2")):
+        bronze_frame(spark, "pos_transactions", [(chunk, 1, 1, 1, 1, f"2024-01-0{day} 10:00:00")]).write.mode("append").parquet(
+            scratch + "/receipts")
+        bronze_frame(spark, "transaction_items", [(day, chunk, 7, None, 1, Decimal("3.00")), (9, "TX1", 7, None, 1, Decimal("1.00"))][
+            :day]).write.mode("append").parquet(scratch + "/lines")
+        daily_store_sales_stream(spark, scratch + "/receipts", scratch + "/lines", scratch + "/lists", scratch + "/work")
+    got = sorted((r.sale_date.day, r.receipts, r.lines, r.net_sales) for r in read_daily_store_sales(spark, scratch + "/work").collect())
+    assert got == [(1, 1, 2, Decimal("4.00")), (2, 1, 1, Decimal("3.00"))]
+    assert spark.read.parquet(scratch + "/work/progress").count() == 2
+
+
 def test_dimension_keys_survive_new_members(spark, scratch):
     def merge(batch: int, customer: int) -> None:
         merge_store_sales_batch(
