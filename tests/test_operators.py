@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tests.helpers import bronze_frame, rows, same
 from tillstar.operators.aggregates import conditional_count, duplicate_keys, string_agg_by, sum_by
 from tillstar.operators.dedup import dedup_by_key
 from tillstar.operators.joins import orphans
-from tillstar.operators.keys import list_keys, surrogate_keys
+from tillstar.operators.keys import list_keys, number_rows, surrogate_keys
 from tillstar.operators.sets import add_default_member, union_distinct
 from tillstar.plans import gold, silver
 
@@ -119,3 +120,10 @@ def test_hot_key_holding_a_third_of_rows(spark):
     lines = lines.unionByName(spark.createDataFrame([("T2", 1, 3)], lines.schema))
     collapsed = gold.collapse_repeats(lines, [F.upper("tn"), F.col("ln")], "x")
     assert same(collapsed, [("T1", 1, 5), ("T2", 1, 3)])
+
+
+def test_numbered_rows_are_stored_once(spark):
+    anew = F.udf(lambda: str(uuid4())).asNondeterministic()
+    numbered = number_rows(spark.range(0, 20, numPartitions=3).select(anew().alias("text")), "n")
+    assert rows(numbered) == rows(numbered)
+    assert sorted(r.n for r in numbered.collect()) == list(range(1, 21))
