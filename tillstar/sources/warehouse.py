@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.checks import violation_metrics
+from tillstar.operators.checks import contract_rules, violation_metrics
 from tillstar.sources.contracts import ROW_NUMBERS, TableContract
 from tillstar.sources.raw import read_if_exists
 
@@ -136,19 +136,28 @@ class Warehouse:
         """Write ``df`` as a new (unpublished) version of ``table``.
 
         Returns its row count, the contract breaches and a digest of its rows in
-        any order, all from the same pass (observed metrics)."""
+        any order, from the same pass (observed metrics). What each row adds is
+        worked out in columns of its own that are not stored; only a version that
+        breaks its contract is read again, to count its breaches by rule."""
         obs = Observation(f"{layer}.{table}.{run_id}")
         told = [x for c in df.columns if c not in ROW_NUMBERS for x in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
-        digest = F.sum(F.xxhash64(*told).cast("decimal(20,0)"))
-        metrics = [F.count(F.lit(1)).alias("rows"), digest.alias("digest")]
-        if contract is not None:
-            metrics += violation_metrics(df, contract)
-        df.observe(obs, *metrics).write.mode("overwrite").parquet(self.version_path(layer, table, run_id))
+        broken = F.lit(False)
+        for rule in contract_rules(df, contract).values() if contract is not None else ():
+            broken |= F.coalesce(rule, F.lit(False))
+        told_rows = df.select("*", F.xxhash64(*told).alias("_digest"), broken.alias("_broken"))
+        metrics = [F.count(F.lit(1)).alias("rows"), F.sum(F.col("_digest").cast("decimal(20,0)")).alias("digest"),
+                   F.count_if("_broken").alias("broken")]
+        (told_rows.observe(obs, *metrics).drop("_digest", "_broken")
+         .write.mode("overwrite").option("compression", "zstd").parquet(self.version_path(layer, table, run_id)))
         got = obs.get
-        rows = int(got.pop("rows"))
-        content = f"{rows} rows, digest {got.pop('digest')}, {df.schema.simpleString()}"
+        rows = int(got["rows"])
+        content = f"{rows} rows, digest {got['digest']}, {df.schema.simpleString()}"
         self._own_versions.add((layer, table, run_id))
-        return rows, {k: int(v) for k, v in got.items() if v}, content
+        breaches = {}
+        if got["broken"]:
+            written = self.read_version(layer, table, run_id)
+            breaches = written.agg(*violation_metrics(written, contract)).first().asDict()
+        return rows, {k: int(v) for k, v in breaches.items() if v}, content
 
     def _drop_own_version(self, layer: str, table: str, run_id: str) -> None:
         """Remove a version that this object wrote and did not publish."""
