@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from tests.helpers import bronze_frame, rows
+from tillstar.plans import gold
 from tillstar.plans.silver import silver_pos_transactions
 from tillstar.streaming import (
     daily_store_sales_stream,
@@ -116,3 +117,12 @@ def test_dimension_keys_survive_new_members(spark, scratch):
     assert keys == {50: 1, 60: 2, 10: 3, 55: 4}
     assert sorted((r.Transaction_Number, r.Customer_Key) for r in read_fact(spark, scratch + "/work").collect()) == [
         ("TX0", 2), ("TX1", 3)]
+
+
+def test_a_merge_does_not_number_all_customers(spark, scratch, monkeypatch):
+    monkeypatch.setattr(gold, "dim_customer", None)
+    _small_chain(spark, scratch + "/lists", [50, 60])
+    added = merge_store_sales_batch(
+        spark, 0, bronze_frame(spark, "pos_transactions", [("TX1", 1, 1, 1, 60, "2024-01-02 10:00:00")]),
+        bronze_frame(spark, "transaction_items", [(1, "TX1", 7, None, 1, Decimal("3.00"))]), scratch + "/lists", scratch + "/work")
+    assert [(r.Store_Sales_SK, r.Customer_Key) for r in added.collect()] == [(1, 2)]

@@ -49,18 +49,25 @@ def merge_store_sales_batch(spark: SparkSession, batch_id: int, receipts: DataFr
 
     landed = {t: spark.read.parquet(f"{bronze}/{t}").where(F.col("batch_id") <= batch_id)
               for t in ("pos_transactions", "transaction_items")}
-    receipt = F.upper(F.trim("Transaction_ID"))
-    own = [df.where(F.col("batch_id") == batch_id).select(receipt.alias("_own")) for df in landed.values()]
-    own = cut_lineage(own[0].union(own[1]).distinct())
+    fresh = {t: df.where(F.col("batch_id") == batch_id) for t, df in landed.items()}
+    earlier_batches = {t: df.where(F.col("batch_id") < batch_id) for t, df in landed.items()}
     sources = SourceSet(spark, reference_dir)
-    for table, df in landed.items():
-        rows = df.join(own, F.upper(F.trim(df["Transaction_ID"])) == own["_own"], "left_semi")
-        sources = sources.with_table(table, rows.select(*BRONZE[table].column_names))
+    if all(df.isEmpty() for df in earlier_batches.values()):
+        rows = fresh
+    else:
+        ids = [df.select(F.upper(F.trim("Transaction_ID")).alias("_own")) for df in fresh.values()]
+        own = cut_lineage(ids[0].union(ids[1]).distinct())
+        rows = {t: fresh[t].union(df.join(own, F.upper(F.trim(df["Transaction_ID"])) == own["_own"], "left_semi"))
+                for t, df in earlier_batches.items()}
+    for table, df in rows.items():
+        sources = sources.with_table(table, df.select(*BRONZE[table].column_names))
     m = RetailModel(sources)
 
     dims = {}
     for name, (business_id, key) in gold.STORE_MEMBERS.items():
-        dim = keep_keys(m.gold_table(name).drop(key), business_id, key, f"{work_dir}/keys/{name}")
+        # Customers are many, and numbering them anew each time would sort them all.
+        members = m.customers if name == "dim_customer" else m.gold_table(name).drop(key)
+        dim = keep_keys(members, business_id, key, f"{work_dir}/keys/{name}")
         dim.write.mode("overwrite").parquet(f"{work_dir}/{name}/batch_id={batch_id}")
         dims[name] = spark.read.parquet(f"{work_dir}/{name}/batch_id={batch_id}")
 
