@@ -147,6 +147,22 @@ def test_silver_rejects_balance_raw_against_silver(spark):
     assert rejected.where("reason = 'bad_time'").first().row_json.startswith('{"Transaction_ID":"TX3"')
 
 
+def test_rejects_compare_only_repeated_rows(spark):
+    lines = bronze_frame(spark, "transaction_items", [(1, "a", 5, None, 0, Decimal("1.00")), (1, "a", 5, None, 0, Decimal("1.00")),
+                                                      (None, "a", 5, None, 1, Decimal("1.00")), (2, "a", 5, None, 1, None)])
+    lost = rejects.rejected_rows(lines, "transaction_items", None, positive=("Quantity", "Unit_Price"))
+    assert "Exchange" not in lost._jdf.queryExecution().toString()
+    assert sorted(r.reason for r in lost.collect()) == ["bad_price", "bad_quantity", "bad_quantity", "null_id"]
+
+    orders = [(1, 3, 1, "junk", "x", None), (1, 3, 1, "junk", "x", None), (1, 4, 1, T, "x", None),  # the smallest row stays
+              (2, 3, 1, "junk", "x", None), (3, 3, 1, T, "x", None), (None, 3, 1, T, "x", None), (None, 3, 1, T, "x", None)]
+    lost = rejects.rejected_rows(bronze_frame(spark, "online_orders", orders), "online_orders", F.col("Order_ID"), "Order_Time")
+    got = sorted((r.reason, r.row_json[:28]) for r in lost.collect())
+    assert got == [("bad_time", '{"Order_ID":1,"Customer_ID":'), ("bad_time", '{"Order_ID":2,"Customer_ID":'),
+                   ("duplicate", '{"Order_ID":1,"Customer_ID":'), ("duplicate", '{"Order_ID":1,"Customer_ID":'),
+                   ("null_id", '{"Customer_ID":3,"Warehouse_'), ("null_id", '{"Customer_ID":3,"Warehouse_')]
+
+
 def test_transaction_id_variants_and_conflicting_repeats(spark):
     m = small_model(spark)
     assert same(quality.transaction_id_variants(m.raw("pos_transactions")), [("TX1", 2, 2, 1)])

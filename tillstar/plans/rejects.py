@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import id_match_key, parse_timestamp, receipt_key
 from tillstar.operators.sets import union_all
+from tillstar.session import cut_lineage
 
 
 def dedup_variants(raw: DataFrame, key: Column) -> DataFrame:
@@ -34,52 +35,36 @@ def dedup_variants(raw: DataFrame, key: Column) -> DataFrame:
     )
 
 
-def _row_col(raw: DataFrame, name: str) -> Column:
-    return F.col(f"row.c{raw.columns.index(name)}")
-
-
-def _explode_copies(df: DataFrame, copies: Column) -> DataFrame:
-    """Repeat each variant row ``copies`` times."""
-    return df.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int")))).drop("_copy")
-
-
 def rejected_rows(raw: DataFrame, table: str, key: Column | None, time_col: str | None = None,
                   positive: Sequence[str] = ()) -> DataFrame:
     """Raw rows a silver transform drops: (table_name, reason, row_json).
 
     Reasons, first that applies: ``null_id``, ``duplicate`` (deduplicated
-    tables), ``bad_time``, ``bad_quantity``, ``bad_price``."""
-    id_col = raw.columns[0]
-    if key is not None:
-        v = dedup_variants(raw, key)
-        null_id = F.col("_key").isNull()
-        dup_copies = F.when(null_id, F.lit(0)).otherwise(F.col("n") - F.col("kept"))
-        null_copies = F.when(null_id, F.col("n")).otherwise(F.lit(0))
-        kept_copies = F.col("kept")
-    else:
-        row = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(raw.columns)])
-        v = raw.groupBy(row.alias("row")).agg(F.count(F.lit(1)).alias("n"))
-        null_id = _row_col(raw, id_col).isNull()
-        dup_copies = F.lit(0)
-        null_copies = F.when(null_id, F.col("n")).otherwise(F.lit(0))
-        kept_copies = F.when(null_id, F.lit(0)).otherwise(F.col("n"))
-    reason = F.lit(None).cast("string")
+    tables), ``bad_time``, ``bad_quantity``, ``bad_price``.
+
+    Rows are judged as they are read. Only those whose key occurs more than once
+    are stored and compared with each other."""
+    bad = F.lit(None).cast("string")
     if time_col is not None:
-        reason = F.when(parse_timestamp(_row_col(raw, time_col)).isNull(), F.lit("bad_time"))
+        bad = F.when(parse_timestamp(F.col(time_col)).isNull(), F.lit("bad_time"))
     for col, name in zip(positive, ("bad_quantity", "bad_price")):
-        c = _row_col(raw, col)
-        reason = F.when(reason.isNotNull(), reason).when(c.isNull() | (c <= 0), F.lit(name))
-    classified = v.select(
-        "row", null_copies.alias("_null"), dup_copies.alias("_dup"),
-        F.when(reason.isNotNull(), kept_copies).otherwise(F.lit(0)).alias("_bad"), reason.alias("_reason"),
-    )
-    as_json = F.to_json(F.struct(*[_row_col(raw, c).alias(c) for c in raw.columns]))
-    parts = [
-        _explode_copies(classified, F.col("_null")).select(F.lit("null_id").alias("reason"), as_json.alias("row_json")),
-        _explode_copies(classified, F.col("_dup")).select(F.lit("duplicate").alias("reason"), as_json.alias("row_json")),
-        _explode_copies(classified, F.col("_bad")).select(F.col("_reason").alias("reason"), as_json.alias("row_json")),
-    ]
-    return union_all(parts).select(F.lit(table).alias("table_name"), "reason", "row_json")
+        bad = F.when(bad.isNotNull(), bad).when(F.col(col).isNull() | (F.col(col) <= 0), F.lit(name))
+    missing = (F.col(raw.columns[0]) if key is None else key).isNull()
+    without_id = raw.where(missing).withColumn("_reason", F.lit("null_id"))
+    unfit = raw.where(~missing).withColumn("_reason", bad).where(F.col("_reason").isNotNull())
+    parts = [without_id, unfit]
+    if key is not None:
+        ids = raw.where(~missing).groupBy(key.alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_id")
+        variants = dedup_variants(cut_lineage(raw.join(ids, key == F.col("_id"), "left_semi")), key)
+        repeated = variants.select("n", "kept", "row.*").toDF("n", "kept", *raw.columns)
+        copies = F.explode(F.sequence(F.lit(1), (F.col("n") - F.col("kept")).cast("int")))
+        parts = [
+            without_id, unfit.join(ids, key == F.col("_id"), "left_anti"),
+            repeated.where("n > kept").select(*raw.columns, F.lit("duplicate").alias("_reason"), copies).drop("col"),
+            repeated.where("kept = 1").select(*raw.columns, bad.alias("_reason")).where(F.col("_reason").isNotNull()),
+        ]
+    return union_all(parts).select(
+        F.lit(table).alias("table_name"), F.col("_reason").alias("reason"), F.to_json(F.struct(*raw.columns)).alias("row_json"))
 
 
 def silver_rejected_rows(raw: dict[str, DataFrame]) -> DataFrame:
