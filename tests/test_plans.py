@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
-from tillstar.plans import queries
+from tests.helpers import rows
+from tillstar.plans import gold, queries
 
 
 def plan_text(df) -> str:
@@ -45,3 +48,32 @@ def test_lines_are_shuffled_by_receipt_once(spark, small_dir, name):
             spark.conf.set(k, v)
     moves = [line for line in text.splitlines() if "Arguments: hashpartitioning(" in line and "Receipt" in line]
     assert len(moves) == 2, moves
+
+
+def test_lines_carry_only_what_does_not_follow(spark):
+    """Gross, net and the receipt's spelling are left out of the shuffle, and come back exactly where they
+    do not follow from the rest. The lines are made up."""
+    d = Decimal
+    lines = [("TX1", 1, 2, d("1.50"), d("3.00"), d("0.30"), d("2.70")), ("tx1", 2, 1, d("0.05"), d("0.05"), d("0.03"), d("0.03")),
+             ("TX1", 3, 1, d("2.00"), d("9.00"), None, None), ("TX1", 4, 2_000_000_000, d("99999999.99"), d("1.00"), d("0.00"), d("1.00")),
+             ("TX1", 5, 1, d("1.00"), None, None, None)]
+    items = spark.createDataFrame([(n, i, 1, 1, *rest) for n, i, *rest in [*lines, lines[0]]], (
+        "Transaction_ID string, Line_ID long, Product_ID long, Promotion_ID long, Quantity int, Unit_Price decimal(10,2), "
+        "Sales_Amount decimal(12,2), Discount_Amount decimal(12,2), Net_Sales_Amount decimal(12,2)"))
+    people = ("Customer_ID", "Store_ID", "Register_ID", "Employee_ID")
+    pos = spark.createDataFrame([("Tx1", date(2024, 1, 1), 1, 1, 1, 1)], (
+        "Transaction_ID string, Transaction_Date date, " + ", ".join(f"{c} long" for c in people)))
+    members = {c: spark.createDataFrame([(1,)], f"{c} long") for c in (*people, "Product_ID", "Promotion_ID")}
+    want = sorted((n, i, q, p, g, x or d(0), g if net is None else net) for n, i, q, p, g, x, net in lines)
+    for checked in (True, False):
+        found = gold.resolved_store_lines(items, pos, members, checked)
+        assert tuple(found.columns) == gold.STORE_LINE_COLUMNS
+        assert sorted(rows(found.select(*gold.STORE_LINE_COLUMNS[8:]))) == want
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(gold.resolved_store_lines(items, pos, members))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = [part for part in text.split("\n\n") if "hashpartitioning(Receipt" in part]
+    assert len(moved) == 2
+    assert not [part for part in moved if "Gross_Sales_Amount" in part or "Transaction_Number" in part]

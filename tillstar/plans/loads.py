@@ -247,7 +247,7 @@ def validate_star(tables: dict[str, DataFrame]) -> list[str]:
         if name not in tables:
             continue
         fact = tables[name]
-        grain = [F.upper(F.col(c).cast("string")) for c in FACT_GRAINS[name]]
+        grain = [F.upper(c) if dict(fact.dtypes)[c] == "string" else F.col(c) for c in FACT_GRAINS[name]]
         repeated = fact.groupBy(*(g.alias(f"g{i}") for i, g in enumerate(grain))).count().where("count > 1").count()
         if repeated:
             problems.append(f"{name} grain repeated: {repeated}")
