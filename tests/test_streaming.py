@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 from tests.helpers import bronze_frame, rows
 from tillstar.plans import gold
@@ -42,6 +43,20 @@ def test_receipt_dedup_stream_keeps_one_copy_per_id(spark, scratch):
     assert got == sorted(r.Transaction_ID.upper() for r in batch.collect())
 
 
+def test_receipt_dedup_keeps_ids_on_disk_in_any_session(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    usual = spark.conf.get(key)
+    spark.conf.unset(key)
+    try:
+        bronze_frame(spark, "pos_transactions", [("TX1", 1, None, None, None, "2024-01-01 10:00:00")] * 2).write.parquet(scratch + "/src")
+        dedup_receipts(spark, scratch + "/src", scratch + "/silver", scratch + "/ckpt")
+        assert spark.conf.get(key, None) is None
+    finally:
+        spark.conf.set(key, usual)
+    assert spark.read.parquet(scratch + "/silver").count() == 1
+    assert "RocksDB" in Path(scratch, "ckpt/offsets/0").read_text()
+
+
 def test_fact_merge_is_idempotent_and_waits_for_receipts(spark, small_dir, scratch):
     from tillstar.plans.model import RetailModel
     from tillstar.sources.raw import SourceSet
