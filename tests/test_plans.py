@@ -8,6 +8,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows
 from tillstar.plans import gold, queries
@@ -77,3 +78,17 @@ def test_lines_carry_only_what_does_not_follow(spark):
     moved = [part for part in text.split("\n\n") if "hashpartitioning(Receipt" in part]
     assert len(moved) == 2
     assert not [part for part in moved if "Gross_Sales_Amount" in part or "Transaction_Number" in part]
+
+
+def test_joined_lines_keep_to_all_partitions(spark):
+    """Partitions of lines are small in bytes and large once joined and sorted, so they are not merged.
+    The lines are made up."""
+    items = spark.range(40).selectExpr("'T' || id as Transaction_ID", "id as Line_ID", "1L as Product_ID", "1L as Promotion_ID",
+                                       "1 as Quantity", *(f"cast(1 as decimal({n},2)) as {c}" for n, c in (
+                                           (10, "Unit_Price"), (12, "Sales_Amount"), (12, "Discount_Amount"), (12, "Net_Sales_Amount"))))
+    people = ("Customer_ID", "Store_ID", "Register_ID", "Employee_ID")
+    pos = items.selectExpr("Transaction_ID", "date'2024-01-01' as Transaction_Date", *(f"1L as {c}" for c in people))
+    members = {c: spark.range(1, 2).toDF(c) for c in (*people, "Product_ID", "Promotion_ID")}
+    for checked in (True, False):
+        lines = gold.resolved_store_lines(items, pos, members, checked)
+        assert lines.select(F.spark_partition_id()).distinct().count() == 4
