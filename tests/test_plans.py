@@ -92,3 +92,7 @@ def test_joined_lines_keep_to_all_partitions(spark):
     for checked in (True, False):
         lines = gold.resolved_store_lines(items, pos, members, checked)
         assert lines.select(F.spark_partition_id()).distinct().count() == 4
+    lines = items.selectExpr("Line_ID as Order_ID", "Line_ID as Order_Item_ID", *items.columns[2:])
+    orders = items.selectExpr("Line_ID as Order_ID", "date'2024-01-01' as Order_Date", "'x' as Order_Status", "1L as Customer_ID", "1L as Warehouse_ID")
+    found = gold.resolved_online_lines(lines, orders, members | {"Warehouse_ID": spark.range(1, 2).toDF("Warehouse_ID")})
+    assert found.select(F.spark_partition_id()).distinct().count() == 4
