@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.aggregates import repeated_groups
 from tillstar.operators.ordering import sort_rows
 from tillstar.operators.sets import union_all
 from tillstar.plans import gold, silver
@@ -248,7 +249,7 @@ def validate_star(tables: dict[str, DataFrame]) -> list[str]:
             continue
         fact = tables[name]
         grain = [F.upper(c) if dict(fact.dtypes)[c] == "string" else F.col(c) for c in FACT_GRAINS[name]]
-        repeated = fact.groupBy(*(g.alias(f"g{i}") for i, g in enumerate(grain))).count().where("count > 1").count()
+        repeated = repeated_groups(fact, *grain).first()[0]
         if repeated:
             problems.append(f"{name} grain repeated: {repeated}")
         known = {k: F.col("_date").isNotNull() if k == "Date_Key" else F.col(k).between(1, sizes[dim]) for k, dim in keys}
