@@ -121,6 +121,15 @@ def test_content_tells_null_places_and_repeats_apart(spark, scratch):
     assert len(set(found)) == 4
 
 
+def test_digest_is_the_exact_sum_of_the_rows(spark, scratch):
+    """Their sum passes 64 bits, and is still worked out in whole numbers of the machine."""
+    numbers = spark.range(1000).toDF("x")
+    exact = sum(r[0] for r in numbers.select(F.xxhash64(F.lit(False), "x")).collect())
+    wh = Warehouse(spark, scratch)
+    assert wh.write_version(numbers, "bronze", "t", "1")[2].startswith(f"1000 rows, digest {exact}, ")
+    assert wh.write_version(numbers.limit(0), "bronze", "t", "2")[2].startswith("0 rows, digest None, ")
+
+
 def with_warehouses(src: SourceSet) -> SourceSet:
     """A made-up name for each warehouse that ships orders."""
     ids = src.raw("online_orders").where("Warehouse_ID is not null").select("Warehouse_ID").distinct()

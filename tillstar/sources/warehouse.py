@@ -39,6 +39,10 @@ LOG_SCHEMA = (
 
 START_SCHEMA = "run_id string, procedure_name string, table_name string, load_start_time timestamp_ntz"
 
+# A row's 64-bit digest is summed in parts of this size.
+_PART_BITS = 22
+_PART = (1 << _PART_BITS) - 1
+
 
 class LoadFailed(RuntimeError):
     """A table load broke its contract or its job failed; details are logged."""
@@ -145,13 +149,17 @@ class Warehouse:
         for rule in contract_rules(df, contract).values() if contract is not None else ():
             broken |= F.coalesce(rule, F.lit(False))
         told_rows = df.select("*", F.xxhash64(*told).alias("_digest"), broken.alias("_broken"))
-        metrics = [F.count(F.lit(1)).alias("rows"), F.sum(F.col("_digest").cast("decimal(20,0)")).alias("digest"),
-                   F.count_if("_broken").alias("broken")]
+        # The digests' sum passes 64 bits: their high bits and two low parts are summed apart.
+        parts = [F.shiftright("_digest", 2 * _PART_BITS), F.shiftright("_digest", _PART_BITS).bitwiseAND(_PART),
+                 F.col("_digest").bitwiseAND(_PART)]
+        metrics = [F.count(F.lit(1)).alias("rows"), F.count_if("_broken").alias("broken"),
+                   *(F.sum(part).alias(f"digest{i}") for i, part in enumerate(parts))]
         (told_rows.observe(obs, *metrics).drop("_digest", "_broken")
          .write.mode("overwrite").option("compression", "zstd").parquet(self.version_path(layer, table, run_id)))
         got = obs.get
         rows = int(got["rows"])
-        content = f"{rows} rows, digest {got['digest']}, {df.schema.simpleString()}"
+        digest = sum(got[f"digest{i}"] << (2 - i) * _PART_BITS for i in range(3)) if rows else None
+        content = f"{rows} rows, digest {digest}, {df.schema.simpleString()}"
         self._own_versions.add((layer, table, run_id))
         breaches = {}
         if got["broken"]:
